@@ -48,7 +48,7 @@ def paginate(docs: DataFrame, width: int = 52, height: int = 10, id_col: str = "
     lengths = F.transform(pages, lambda t: F.char_length(t).cast("bigint"))
     offsets = F.aggregate(
         lengths, F.array().cast("array<bigint>"),
-        lambda acc, n: F.concat(acc, F.array(F.coalesce(F.element_at(acc, -1), F.lit(0).cast("bigint"))
+        lambda acc, n: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0).cast("bigint"))
                                              + n)))
     starts = F.concat(F.array(F.lit(0).cast("bigint")), F.slice(offsets, 1, F.size(offsets) - 1))
     staged = docs.where(F.col(text).isNotNull() & (F.length(F.col(text)) > 0)).select(

@@ -85,7 +85,7 @@ WHERE c.score IS NOT NULL AND m.mean > 0
 
 RELATIVE_SCORE_UNFILTERED_SQL = """
 WITH m AS (SELECT subreddit, avg(score) AS mean FROM comments GROUP BY subreddit)
-SELECT CASE WHEN m.mean <> 0 THEN CAST(c.score AS DOUBLE) / m.mean END AS relative_score, c.author
+SELECT CASE WHEN m.mean <> 0 THEN CAST(c.score AS DOUBLE) / m.mean + 0.0 END AS relative_score, c.author
 FROM comments c JOIN m USING (subreddit)
 WHERE c.score IS NOT NULL
 """
