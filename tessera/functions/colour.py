@@ -102,10 +102,29 @@ def lab_to_rgb_columns(lum: Column, a: Column, b: Column) -> tuple[Column, Colum
         return F.when(f > 0.2068966, F.pow(f, 3.0)).otherwise((f - 16.0 / 116.0) / 7.787)
 
     x, y, z = finv(fx) * WHITE_D65[0], finv(fy) * WHITE_D65[1], finv(fz) * WHITE_D65[2]
+    return tuple(_srgb(row[0] * x + row[1] * y + row[2] * z) for row in _rgb_from_xyz())
+
+
+def _srgb(lin: Column) -> Column:
+    srgb = F.when(lin > 0.0031308, 1.055 * F.pow(lin, 1.0 / 2.4) - 0.055).otherwise(12.92 * lin)
+    return F.least(F.greatest(srgb, F.lit(0.0)), F.lit(1.0))
+
+
+def lab_to_rgb(df: DataFrame, lum: str = "L", a: str = "a", b: str = "b") -> DataFrame:
+    """Adds 0..1 sRGB ``R, G, B`` (clipped) for CIELAB columns, in staged projections
+    so that each intermediate value is computed once per row."""
+    fy = (F.col(lum) + 16.0) / 116.0
+    staged = df.withColumns({"_fy": fy, "_fx": F.col(a) / 500.0 + fy,
+                             "_fz": F.greatest(fy - F.col(b) / 200.0, F.lit(0.0))})
+
+    def finv(f: Column) -> Column:
+        return F.when(f > 0.2068966, F.pow(f, 3.0)).otherwise((f - 16.0 / 116.0) / 7.787)
+
+    staged = staged.withColumns({"_x": finv(F.col("_fx")) * WHITE_D65[0], "_y": finv(F.col("_fy")) * WHITE_D65[1],
+                                 "_z": finv(F.col("_fz")) * WHITE_D65[2]})
     inv = _rgb_from_xyz()
-    out = []
-    for row in inv:
-        lin = row[0] * x + row[1] * y + row[2] * z
-        srgb = F.when(lin > 0.0031308, 1.055 * F.pow(lin, 1.0 / 2.4) - 0.055).otherwise(12.92 * lin)
-        out.append(F.least(F.greatest(srgb, F.lit(0.0)), F.lit(1.0)))
-    return out[0], out[1], out[2]
+    lin = {name: row[0] * F.col("_x") + row[1] * F.col("_y") + row[2] * F.col("_z")
+           for name, row in zip(("_lr", "_lg", "_lb"), inv)}
+    staged = staged.withColumns(lin)
+    out = staged.withColumns({"R": _srgb(F.col("_lr")), "G": _srgb(F.col("_lg")), "B": _srgb(F.col("_lb"))})
+    return out.drop("_fy", "_fx", "_fz", "_x", "_y", "_z", "_lr", "_lg", "_lb")

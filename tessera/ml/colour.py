@@ -8,7 +8,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.colour import PALETTE, lab_to_rgb_columns
+from tessera.functions.colour import PALETTE, lab_to_rgb
 from tessera.ml.stages import sql_feature_stage
 
 FEATURES = {"rgb": ["R", "G", "B"], "lab": ["labL", "labA", "labB"]}
@@ -47,7 +47,7 @@ def fit_colour_classifier(train: DataFrame, features: str = "rgb", hidden: int =
     n_words = train.select("word").distinct().count()
     stages = []
     if features == "lab":
-        stages.append(sql_feature_stage("lab", passthrough=("word",)))
+        stages.append(sql_feature_stage("lab"))
     elif features != "rgb":
         raise ValueError(f"unknown features {features!r}")
     indexer = StringIndexer(inputCol="word", outputCol="label", stringOrderType="frequencyDesc",
@@ -71,9 +71,11 @@ def lab_grid(spark: SparkSession, lum: float = 70.0, resolution: int = 256) -> D
     col = (F.col("id") % resolution).cast("int")
     a = F.lit(-100.0) + col.cast("double") * step
     b = F.lit(-100.0) + row.cast("double") * step
-    r, g, bb = lab_to_rgb_columns(F.lit(float(lum)), a, b)
-    return cells.select(row.alias("row"), col.alias("col"), (r * 255.0).alias("R"),
-                        (g * 255.0).alias("G"), (bb * 255.0).alias("B"))
+    lab = cells.select(row.alias("row"), col.alias("col"), F.lit(float(lum)).alias("L"),
+                       a.alias("a"), b.alias("b"))
+    rgb = lab_to_rgb(lab)
+    return rgb.select("row", "col", (F.col("R") * 255.0).alias("R"), (F.col("G") * 255.0).alias("G"),
+                      (F.col("B") * 255.0).alias("B"))
 
 
 def palette_table(spark: SparkSession) -> DataFrame:
@@ -86,7 +88,9 @@ def prediction_grid(spark: SparkSession, model: PipelineModel, lum: float = 70.0
                     resolution: int = 256) -> DataFrame:
     """``row, col, word, disp_R, disp_G, disp_B`` for every grid cell; the palette
     (11 rows) is broadcast to the scored grid."""
-    grid = lab_grid(spark, lum, resolution).withColumn("word", F.lit("black"))
+    # The grid is materialised first: scoring then reads plain columns instead of
+    # re-deriving every cell's colour inside the model's expressions.
+    grid = lab_grid(spark, lum, resolution).withColumn("word", F.lit("black")).checkpoint()
     scored = model.transform(grid).select("row", "col", F.col("predicted").alias("word"))
     return scored.join(F.broadcast(palette_table(spark)), "word").select(
         "row", "col", "word", "disp_R", "disp_G", "disp_B")

@@ -44,10 +44,13 @@ def forecast_years(models: dict[str, PipelineModel], latest: DataFrame, year: in
     """
     if year <= latest_year:
         raise ValueError(f"forecast year {year} is not after the latest data year {latest_year}")
-    current = latest
+    # Materialise the starting rows: every year then plans over a short lineage.
+    current = latest.checkpoint()
     outputs = []
     for _ in range(latest_year + 1, year + 1):
-        features = advance_year(current, lookback)
+        # Materialised so the model's null filter is planned over stored columns
+        # rather than over the chain of renamed lags.
+        features = advance_year(current, lookback).checkpoint()
         scored = predict_targets(models, features)
         current = (scored.drop(*TARGETS)
                    .withColumnsRenamed({f"pred_{t}": t for t in TARGETS})

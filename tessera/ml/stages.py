@@ -18,9 +18,10 @@ def _f(t: str) -> str:
     return f"CASE WHEN {t} > 0.008856D THEN pow({t}, 1.0D / 3.0D) ELSE 7.787D * {t} + 16.0D / 116.0D END"
 
 
-def lab_statement(passthrough: Sequence[str] = ("word",), r: str = "R", g: str = "G", b: str = "B") -> str:
+def lab_statement(passthrough: Sequence[str] = (), r: str = "R", g: str = "G", b: str = "B") -> str:
     """SQL adding ``labL, labA, labB`` to 0-255 sRGB channels (same formula as
-    :func:`tessera.functions.colour.lab_columns`)."""
+    :func:`tessera.functions.colour.lab_columns`). Every input column is kept
+    unless ``passthrough`` names the ones to keep."""
     chans = {k: f"CAST({c} AS DOUBLE) / 255.0D" for k, c in (("r", r), ("g", g), ("b", b))}
     lin = {k: _lin(f"({v})") for k, v in chans.items()}
     rows = []
@@ -29,16 +30,18 @@ def lab_statement(passthrough: Sequence[str] = ("word",), r: str = "R", g: str =
     inner = (f"SELECT *, {rows[0]} / {WHITE_D65[0]!r}D AS _x, {rows[1]} AS _y, "
              f"{rows[2]} / {WHITE_D65[2]!r}D AS _z FROM (SELECT *, {lin['r']} AS lr, {lin['g']} AS lg, "
              f"{lin['b']} AS lb FROM __THIS__) AS lin")
-    keep = ", ".join([*passthrough, r, g, b]) if passthrough else f"{r}, {g}, {b}"
+    keep = ", ".join([*passthrough, r, g, b]) if passthrough else "* EXCEPT (lr, lg, lb, _x, _y, _z)"
     return (f"SELECT {keep}, 116.0D * {_f('_y')} - 16.0D AS labL, "
             f"500.0D * ({_f('_x')} - {_f('_y')}) AS labA, 200.0D * ({_f('_y')} - {_f('_z')}) AS labB "
             f"FROM ({inner}) AS xyz")
 
 
-def hsv_statement(passthrough: Sequence[str] = ("word",), r: str = "R", g: str = "G", b: str = "B") -> str:
+def hsv_statement(passthrough: Sequence[str] = (), r: str = "R", g: str = "G", b: str = "B") -> str:
     """SQL adding ``H, S, V`` to 0-255 channels (extremes via greatest/least)."""
-    keep = ", ".join([*passthrough, r, g, b])
-    inner = (f"SELECT *, greatest(_r, _g, _b) AS _v, greatest(_r, _g, _b) - least(_r, _g, _b) AS _d "
+    keep = ", ".join([*passthrough, r, g, b]) if passthrough else "* EXCEPT (_r, _g, _b, _v, _d)"
+    complete = "_r IS NOT NULL AND _g IS NOT NULL AND _b IS NOT NULL"
+    inner = (f"SELECT *, CASE WHEN {complete} THEN greatest(_r, _g, _b) END AS _v, "
+             f"CASE WHEN {complete} THEN greatest(_r, _g, _b) - least(_r, _g, _b) END AS _d "
              f"FROM (SELECT *, CAST({r} AS DOUBLE) / 255.0D AS _r, CAST({g} AS DOUBLE) / 255.0D AS _g, "
              f"CAST({b} AS DOUBLE) / 255.0D AS _b FROM __THIS__) AS s")
     h6 = ("CASE WHEN _r > _g AND _r > _b THEN (_g - _b) / _d "
@@ -51,7 +54,7 @@ def hsv_statement(passthrough: Sequence[str] = ("word",), r: str = "R", g: str =
 DAY_OF_YEAR_STATEMENT = "SELECT *, dayofyear(date) AS day FROM __THIS__"
 
 
-def sql_feature_stage(kind: str, passthrough: Sequence[str] = ("word",)) -> SQLTransformer:
+def sql_feature_stage(kind: str, passthrough: Sequence[str] = ()) -> SQLTransformer:
     """A ``SQLTransformer`` for ``lab``, ``hsv``, ``day`` or ``previous_day`` features."""
     statements = {
         "lab": lambda: lab_statement(passthrough),

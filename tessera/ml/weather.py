@@ -86,13 +86,14 @@ def forecast_next_day(model: PipelineModel, daily: DataFrame) -> DataFrame:
     model's own pairing stage attaches the latest reading as yesterday's value.
     A null latest tmax gives a null prediction.
     """
+    cols = ["station", "date", "latitude", "longitude", "elevation", "tmax"]
     last = daily.groupBy("station").agg(F.max("date").alias("_last"))
-    latest = (daily.join(last, (daily["station"] == last["station"]) & (daily["date"] == last["_last"]))
-              .select(daily["station"], daily["date"], "latitude", "longitude", "elevation", "tmax")
-              .distinct())
+    latest = (daily.select(*cols).join(last.withColumnRenamed("station", "_s"),
+                                       (F.col("station") == F.col("_s")) & (F.col("date") == F.col("_last")))
+              .select(*cols).distinct())
     placeholder = (latest.groupBy("station")
-                   .agg(F.date_add(F.max("date"), 1).alias("date"), F.first("latitude").alias("latitude"),
-                        F.first("longitude").alias("longitude"), F.first("elevation").alias("elevation"))
+                   .agg(F.date_add(F.max("date"), 1).alias("date"), F.max("latitude").alias("latitude"),
+                        F.max("longitude").alias("longitude"), F.max("elevation").alias("elevation"))
                    .withColumn("tmax", F.lit(None).cast("float")))
     rows = latest.unionByName(placeholder.select(*latest.columns))
     scored = model.transform(rows).select("station", "date", "prediction")

@@ -55,13 +55,14 @@ def complete_samples(samples: DataFrame) -> DataFrame:
         .select("R", "G", "B", "word")
 
 
-def train_colour_models(samples: DataFrame, seed: int = 42, max_iter: int = 100) -> dict:
+def train_colour_models(samples: DataFrame, seed: int = 42, max_iter: int = 100,
+                        kinds: tuple[str, ...] = ("rgb", "lab")) -> dict:
     """Fits the RGB and LAB classifiers on a 75/25 split; returns models and scores."""
     rows = complete_samples(samples)
     train, validation = split_train_validation(rows, ["R", "G", "B", "word"], 0.75, seed)
     train, validation = train.cache(), validation.cache()
     out = {}
-    for features in ("rgb", "lab"):
+    for features in kinds:
         model = fit_colour_classifier(train, features, max_iter=max_iter, seed=seed)
         f1 = weighted_f1(model.transform(validation), "word", "predicted").first()["f1"]
         out[features] = (model, f1)
@@ -70,10 +71,13 @@ def train_colour_models(samples: DataFrame, seed: int = 42, max_iter: int = 100)
     return out
 
 
-def _models_for(spark: SparkSession, key: tuple, samples: DataFrame) -> dict:
-    if key not in _MODELS:
-        _MODELS[key] = train_colour_models(samples)
-    return _MODELS[key]
+def _models_for(spark: SparkSession, key: tuple, samples: DataFrame,
+                kinds: tuple[str, ...] = ("rgb", "lab")) -> dict:
+    trained = _MODELS.setdefault(key, {})
+    missing = tuple(k for k in kinds if k not in trained)
+    if missing:
+        trained.update(train_colour_models(samples, kinds=missing))
+    return {k: trained[k] for k in kinds}
 
 
 def colour_predict_job(spark: SparkSession, samples_path: str, lum: float = 70.0,
@@ -91,36 +95,38 @@ def colour_prediction_grid(spark: SparkSession, tables_dir: str, features: str =
                            lum: float = 70.0, resolution: int = 256) -> DataFrame:
     """``row, col, word, disp_R, disp_G, disp_B``: the grid scored by a model trained on the samples."""
     trained = _models_for(spark, (spark.sparkContext.applicationId, "table", tables_dir),
-                          _samples(spark, tables_dir))
+                          _samples(spark, tables_dir), (features,))
     return prediction_grid(spark, trained[features][0], lum, resolution)
 
 
 RGB_TO_LAB_SQL = """
-WITH c AS (SELECT R, G, B, word, R / 255.0 AS r, G / 255.0 AS g, B / 255.0 AS b FROM colour_samples),
+WITH c AS (SELECT R, G, B, word, R / 255.0 AS rr, G / 255.0 AS gg, B / 255.0 AS bb FROM colour_samples),
 l AS (SELECT *,
-  CASE WHEN r > 0.04045 THEN pow((r + 0.055) / 1.055, 2.4) ELSE r / 12.92 END AS lr,
-  CASE WHEN g > 0.04045 THEN pow((g + 0.055) / 1.055, 2.4) ELSE g / 12.92 END AS lg,
-  CASE WHEN b > 0.04045 THEN pow((b + 0.055) / 1.055, 2.4) ELSE b / 12.92 END AS lb FROM c),
+  CASE WHEN rr > 0.04045 THEN pow((rr + 0.055) / 1.055, 2.4) ELSE rr / 12.92 END AS lr,
+  CASE WHEN gg > 0.04045 THEN pow((gg + 0.055) / 1.055, 2.4) ELSE gg / 12.92 END AS lg,
+  CASE WHEN bb > 0.04045 THEN pow((bb + 0.055) / 1.055, 2.4) ELSE bb / 12.92 END AS lb FROM c),
 x AS (SELECT *,
-  (0.412453 * lr + 0.357580 * lg + 0.180423 * lb) / 0.95047 AS X,
-  0.212671 * lr + 0.715160 * lg + 0.072169 * lb AS Y,
-  (0.019334 * lr + 0.119193 * lg + 0.950227 * lb) / 1.08883 AS Z FROM l),
+  (0.412453 * lr + 0.357580 * lg + 0.180423 * lb) / 0.95047 AS xx,
+  0.212671 * lr + 0.715160 * lg + 0.072169 * lb AS yy,
+  (0.019334 * lr + 0.119193 * lg + 0.950227 * lb) / 1.08883 AS zz FROM l),
 f AS (SELECT *,
-  CASE WHEN X > 0.008856 THEN pow(X, 1.0 / 3.0) ELSE 7.787 * X + 16.0 / 116.0 END AS fx,
-  CASE WHEN Y > 0.008856 THEN pow(Y, 1.0 / 3.0) ELSE 7.787 * Y + 16.0 / 116.0 END AS fy,
-  CASE WHEN Z > 0.008856 THEN pow(Z, 1.0 / 3.0) ELSE 7.787 * Z + 16.0 / 116.0 END AS fz FROM x)
+  CASE WHEN xx > 0.008856 THEN pow(xx, 1.0 / 3.0) ELSE 7.787 * xx + 16.0 / 116.0 END AS fx,
+  CASE WHEN yy > 0.008856 THEN pow(yy, 1.0 / 3.0) ELSE 7.787 * yy + 16.0 / 116.0 END AS fy,
+  CASE WHEN zz > 0.008856 THEN pow(zz, 1.0 / 3.0) ELSE 7.787 * zz + 16.0 / 116.0 END AS fz FROM x)
 SELECT R, G, B, word, 116 * fy - 16 AS labL, 500 * (fx - fy) AS labA, 200 * (fy - fz) AS labB FROM f
 """
 
 RGB_TO_HSV_SQL = """
-WITH c AS (SELECT R, G, B, word, R / 255.0 AS r, G / 255.0 AS g, B / 255.0 AS b FROM colour_samples),
-m AS (SELECT *, greatest(r, g, b) AS v, greatest(r, g, b) - least(r, g, b) AS d FROM c),
-h AS (SELECT *, CASE WHEN d = 0 THEN 0.0
-                     WHEN r > g AND r > b THEN (g - b) / d
-                     WHEN g > b THEN 2.0 + (b - r) / d
-                     ELSE 4.0 + (r - g) / d END / 6.0 AS h0 FROM m)
+WITH c AS (SELECT R, G, B, word, R / 255.0 AS rr, G / 255.0 AS gg, B / 255.0 AS bb FROM colour_samples),
+m AS (SELECT *, CASE WHEN R IS NOT NULL AND G IS NOT NULL AND B IS NOT NULL THEN greatest(rr, gg, bb) END AS vv,
+              CASE WHEN R IS NOT NULL AND G IS NOT NULL AND B IS NOT NULL
+                   THEN greatest(rr, gg, bb) - least(rr, gg, bb) END AS dd FROM c),
+h AS (SELECT *, CASE WHEN dd = 0 THEN 0.0
+                     WHEN rr > gg AND rr > bb THEN (gg - bb) / dd
+                     WHEN gg > bb THEN 2.0 + (bb - rr) / dd
+                     ELSE 4.0 + (rr - gg) / dd END / 6.0 AS h0 FROM m)
 SELECT R, G, B, word, CASE WHEN h0 < 0 THEN h0 + 1.0 ELSE h0 END AS H,
-       CASE WHEN d = 0 THEN 0.0 ELSE d / v END AS S, v AS V FROM h
+       CASE WHEN dd = 0 THEN 0.0 ELSE dd / vv END AS S, vv AS V FROM h
 """
 
 COLOUR_LABEL_INDEX_SQL = """
