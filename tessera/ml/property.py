@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.ml.colour import assemble_features
-from tessera.operators.panel import TARGETS, advance_year, feature_columns
+from tessera.operators.panel import STATIC_COLUMNS, TARGETS, advance_year, feature_columns
 
 
 def fit_property_forests(train: DataFrame, targets: list[str] = TARGETS, lookback: int = 5,
@@ -34,7 +36,8 @@ def predict_targets(models: dict[str, PipelineModel], rows: DataFrame) -> DataFr
 
 
 def forecast_years(models: dict[str, PipelineModel], latest: DataFrame, year: int,
-                   latest_year: int = 2024, lookback: int = 5) -> DataFrame:
+                   latest_year: int = 2024, lookback: int = 5,
+                   static_cols: Sequence[str] = STATIC_COLUMNS) -> DataFrame:
     """``property_id, YEAR, IMPROVEMENT_VALUE, LAND_VALUE`` predicted for every year
     after ``latest_year`` up to ``year``; each year's predictions feed the next.
 
@@ -50,7 +53,7 @@ def forecast_years(models: dict[str, PipelineModel], latest: DataFrame, year: in
     for _ in range(latest_year + 1, year + 1):
         # Materialised so the model's null filter is planned over stored columns
         # rather than over the chain of renamed lags.
-        features = advance_year(current, lookback).checkpoint()
+        features = advance_year(current, lookback, static_cols).checkpoint()
         scored = predict_targets(models, features)
         current = (scored.drop(*TARGETS)
                    .withColumnsRenamed({f"pred_{t}": t for t in TARGETS})
