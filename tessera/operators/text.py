@@ -11,7 +11,10 @@ from tessera.functions.text import words, wrap
 def tokenize(df: DataFrame, text: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word occurrence: ``keep`` columns, ``pos`` (0-based among the
     line's words) and the lower-cased ``word``. Lines without words give no rows."""
-    return df.select(*keep, F.posexplode(words(F.col(text))).alias("pos", "word"))
+    # The outer form, then a filter on its output: the inner form would make the
+    # optimizer add a non-empty test on the array that re-runs the regex.
+    return (df.select(*keep, F.posexplode_outer(words(F.col(text))).alias("pos", "word"))
+            .where(F.col("word").isNotNull()))
 
 
 def word_count(df: DataFrame, text: str = "line") -> DataFrame:
@@ -20,7 +23,7 @@ def word_count(df: DataFrame, text: str = "line") -> DataFrame:
     Words are counted per task before the shuffle (partial aggregation), so a
     frequent word never concentrates its occurrences in one task.
     """
-    tokens = df.select(F.explode(words(F.col(text))).alias("word"))
+    tokens = df.select(F.explode_outer(words(F.col(text))).alias("word")).where(F.col("word").isNotNull())
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count")).orderBy("word")
 
 
@@ -29,7 +32,8 @@ def wrap_lines(docs: DataFrame, width: int = 52, id_col: str = "doc_id",
     """``doc_id, line_no, line``: each document cut into display lines of at most
     ``width`` characters, breaking after the last space that fits. Each document
     is handled inside its own row; nothing is shuffled."""
-    return docs.select(id_col, F.posexplode(wrap(F.col(text), width)).alias("line_no", "line"))
+    return (docs.select(id_col, F.posexplode_outer(wrap(F.col(text), width)).alias("line_no", "line"))
+            .where(F.col("line").isNotNull()))
 
 
 def paginate(docs: DataFrame, width: int = 52, height: int = 10, id_col: str = "doc_id",
@@ -40,19 +44,22 @@ def paginate(docs: DataFrame, width: int = 52, height: int = 10, id_col: str = "
     Pages and offsets are computed within each document's row with array
     functions, so the work stays in one pass without a shuffle or window.
     """
-    lines = wrap(F.col(text), width)
-    n_pages = F.ceil(F.size(lines) / F.lit(height)).cast("int")
-    pages = F.transform(
+    # Each array is built once, in its own projection, and then reused.
+    staged = (docs.where(F.col(text).isNotNull() & (F.length(F.col(text)) > 0))
+              .select(id_col, wrap(F.col(text), width).alias("_lines")))
+    n_pages = F.ceil(F.size("_lines") / F.lit(height)).cast("int")
+    staged = staged.select(id_col, F.transform(
         F.sequence(F.lit(0), n_pages - 1),
-        lambda p: F.array_join(F.slice(lines, p * height + 1, F.lit(height)), ""))
-    lengths = F.transform(pages, lambda t: F.char_length(t).cast("bigint"))
-    offsets = F.aggregate(
-        lengths, F.array().cast("array<bigint>"),
-        lambda acc, n: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0).cast("bigint"))
-                                             + n)))
-    starts = F.concat(F.array(F.lit(0).cast("bigint")), F.slice(offsets, 1, F.size(offsets) - 1))
-    staged = docs.where(F.col(text).isNotNull() & (F.length(F.col(text)) > 0)).select(
-        id_col, F.arrays_zip(pages.alias("text"), starts.alias("start_offset"),
-                             lengths.alias("n_chars")).alias("_p"))
-    return staged.select(id_col, F.posexplode("_p").alias("page_no", "_q")).select(
+        lambda p: F.array_join(F.slice(F.col("_lines"), p * height + 1, F.lit(height)), "")).alias("_pages"))
+    staged = staged.select(id_col, "_pages",
+                           F.transform("_pages", lambda t: F.char_length(t).cast("bigint")).alias("_lens"))
+    ends = F.aggregate(
+        "_lens", F.array().cast("array<bigint>"),
+        lambda acc, n: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)),
+                                                        F.lit(0).cast("bigint")) + n)))
+    staged = staged.select(id_col, "_pages", "_lens", ends.alias("_ends"))
+    starts = F.concat(F.array(F.lit(0).cast("bigint")), F.slice("_ends", 1, F.size("_ends") - 1))
+    zipped = staged.select(id_col, F.arrays_zip(F.col("_pages").alias("text"), starts.alias("start_offset"),
+                                                F.col("_lens").alias("n_chars")).alias("_p"))
+    return zipped.select(id_col, F.posexplode_outer("_p").alias("page_no", "_q")).where(F.col("_q").isNotNull()).select(
         id_col, "page_no", "_q.start_offset", "_q.n_chars", "_q.text")
