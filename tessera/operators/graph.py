@@ -71,9 +71,10 @@ def bfs(spark: SparkSession, edges: DataFrame, source: int, max_hops: int = 5,
     pruning as ``iteration, node, parent, distance``.
     """
     e = _edges_for_search(edges).checkpoint()
-    reached = spark.createDataFrame([(int(source), None, 0)],
-                                    "node bigint, parent bigint, distance int")
-    frontier = reached.select("node")
+    seed = spark.createDataFrame([(int(source), None, 0)], "node bigint, parent bigint, distance int")
+    levels = [seed]
+    reached = seed
+    frontier = seed.select("node")
     size = 1
     rounds = []
     for i in range(max_hops):
@@ -84,11 +85,16 @@ def bfs(spark: SparkSession, edges: DataFrame, source: int, max_hops: int = 5,
             rounds.append(cand.select(F.lit(i).alias("iteration"), "node", "parent",
                                       F.lit(i + 1).alias("distance")).checkpoint())
             cand = rounds[-1].select("node", "parent")
+        # Partial aggregation collapses the many edges into hub nodes before the shuffle.
         new = (cand.groupBy("node").agg(F.min("parent").alias("parent"))
                .join(reached.select("node"), "node", "left_anti")
                .select("node", "parent", F.lit(i + 1).alias("distance"))).checkpoint()
         size = new.count()
-        reached = reached.unionByName(new).checkpoint()
+        # Each level is stored once; the reached set is the union of the stored levels.
+        levels.append(new)
+        reached = levels[0]
+        for level in levels[1:]:
+            reached = reached.unionByName(level)
         frontier = new.select("node")
     traced = None
     if trace:
@@ -127,7 +133,6 @@ def path_to(spark: SparkSession, reached: DataFrame, source: int, target: int) -
     for s in range(k - 1, -1, -1):
         step = (lookup.join(F.broadcast(step), step["parent"] == lookup["_n"])
                 .select(F.lit(s).alias("step"), F.col("_n").alias("node"), F.col("_p").alias("parent")))
-        step = step.checkpoint()
         steps.append(step.select("step", "node"))
     path = steps[0]
     for s in steps[1:]:
