@@ -24,12 +24,15 @@ def parse_access_log(lines: DataFrame, col: str = "value", keep: tuple[str, ...]
     names, missing protocol or trailing fields make a line invalid.
     """
     line = F.col(col)
+    # Once the whole line has matched, its single spaces separate exactly ten
+    # fields, so plain splitting extracts them without re-running the regex.
+    parts = F.split(line, " ")
     parsed = lines.where(line.rlike(ACCESS_LOG_PATTERN)).select(
         *keep,
-        F.regexp_extract(line, ACCESS_LOG_PATTERN, 1).alias("host"),
-        F.regexp_extract(line, ACCESS_LOG_PATTERN, 2).alias("time_text"),
-        F.regexp_extract(line, ACCESS_LOG_PATTERN, 3).alias("path"),
-        F.regexp_extract(line, ACCESS_LOG_PATTERN, 4).try_cast("bigint").alias("bytes"),
+        F.get(parts, 0).alias("host"),
+        F.substring(F.get(parts, 3), 2, 1 << 30).alias("time_text"),
+        F.get(parts, 6).alias("path"),
+        F.get(parts, 9).try_cast("bigint").alias("bytes"),
     )
     return parsed
 

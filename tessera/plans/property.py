@@ -100,3 +100,38 @@ def property_forecast(spark: SparkSession, tables_dir: str, year: int = 2027, se
     models, _ = _forests(spark, tables_dir, seed)
     latest = year_snapshot(_complete_panel(spark, tables_dir), 2024, 5)
     return forecast_years(models, latest, year)
+
+
+def _snapshot_sql(year: int, lookback: int, label_first: bool) -> str:
+    """DuckDB form of one year's snapshot of the complete properties."""
+    from tessera.operators.panel import improvement, land, occupancy, panel_schema
+    complete = " AND ".join(f'"{f.name}" IS NOT NULL' for f in panel_schema().fields)
+    lags = []
+    for k in range(lookback, 0, -1):
+        lags += [f'"{improvement(year - k)}" AS "{k}_YEAR_AGO_IMPROVEMENT_VALUE"',
+                 f'"{land(year - k)}" AS "{k}_YEAR_AGO_LAND_VALUE"']
+    statics = [f'"{c}"' for c in STATIC_COLUMNS]
+    tail = [f'CAST("{occupancy(year - 1)}" AS BIGINT) AS OCCUPANCY',
+            f'"{improvement(year)}" AS IMPROVEMENT_VALUE', f'"{land(year)}" AS LAND_VALUE']
+    cols = ["property_id", f"CAST({year} AS INTEGER) AS YEAR", *statics]
+    cols += [*tail, *lags] if label_first else [*lags, *tail]
+    return f"SELECT {', '.join(cols)} FROM property_panel WHERE {complete}"
+
+
+PROPERTY_YEAR_SNAPSHOT_SQL = _snapshot_sql(2024, 5, label_first=True)
+
+PROPERTY_TRAINING_SET_SQL = "\nUNION ALL\n".join(_snapshot_sql(y, 5, label_first=False) for y in DEFAULT_YEARS)
+
+
+def _advance_sql() -> str:
+    lags = []
+    for k in range(5, 0, -1):
+        src_i = f'"{k - 1}_YEAR_AGO_IMPROVEMENT_VALUE"' if k > 1 else "IMPROVEMENT_VALUE"
+        src_l = f'"{k - 1}_YEAR_AGO_LAND_VALUE"' if k > 1 else "LAND_VALUE"
+        lags += [f'{src_i} AS "{k}_YEAR_AGO_IMPROVEMENT_VALUE"', f'{src_l} AS "{k}_YEAR_AGO_LAND_VALUE"']
+    statics = ", ".join(f'"{c}"' for c in STATIC_COLUMNS)
+    return (f"SELECT property_id, CAST(YEAR + 1 AS INTEGER) AS YEAR, {statics}, {', '.join(lags)}, OCCUPANCY "
+            f"FROM ({_snapshot_sql(2024, 5, label_first=False)}) AS latest")
+
+
+ADVANCE_YEAR_SQL = _advance_sql()

@@ -5,6 +5,7 @@ import pytest
 
 from oracle import assert_same, duck
 from tessera.plans import colour, comments, logs, pageviews, points, temperature, text, weather
+from tessera.plans import property as prop
 
 CASES = [
     ("rgb_to_lab", colour.rgb_to_lab, colour.RGB_TO_LAB_SQL),
@@ -29,6 +30,8 @@ CASES = [
     ("daily_temp_range", weather.daily_temp_range, weather.DAILY_TEMP_RANGE_SQL),
     ("max_range_per_day", weather.max_range_per_day, weather.MAX_RANGE_PER_DAY_SQL),
     ("widest_range_per_day_sql", weather.widest_range_per_day_sql, weather.WIDEST_RANGE_PER_DAY_SQL_SQL),
+    ("property_year_snapshot", prop.property_year_snapshot, prop.PROPERTY_YEAR_SNAPSHOT_SQL),
+    ("advance_year", prop.advance_year_job, prop.ADVANCE_YEAR_SQL),
 ]
 
 
@@ -37,3 +40,11 @@ CASES = [
 def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
     tables = f"{data_root}/{folder}"
     assert_same(job(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_training_rows_match_reference_sql(spark, data_root, folder):
+    from tessera.sources.tables import read_table
+    tables = f"{data_root}/{folder}"
+    rows = prop.training_rows(read_table(spark, tables, "property_panel"))
+    assert_same(rows, duck(tables), prop.PROPERTY_TRAINING_SET_SQL)
