@@ -20,8 +20,9 @@ def write_json_lines(df: DataFrame, path: str, compression: str | None = None) -
 
 
 def write_csv(df: DataFrame, path: str, compression: str | None = None) -> str:
-    """Headerless CSV."""
-    writer = df.write.mode("overwrite").option("header", False)
+    """Headerless CSV; values are written exactly, surrounding spaces included."""
+    writer = (df.write.mode("overwrite").option("header", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
