@@ -13,6 +13,7 @@ from tessera.ml.split import split_train_validation
 from tessera.sources.files import scan_delimited
 from tessera.sources.schemas import COLOUR_SAMPLES
 from tessera.sources.tables import read_table
+from tessera.session import fresh_dir
 
 _MODELS: dict[tuple, dict] = {}
 
@@ -80,14 +81,17 @@ def _models_for(spark: SparkSession, key: tuple, samples: DataFrame,
     return {k: trained[k] for k in kinds}
 
 
-def colour_predict_job(spark: SparkSession, samples_path: str, lum: float = 70.0,
-                       resolution: int = 256) -> DataFrame:
-    """Headerless five-field CSV in; trains both classifiers, scores each over the LAB
-    grid and returns ``features, f1`` (weighted F1 on the validation rows)."""
+def colour_predict_job(spark: SparkSession, samples_path: str, output_dir: str | None = None,
+                       lum: float = 70.0, resolution: int = 256) -> DataFrame:
+    """Headerless five-field CSV in; trains both classifiers, saves them (the LAB
+    model with its conversion stage first) and each one's scored LAB grid under
+    ``output_dir``, and returns ``features, f1`` (weighted F1 on the validation rows)."""
+    out = output_dir or fresh_dir(spark, "colour_predict")
     samples = scan_delimited(spark, samples_path, COLOUR_SAMPLES)
     trained = _models_for(spark, (spark.sparkContext.applicationId, "csv", samples_path), samples)
     for features, (model, _) in trained.items():
-        prediction_grid(spark, model, lum, resolution).agg(F.count(F.lit(1))).first()
+        model.write().overwrite().save(f"{out}/model-{features}")
+        prediction_grid(spark, model, lum, resolution).write.mode("overwrite").parquet(f"{out}/grid-{features}")
     return spark.createDataFrame([(k, float(v[1])) for k, v in trained.items()], "features string, f1 double")
 
 

@@ -53,10 +53,17 @@ def seasonal_forest(spark: SparkSession, tables_dir: str, model_path: str | None
     return _rmse_r2(validation)
 
 
-def weather_test(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
-    """``n, rmse, r2`` of the saved model over the raw readings it can score."""
-    scored = load_model(model_path).transform(_daily(spark, tables_dir))
-    return regression_metrics(scored, "tmax", "prediction")
+def weather_test(spark: SparkSession, tables_dir: str, model_path: str,
+                 importances_path: str | None = None) -> DataFrame:
+    """``n, rmse, r2`` of the saved model over the raw readings it can score.
+
+    The forest's named feature importances are reported alongside, as JSON
+    lines under ``importances_path`` (a fresh folder when omitted).
+    """
+    model = load_model(model_path)
+    imp = spark.createDataFrame(feature_importances(model), "feature string, importance double")
+    imp.coalesce(1).write.mode("overwrite").json(importances_path or fresh_dir(spark, "weather_importances"))
+    return regression_metrics(model.transform(_daily(spark, tables_dir)), "tmax", "prediction")
 
 
 def weather_feature_importances(spark: SparkSession, model_path: str) -> DataFrame:
