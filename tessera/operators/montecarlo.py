@@ -1,0 +1,28 @@
+"""Monte Carlo estimate of e from running sums of uniform draws.
+
+For uniform draws on [0, 1), the expected number of draws whose running sum
+first reaches 1 is e. Each trial is one key of :func:`running_total_steps`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.operators.traffic import running_total_steps
+
+
+def uniform_draws(spark: SparkSession, trials: int, draws: int = 20, seed: int = 42,
+                  partitions: int | None = None) -> DataFrame:
+    """``trial, i, u``: ``draws`` reproducible uniform values per trial, from a hash of
+    the seed, trial and draw number (no state shared between tasks)."""
+    ids = spark.range(0, trials, numPartitions=partitions) if partitions else spark.range(trials)
+    per = ids.select(F.col("id").alias("trial"), F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("i"))
+    h = F.pmod(F.xxhash64(F.lit(seed), F.col("trial"), F.col("i")), F.lit(1 << 52))
+    return per.withColumn("u", h.cast("double") / float(1 << 52))
+
+
+def estimate_e(spark: SparkSession, trials: int, seed: int = 42, draws: int = 20) -> DataFrame:
+    """``trials, mean_steps``: the mean number of draws needed to reach 1."""
+    steps = running_total_steps(uniform_draws(spark, trials, draws, seed), "trial", "i", "u", 1.0)
+    return steps.agg(F.count(F.lit(1)).alias("trials"), F.avg("steps").alias("mean_steps"))
