@@ -49,34 +49,51 @@ def traffic_correlation(requests: DataFrame) -> DataFrame:
 
 
 def steps_to_threshold(df: DataFrame, key: str, chunk: str, order: str, value: str,
-                       threshold: float) -> DataFrame:
+                       threshold: float, blocks: int | None = None) -> DataFrame:
     """Per ``key``, the number of rows (in ``chunk``, ``order`` order) it takes for the
     running sum of a non-negative ``value`` to reach ``threshold``; keys that never
     do are omitted.
 
-    A key's rows are never gathered into one task. Each ``(key, chunk)`` is first
-    reduced to a row count and a sum (map-side combined); a window over those
-    small rows finds the chunk where the running total crosses the threshold, and
-    only that chunk's rows are ranked individually.
+    No task ever holds a key's whole history, however hot the key:
+
+    1. each ``(key, chunk)`` is reduced to a row count and a sum (map-side combined);
+    2. those small rows are range partitioned on ``(key, chunk)`` into ``blocks``
+       ordered blocks, and each block's per-key totals locate the block where the
+       key's running total crosses the threshold (one row per key and block);
+    3. inside that block a window over the key's chunks finds the crossing chunk;
+    4. only that chunk's rows are ranked one by one.
     """
+    spark = df.sparkSession
+    n_blocks = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.coalesce(F.col(value), F.lit(0))
     chunks = df.groupBy(key, chunk).agg(F.count(F.lit(1)).alias("_rows"), F.sum(v).alias("_sum"))
-    w = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, 0)
-    crossing = (chunks
-                .withColumn("_cum", F.sum("_sum").over(w))
-                .withColumn("_cum_rows", F.sum("_rows").over(w))
-                .where(F.col("_cum") >= threshold)
-                .groupBy(key)
-                .agg(F.min_by(F.struct(chunk, (F.col("_cum") - F.col("_sum")).alias("_before"),
-                                       (F.col("_cum_rows") - F.col("_rows")).alias("_rows_before")),
-                              F.col(chunk)).alias("_c"))
-                .select(key, F.col(f"_c.{chunk}").alias(chunk), "_c._before", "_c._rows_before"))
+    # Stored once, so the block numbering stays fixed for the steps that reuse it.
+    ranged = (chunks.repartitionByRange(n_blocks, key, chunk)
+              .withColumn("_block", F.spark_partition_id()).checkpoint())
+
+    def first_crossing(rows: DataFrame, part: list[str], step: str, base_sum: str | None,
+                       base_rows: str | None) -> DataFrame:
+        w = Window.partitionBy(*part).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
+        cum = F.sum("_sum").over(w) + (F.col(base_sum) if base_sum else F.lit(0))
+        cum_rows = F.sum("_rows").over(w) + (F.col(base_rows) if base_rows else F.lit(0))
+        marked = rows.withColumn("_cum", cum).withColumn("_cum_rows", cum_rows).where(F.col("_cum") >= threshold)
+        best = marked.groupBy(key).agg(F.min_by(
+            F.struct(F.col(step).alias("_at"), (F.col("_cum") - F.col("_sum")).alias("_before"),
+                     (F.col("_cum_rows") - F.col("_rows")).alias("_rows_before")), F.col(step)).alias("_c"))
+        return best.select(key, F.col("_c._at").alias(step), "_c._before", "_c._rows_before")
+
+    per_block = ranged.groupBy(key, "_block").agg(F.sum("_sum").alias("_sum"), F.sum("_rows").alias("_rows"))
+    block = first_crossing(per_block, [key], "_block", None, None)
+    in_block = ranged.join(block.withColumnsRenamed({"_before": "_b_sum", "_rows_before": "_b_rows"}),
+                           [key, "_block"])
+    crossing = first_crossing(in_block, [key, "_block"], chunk, "_b_sum", "_b_rows")
     rows = df.select(key, chunk, order, v.alias("_v")).join(crossing, [key, chunk])
-    wl = Window.partitionBy(key, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (rows.withColumn("_run", F.col("_before") + F.sum("_v").over(wl))
-              .withColumn("_k", F.row_number().over(Window.partitionBy(key, chunk).orderBy(order))))
+    wl = Window.partitionBy(key, chunk).orderBy(order)
+    ranked = (rows.withColumn("_run", F.col("_before") + F.sum("_v").over(
+                  wl.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_k", F.row_number().over(wl)))
     return (ranked.where(F.col("_run") >= threshold)
-            .groupBy(key).agg((F.min("_k") + F.first("_rows_before")).cast("bigint").alias("steps")))
+            .groupBy(key).agg((F.min("_k") + F.max("_rows_before")).cast("bigint").alias("steps")))
 
 
 def running_total_steps(df: DataFrame, key: str, order: str | Column, value: str,

@@ -95,7 +95,7 @@ def test_chunked_threshold_equals_brute_force(spark):
         for i in range(n):
             rows.append((h, f"f{rng.randint(0, 5)}", i, rng.randint(0, 900)))
     df = spark.createDataFrame(rows, "host string, file_name string, line_no int, bytes bigint")
-    for threshold in (1, 500, 5_000, 60_000, 10**9):
+    for threshold, blocks in ((1, 3), (500, 1), (5_000, 7), (60_000, 13), (10**9, 2)):
         want = {}
         for h in {r[0] for r in rows}:
             total = 0
@@ -105,7 +105,7 @@ def test_chunked_threshold_equals_brute_force(spark):
                     want[h] = k
                     break
         got = {r.host: r.steps for r in steps_to_threshold(df, "host", "file_name", "line_no", "bytes",
-                                                            threshold).collect()}
+                                                            threshold, blocks).collect()}
         assert got == want, threshold
 
 
