@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import group_mean
+from tessera.operators.relational import group_mean, salted_join
 
 # Largest number of group means shipped to every task. One mean is a name and a
 # double, so this bounds the broadcast to tens of megabytes.
@@ -27,23 +27,22 @@ def subreddit_means(df: DataFrame, positive_only: bool = True) -> DataFrame:
     return means
 
 
-def _relative(scored: DataFrame, means: DataFrame, hint: str | None) -> DataFrame:
-    right = means.hint(hint) if hint else means
-    joined = scored.join(right, "subreddit")
+def _relative(joined: DataFrame, scored: DataFrame) -> DataFrame:
     return joined.select(
         F.try_divide(F.col("score").cast("double"), F.col("mean")).alias("relative_score"),
         "author", *[c for c in scored.columns if c not in ("subreddit", "score", "author")])
 
 
-def relative_score(df: DataFrame, positive_only: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+def relative_score(df: DataFrame, positive_only: bool = True, keep: tuple[str, ...] = (),
+                   salts: int = 16) -> DataFrame:
     """``relative_score = score / mean`` of the comment's group, one row per scored comment.
 
-    Shuffle-join form: Spark plans a sort-merge join on ``subreddit`` and adaptive
-    execution may still turn it into a broadcast once the means are measured;
-    skewed groups are split by the adaptive skew-join rule.
+    Shuffle-join form: comments and means are joined by partitioning on the group
+    name, salted so that a group with a large share of the comments is split
+    over ``salts`` tasks instead of landing in one.
     """
     scored = df.where(F.col("score").isNotNull()).select("subreddit", "score", "author", *keep)
-    return _relative(scored, subreddit_means(df, positive_only), None)
+    return _relative(salted_join(scored, subreddit_means(df, positive_only), "subreddit", salts), scored)
 
 
 def relative_score_broadcast(df: DataFrame, positive_only: bool = True,
@@ -53,10 +52,10 @@ def relative_score_broadcast(df: DataFrame, positive_only: bool = True,
     comments are not redistributed for the join.
 
     The means are materialised (a reliable checkpoint) and counted first; beyond
-    ``limit`` groups the shuffle join is used instead.
+    ``limit`` groups the salted shuffle join of :func:`relative_score` is used instead.
     """
     means = subreddit_means(df, positive_only).checkpoint()
     scored = df.where(F.col("score").isNotNull()).select("subreddit", "score", "author", *keep)
     if means.count() <= limit:
-        return _relative(scored, F.broadcast(means), None)
-    return _relative(scored, means, None)
+        return _relative(scored.join(F.broadcast(means), "subreddit"), scored)
+    return _relative(salted_join(scored, means, "subreddit"), scored)

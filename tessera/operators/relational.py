@@ -55,3 +55,16 @@ def preview_rows(df: DataFrame, n: int, by: Sequence[str | Column]) -> DataFrame
 def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Rows with no missing value in ``cols`` (all columns by default)."""
     return df.na.drop(how="any", subset=list(cols) if cols else None)
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, salts: int = 16) -> DataFrame:
+    """Inner equi-join on ``key`` that spreads every key of ``left`` over ``salts`` tasks.
+
+    Each left row takes a salt from its row id (so even a key holding a third of
+    the rows, or many identical copies, is split ``salts`` ways) and each right
+    row is repeated once per salt. Use it when ``right`` is too large to
+    broadcast but ``left`` may be skewed.
+    """
+    salted_left = left.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+    salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))))
+    return salted_left.join(salted_right, [key, "_salt"]).drop("_salt")

@@ -34,6 +34,15 @@ def test_broadcast_equals_shuffle_join(spark):
     assert a == b
 
 
+def test_fallback_and_salting_keep_every_row(spark):
+    rows = [("hot", i % 7, f"a{i}") for i in range(500)] + [("hot", 3, "same")] * 50 + [("cold", 4, "c")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    want = sorted(map(tuple, relative_score_broadcast(df).collect()), key=str)
+    assert len(want) == 551
+    assert sorted(map(tuple, relative_score_broadcast(df, limit=0).collect()), key=str) == want
+    assert sorted(map(tuple, relative_score(df, salts=5).collect()), key=str) == want
+
+
 def test_broadcast_plan_does_not_shuffle_comments(spark):
     plan = relative_score_broadcast(comments(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
