@@ -2,7 +2,7 @@
 
 The search is level-synchronous: each round joins the current frontier with the
 edges, keeps the nodes not reached before, and takes the smallest parent of each
-new node. The driver only counts the frontier to decide when to stop and which
+new node. The Spark driver only counts the frontier to decide when to stop and which
 join to use; reached nodes and frontiers are checkpointed every round so plans
 and lineage do not grow with the depth.
 """
