@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
@@ -18,11 +19,15 @@ def fit_property_forests(train: DataFrame, targets: list[str] = TARGETS, lookbac
     """One random forest per target over the lagged features."""
     assembler = assemble_features(feature_columns(lookback))
     assembled = assembler.transform(train).cache()
-    models = {}
-    for target in targets:
+
+    def fit(target: str):
         forest = RandomForestRegressor(featuresCol="features", labelCol=target, numTrees=trees,
                                        maxDepth=depth, seed=seed, predictionCol=f"pred_{target}")
-        models[target] = PipelineModel(stages=[assembler, forest.fit(assembled)])
+        return target, PipelineModel(stages=[assembler, forest.fit(assembled)])
+
+    # One forest per target; the fits are independent and run side by side.
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        models = dict(pool.map(fit, targets))
     assembled.unpersist()
     return models
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,11 +64,14 @@ def train_colour_models(samples: DataFrame, seed: int = 42, max_iter: int = 100,
     rows = complete_samples(samples)
     train, validation = split_train_validation(rows, ["R", "G", "B", "word"], 0.75, seed)
     train, validation = train.cache(), validation.cache()
-    out = {}
-    for features in kinds:
+    def fit(features: str):
         model = fit_colour_classifier(train, features, max_iter=max_iter, seed=seed)
         f1 = weighted_f1(model.transform(validation), "word", "predicted").first()["f1"]
-        out[features] = (model, f1)
+        return features, (model, f1)
+
+    # The fits are independent, so their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
+        out = dict(pool.map(fit, kinds))
     train.unpersist()
     validation.unpersist()
     return out
