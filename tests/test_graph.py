@@ -80,3 +80,41 @@ def test_against_brute_force_on_the_small_graph(spark, data_root):
     reached, _ = bfs(spark, parse_adjacency(ls), 1, 5)
     got = {r.node: (r.parent, r.distance) for r in reached.collect()}
     assert got == {v: (parent.get(v), d) for v, d in dist.items()}
+
+
+def _brute(edges, source, max_hops):
+    adj = {}
+    for s, d in edges:
+        adj.setdefault(s, []).append(d)
+    emitted, frontier, trace, dist = {source}, [source], [], {source: 0}
+    for i in range(max_hops):
+        if not frontier:
+            break
+        rows = [(i, n, f, i + 1) for f in frontier for n in adj.get(f, [])]
+        trace += rows
+        nxt = sorted({n for _, n, _, _ in rows} - emitted)
+        for n in nxt:
+            dist[n] = i + 1
+        emitted |= set(nxt)
+        frontier = nxt
+    return trace, dist
+
+
+def test_trace_unreached_and_path_against_brute_force(spark, data_root):
+    from tessera.plans.graph import bfs_distances_with_unreached, bfs_trace
+    tables = f"{data_root}/sf0.001"
+    ls = read_table(spark, tables, "link_lines")
+    edges = [(r.src, r.dst) for r in parse_adjacency(ls).collect() if r.dst is not None]
+    trace, _ = _brute(edges, 1, 5)
+    got = sorted(tuple(r) for r in bfs_trace(spark, tables).collect())
+    assert got == sorted(trace)
+    _, dist10 = _brute(edges, 1, 10)
+    listed = {r.node for r in line_nodes(ls).collect()}
+    rows = {r.node: r.distance for r in bfs_distances_with_unreached(spark, tables).collect()}
+    assert rows == {**{n: None for n in listed}, **dist10}
+    reached, _ = bfs(spark, parse_adjacency(ls), 1, 5)
+    edge_set = set(edges)
+    far = max((r for r in reached.collect()), key=lambda r: (r.distance, r.node))
+    path = [r.node for r in path_to(spark, reached, 1, far.node).orderBy("step").collect()]
+    assert len(path) == far.distance + 1 and path[0] == 1 and path[-1] == far.node
+    assert all((a, b) in edge_set for a, b in zip(path, path[1:]))
