@@ -81,3 +81,41 @@ WITH l AS (
 )
 SELECT src, CAST(unnest(CASE WHEN len(ns) = 0 THEN [NULL] ELSE ns END) AS BIGINT) AS dst FROM l
 """
+
+
+def bfs_sql(source: int = 1, max_hops: int = 5) -> str:
+    """DuckDB form of the search: a recursive query keyed by node whose working
+    rows are each level's new nodes."""
+    return f"""
+WITH RECURSIVE e AS (SELECT src, dst FROM ({ADJACENCY_EDGES_SQL}) a WHERE dst IS NOT NULL),
+bfs(node, parent, distance) USING KEY (node) AS (
+  SELECT CAST({int(source)} AS BIGINT), CAST(NULL AS BIGINT), 0
+  UNION
+  SELECT e.dst, min(e.src), min(b.distance) + 1
+  FROM bfs b JOIN e ON e.src = b.node
+  WHERE b.distance < {int(max_hops)} AND e.dst NOT IN (SELECT node FROM recurring.bfs)
+  GROUP BY e.dst
+)
+SELECT node, parent, CAST(distance AS INTEGER) AS distance FROM bfs
+"""
+
+
+BFS_DISTANCES_SQL = bfs_sql(1, 5)
+
+BFS_DISTANCES_WITH_UNREACHED_SQL = f"""
+WITH b AS ({bfs_sql(1, 10)}),
+n AS (SELECT DISTINCT CAST(regexp_extract(line, '^\\s*(\\d+):(.*)$', 1) AS BIGINT) AS node
+      FROM link_lines WHERE regexp_full_match(line, '^\\s*(\\d+):(.*)$'))
+SELECT node, parent, distance FROM b
+UNION ALL
+SELECT node, CAST(NULL AS BIGINT), CAST(NULL AS INTEGER) FROM n WHERE node NOT IN (SELECT node FROM b)
+"""
+
+# Round i's frontier is exactly the nodes at distance i, so the trace is every
+# listed edge leaving a node reached in fewer than max_hops hops.
+BFS_TRACE_SQL = f"""
+WITH b AS ({bfs_sql(1, 5)}),
+e AS (SELECT src, dst FROM ({ADJACENCY_EDGES_SQL}) a WHERE dst IS NOT NULL)
+SELECT b.distance AS iteration, e.dst AS node, e.src AS parent, b.distance + 1 AS distance
+FROM b JOIN e ON e.src = b.node WHERE b.distance < 5
+"""

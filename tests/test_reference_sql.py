@@ -4,7 +4,7 @@
 import pytest
 
 from oracle import assert_same, duck
-from tessera.plans import colour, comments, logs, pageviews, points, temperature, text, weather
+from tessera.plans import colour, comments, graph, logs, pageviews, points, temperature, text, weather
 from tessera.plans import property as prop
 
 CASES = [
@@ -30,6 +30,9 @@ CASES = [
     ("daily_temp_range", weather.daily_temp_range, weather.DAILY_TEMP_RANGE_SQL),
     ("max_range_per_day", weather.max_range_per_day, weather.MAX_RANGE_PER_DAY_SQL),
     ("widest_range_per_day_sql", weather.widest_range_per_day_sql, weather.WIDEST_RANGE_PER_DAY_SQL_SQL),
+    ("bfs_distances", graph.bfs_distances, graph.BFS_DISTANCES_SQL),
+    ("bfs_distances_with_unreached", graph.bfs_distances_with_unreached, graph.BFS_DISTANCES_WITH_UNREACHED_SQL),
+    ("bfs_trace", graph.bfs_trace, graph.BFS_TRACE_SQL),
     ("property_year_snapshot", prop.property_year_snapshot, prop.PROPERTY_YEAR_SNAPSHOT_SQL),
     ("advance_year", prop.advance_year_job, prop.ADVANCE_YEAR_SQL),
 ]
