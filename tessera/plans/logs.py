@@ -89,7 +89,8 @@ def requests_to_byte_threshold(spark: SparkSession, tables_dir: str, threshold:
     return steps_to_threshold(req, "host", "file_name", "line_no", "bytes", threshold)
 
 
-_VALID_LINES = r"""
+# The valid request lines of the stored log-line table, as DuckDB SQL.
+VALID_REQUESTS_SQL = r"""
   SELECT file_name, line_no,
          regexp_extract(line, '^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)$', 1) AS host,
          regexp_extract(line, '^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)$', 2) AS time_text,
@@ -100,12 +101,12 @@ _VALID_LINES = r"""
 """
 
 HOST_TOTALS_SQL = f"""
-WITH v AS ({_VALID_LINES})
+WITH v AS ({VALID_REQUESTS_SQL})
 SELECT host, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes FROM v GROUP BY host
 """
 
 HOST_TRAFFIC_MOMENTS_SQL = f"""
-WITH v AS ({_VALID_LINES}),
+WITH v AS ({VALID_REQUESTS_SQL}),
 h AS (SELECT host, count(*) AS x, sum(bytes) AS y FROM v GROUP BY host)
 SELECT count(*) AS n, CAST(sum(x) AS BIGINT) AS sx, CAST(sum(y) AS BIGINT) AS sy,
        CAST(sum(CAST(x AS HUGEINT) * x) AS DECIMAL(38,0)) AS sxx,
@@ -115,7 +116,7 @@ FROM h
 """
 
 PREVIEW_PARSED_REQUESTS_SQL = f"""
-WITH v AS ({_VALID_LINES})
+WITH v AS ({VALID_REQUESTS_SQL})
 SELECT host,
        try_strptime(time_text, '%d/%b/%Y:%H:%M:%S') AS datetime,
        path, bytes
@@ -125,7 +126,7 @@ LIMIT 20
 """
 
 REQUESTS_TO_BYTE_THRESHOLD_SQL = f"""
-WITH v AS ({_VALID_LINES}),
+WITH v AS ({VALID_REQUESTS_SQL}),
 r AS (
   SELECT host,
          sum(bytes) OVER (PARTITION BY host ORDER BY file_name, line_no

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import SEPARATOR_CLASS
 from tessera.operators.text import paginate, tokenize, word_count, wrap_lines
 from tessera.session import fresh_dir
 from tessera.sinks.files import read_lines_as, write_text_lines
@@ -75,6 +74,3 @@ SELECT doc_id, page_no,
        CAST(length(text) AS BIGINT) AS n_chars, text
 FROM p
 """
-
-__all__ = ["SEPARATOR_CLASS", "word_count_job", "tokenize_lines", "wrap_document_lines",
-           "paginate_documents"]
