@@ -3,6 +3,8 @@ host traffic correlation, previews and running byte thresholds."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,23 +24,31 @@ def parse_requests(lines: DataFrame, col: str = "value", keep: tuple[str, ...] =
     return parsed.select(*keep, "host", "path", "bytes", log_time(F.col("time_text")).alias("datetime"))
 
 
-def load_access_logs_job(spark: SparkSession, logs_path: str, table_path: str | None = None,
-                         fmt: str = "parquet", partitions: int | None = None, **options) -> DataFrame:
-    """Parse log files and append ``host, id, bytes, datetime, path`` to a stored table.
+def load_request_table(lines: DataFrame, fmt: str = "parquet", table_path: str | None = None,
+                       col: str = "value", **options) -> str:
+    """Parse raw log lines and append ``host, id, bytes, datetime, path`` to a stored
+    table in any data source format; returns this load's id prefix.
 
-    Every call appends; loading the same files twice stores each request twice,
+    Every call appends: loading the same lines twice stores each request twice,
     and the ids stay unique because each load has its own id prefix. With a
     connector format (e.g. a keyed store), pass its options and no path.
-    Returns the rows appended by this load.
     """
-    lines = scan_text_lines(spark, logs_path, partitions)
-    requests = with_row_id(parse_requests(lines))
-    stored = requests.select("host", "id", "bytes", "datetime", "path")
+    load_id = uuid.uuid4().hex
+    stored = (with_row_id(parse_requests(lines, col), load_id=load_id)
+              .select("host", "id", "bytes", "datetime", "path"))
     if table_path is None:
         stored.write.format(fmt).mode("append").options(**options).save()
-        return scan_keyed_table(spark, fmt, ["host", "id", "bytes", "datetime", "path"], None, **options)
-    append_table(stored, table_path, fmt, **options)
-    return stored_requests(spark, table_path, fmt)
+    else:
+        append_table(stored, table_path, fmt, **options)
+    return load_id
+
+
+def load_access_logs_job(spark: SparkSession, logs_path: str, table_path: str | None = None,
+                         fmt: str = "parquet", partitions: int | None = None, **options) -> DataFrame:
+    """Log files in; requests appended to the stored table. Returns the rows this
+    load stored, read back from the table."""
+    load_id = load_request_table(scan_text_lines(spark, logs_path, partitions), fmt, table_path, **options)
+    return stored_requests(spark, table_path, fmt, **options).where(F.col("id").startswith(load_id + "-"))
 
 
 def stored_requests(spark: SparkSession, table_path: str, fmt: str = "parquet",
