@@ -53,9 +53,11 @@ def _relative_job(spark: SparkSession, tables_dir: str, output_dir: str | None,
     op = relative_score_broadcast if broadcast else relative_score
     scored = op(comments, positive_only=positive_only, keep=("comment_id",))
     # comment_id only spreads equal scores over the range partitions of the sort.
-    ordered = scored.orderBy(F.col("relative_score").desc_nulls_last(), "comment_id")
+    # The sorted rows are stored once; the files and the returned rows share that order.
+    ordered = (scored.orderBy(F.col("relative_score").desc_nulls_last(), "comment_id")
+               .select("relative_score", "author").checkpoint())
     write_json_arrays(ordered, out, ["relative_score", "author"])
-    return read_json_arrays(spark, out, [("relative_score", "double"), ("author", "string")])
+    return ordered
 
 
 def relative_score_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.operators.pageviews import filter_pageviews
 from tessera.operators.relational import group_max, top_rows_per_group
@@ -13,13 +12,6 @@ from tessera.sinks.files import write_json_lines
 from tessera.sources.files import hour_from_file_name, scan_hourly_files
 from tessera.sources.tables import read_table
 
-TOP_PAGES = T.StructType([
-    T.StructField("hour", T.StringType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("views", T.LongType()),
-])
-
-
 def pageviews_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``hour, language, title, views`` from the stored dump table, whose rows carry
     the name of the dump file they came from."""
@@ -41,9 +33,9 @@ def top_pages(pageviews: DataFrame) -> DataFrame:
 def top_pages_per_hour_job(spark: SparkSession, dumps_path: str, output_dir: str | None = None) -> DataFrame:
     """Dump files in, JSON lines ordered by hour and title out; returns what was written."""
     out = output_dir or fresh_dir(spark, "top_pages_per_hour")
-    result = top_pages(scan_hourly_files(spark, dumps_path)).orderBy("hour", "title")
+    result = top_pages(scan_hourly_files(spark, dumps_path)).orderBy("hour", "title").checkpoint()
     write_json_lines(result, out)
-    return spark.read.schema(TOP_PAGES).json(out)
+    return result
 
 
 def hourly_max_views(spark: SparkSession, tables_dir: str) -> DataFrame:

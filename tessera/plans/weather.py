@@ -16,7 +16,6 @@ from tessera.sources.schemas import OBSERVATIONS
 from tessera.sources.tables import read_table
 
 CLEAN = "station string, date string, tmax double"
-WIDEST = "date string, station string, range double"
 
 
 def weather_etl_job(spark: SparkSession, observations_path: str, output_dir: str | None = None) -> DataFrame:
@@ -57,9 +56,10 @@ def widest_range_per_day_job(spark: SparkSession, observations_path: str,
                              output_dir: str | None = None) -> DataFrame:
     """Headerless CSV in, headerless CSV ordered by date and station out."""
     out = output_dir or fresh_dir(spark, "widest_range_per_day")
-    result = widest_range(scan_delimited(spark, observations_path, OBSERVATIONS)).orderBy("date", "station")
+    result = (widest_range(scan_delimited(spark, observations_path, OBSERVATIONS))
+              .orderBy("date", "station").checkpoint())
     write_csv(result, out)
-    return spark.read.schema(WIDEST).csv(out)
+    return result
 
 
 WIDEST_RANGE_STATEMENT = """
@@ -87,8 +87,9 @@ def widest_range_sql(obs: DataFrame) -> DataFrame:
 def widest_range_per_day_sql(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """SQL form of the widest-range job, written as headerless CSV ordered by date and station."""
     out = output_dir or fresh_dir(spark, "widest_range_per_day_sql")
-    write_csv(widest_range_sql(read_table(spark, tables_dir, "observations")), out)
-    return spark.read.schema("date string, station string, diff double").csv(out)
+    result = widest_range_sql(read_table(spark, tables_dir, "observations")).checkpoint()
+    write_csv(result, out)
+    return result
 
 
 DAILY_TEMP_RANGE_SQL = """

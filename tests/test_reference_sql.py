@@ -51,3 +51,14 @@ def test_training_rows_match_reference_sql(spark, data_root, folder):
     tables = f"{data_root}/{folder}"
     rows = prop.training_rows(read_table(spark, tables, "property_panel"))
     assert_same(rows, duck(tables), prop.PROPERTY_TRAINING_SET_SQL)
+
+
+def test_ordered_jobs_return_rows_in_order(spark, data_root):
+    tables = f"{data_root}/odd"
+    scores = [r.relative_score for r in comments.relative_score_job(spark, tables).collect()]
+    assert scores == sorted(scores, reverse=True)
+    nulls_last = [r.relative_score for r in comments.relative_score_unfiltered_job(spark, tables).collect()]
+    present = [x for x in nulls_last if x is not None]
+    assert nulls_last[:len(present)] == sorted(present, reverse=True)
+    keys = [(r.date, r.station) for r in weather.widest_range_per_day_sql(spark, tables).collect()]
+    assert keys == sorted(keys)
