@@ -18,12 +18,13 @@ from tessera.sources.schemas import POINT_MESSAGES
 
 
 def stream_messages(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
-                    max_per_trigger: int | None = 1, **options) -> DataFrame:
+                    max_per_trigger: int | None = None, **options) -> DataFrame:
     """``msg_offset, msg_partition, msg_ts, value`` of a topic as a streaming DataFrame.
 
     With ``fmt="kafka"`` pass ``kafka.bootstrap.servers`` and ``subscribe`` as
     options; Kafka's ``offset``, ``partition`` and ``timestamp`` are renamed.
     Otherwise a file source over ``path`` with the message schema.
+    ``max_per_trigger`` caps each micro-batch (offsets for Kafka, files otherwise).
     """
     reader = spark.readStream.format(fmt).options(**options)
     if fmt == "kafka":
@@ -38,7 +39,7 @@ def stream_messages(spark: SparkSession, fmt: str = "parquet", path: str | None
 
 
 def stream_points(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
-                  max_per_trigger: int | None = 1, **options) -> DataFrame:
+                  max_per_trigger: int | None = None, **options) -> DataFrame:
     """``x, y`` decoded from every arriving message (see :func:`parse_points`)."""
     return parse_points(stream_messages(spark, fmt, path, max_per_trigger, **options), "value")
 
@@ -110,30 +111,33 @@ def _dirs(spark: SparkSession, name: str, sink: str | None, checkpoint: str | No
 
 def stream_decoded_points_job(spark: SparkSession, topic_path: str, sink: str | None = None,
                               checkpoint: str | None = None, timeout: float = 600.0,
-                              fmt: str = "parquet", **options) -> DataFrame:
+                              fmt: str = "parquet", max_per_trigger: int | None = None,
+                              **options) -> DataFrame:
     """Decode every message of the topic into ``x, y`` rows of a Parquet table;
     returns the table. Restarting with the same sink and checkpoint resumes."""
     sink, checkpoint = _dirs(spark, "stream_decoded_points", sink, checkpoint)
-    points = stream_points(spark, fmt, topic_path, **options)
+    points = stream_points(spark, fmt, topic_path, max_per_trigger, **options)
     run_stream(points, sink, checkpoint, mode="append", timeout=timeout)
     return spark.read.schema("x double, y double").parquet(sink)
 
 
 def stream_moments_job(spark: SparkSession, topic_path: str, sink: str | None = None,
                        checkpoint: str | None = None, timeout: float = 600.0,
-                       fmt: str = "parquet", **options) -> DataFrame:
+                       fmt: str = "parquet", max_per_trigger: int | None = None,
+                       **options) -> DataFrame:
     """The running sums of the topic's points; returns the latest result row."""
     sink, checkpoint = _dirs(spark, "stream_moments", sink, checkpoint)
-    moments = stream_moments(stream_points(spark, fmt, topic_path, **options))
+    moments = stream_moments(stream_points(spark, fmt, topic_path, max_per_trigger, **options))
     run_stream(moments, sink, checkpoint, timeout=timeout)
     return spark.read.parquet(sink).select("n", "sx", "sy", "sxx", "syy", "sxy")
 
 
 def stream_regression_job(spark: SparkSession, topic_path: str, sink: str | None = None,
                           checkpoint: str | None = None, timeout: float = 600.0,
-                          fmt: str = "parquet", **options) -> DataFrame:
+                          fmt: str = "parquet", max_per_trigger: int | None = None,
+                          **options) -> DataFrame:
     """The least-squares line over the topic's points; returns the latest result row."""
     sink, checkpoint = _dirs(spark, "stream_regression", sink, checkpoint)
-    line = stream_regression(stream_points(spark, fmt, topic_path, **options))
+    line = stream_regression(stream_points(spark, fmt, topic_path, max_per_trigger, **options))
     run_stream(line, sink, checkpoint, timeout=timeout)
     return spark.read.parquet(sink).select("alpha", "beta")

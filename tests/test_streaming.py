@@ -48,3 +48,13 @@ def test_single_x_gives_null_line(spark, scratch):
     write_batch(spark, topic, "b0", ["2 1", "2 3"], 0)
     line = stream_regression_job(spark, topic + "/*", timeout=120).collect()[0]
     assert line.alpha is None and line.beta is None
+
+
+def test_batch_split_does_not_change_the_line(spark, scratch):
+    topic = os.path.join(scratch, "topic")
+    for b in range(4):
+        write_batch(spark, topic, f"b{b}", [f"{b * 3 + i} {2 * (b * 3 + i) + 1}" for i in range(3)] + ["x"], b * 4)
+    one = stream_regression_job(spark, topic + "/*", timeout=120, max_per_trigger=1).collect()[0]
+    all_at_once = stream_regression_job(spark, topic + "/*", timeout=120).collect()[0]
+    assert abs(one.alpha - 1.0) < 1e-9 and abs(one.beta - 2.0) < 1e-9
+    assert abs(one.alpha - all_at_once.alpha) < 1e-9 and abs(one.beta - all_at_once.beta) < 1e-9
