@@ -28,8 +28,9 @@ def subreddit_means(df: DataFrame, positive_only: bool = True) -> DataFrame:
 
 
 def _relative(joined: DataFrame, scored: DataFrame) -> DataFrame:
+    # Adding 0.0 turns the -0.0 of a zero score over a negative mean into 0.0.
     return joined.select(
-        F.try_divide(F.col("score").cast("double"), F.col("mean")).alias("relative_score"),
+        (F.try_divide(F.col("score").cast("double"), F.col("mean")) + F.lit(0.0)).alias("relative_score"),
         "author", *[c for c in scored.columns if c not in ("subreddit", "score", "author")])
 
 
