@@ -77,8 +77,8 @@ def train_colour_models(samples: DataFrame, seed: int = 42, max_iter: int = 100,
     return out
 
 
-def _models_for(spark: SparkSession, key: tuple, samples: DataFrame,
-                kinds: tuple[str, ...] = ("rgb", "lab")) -> dict:
+def _models_for(key: tuple, samples: DataFrame, kinds: tuple[str, ...] = ("rgb", "lab")) -> dict:
+    """Trained classifiers for ``kinds``, fitted once per application and input."""
     trained = _MODELS.setdefault(key, {})
     missing = tuple(k for k in kinds if k not in trained)
     if missing:
@@ -93,7 +93,7 @@ def colour_predict_job(spark: SparkSession, samples_path: str, output_dir: str |
     ``output_dir``, and returns ``features, f1`` (weighted F1 on the validation rows)."""
     out = output_dir or fresh_dir(spark, "colour_predict")
     samples = scan_delimited(spark, samples_path, COLOUR_SAMPLES)
-    trained = _models_for(spark, (spark.sparkContext.applicationId, "csv", samples_path), samples)
+    trained = _models_for((spark.sparkContext.applicationId, "csv", samples_path), samples)
     for features, (model, _) in trained.items():
         model.write().overwrite().save(f"{out}/model-{features}")
         prediction_grid(spark, model, lum, resolution).write.mode("overwrite").parquet(f"{out}/grid-{features}")
@@ -103,7 +103,7 @@ def colour_predict_job(spark: SparkSession, samples_path: str, output_dir: str |
 def colour_prediction_grid(spark: SparkSession, tables_dir: str, features: str = "lab",
                            lum: float = 70.0, resolution: int = 256) -> DataFrame:
     """``row, col, word, disp_R, disp_G, disp_B``: the grid scored by a model trained on the samples."""
-    trained = _models_for(spark, (spark.sparkContext.applicationId, "table", tables_dir),
+    trained = _models_for((spark.sparkContext.applicationId, "table", tables_dir),
                           _samples(spark, tables_dir), (features,))
     return prediction_grid(spark, trained[features][0], lum, resolution)
 

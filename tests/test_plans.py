@@ -25,3 +25,18 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     obs = read_table(spark, f"{data_root}/sf0.001", "observations")
     plan = plan_of(weather.widest_range(obs))
     assert "EqualTo(observation,TMAX)" in plan and "IsNull(qflag)" in plan and "sflag" not in plan
+
+
+def test_relative_score_join_is_salted_when_not_broadcast(spark, data_root):
+    from tessera.operators.comments import relative_score, relative_score_broadcast
+    comments = read_table(spark, f"{data_root}/sf0.001", "comments").select("subreddit", "score", "author")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(relative_score(comments))
+        assert "SortMergeJoin" in plan and "_salt" in plan
+        fallback = plan_of(relative_score_broadcast(comments, limit=0))
+        assert "_salt" in fallback and "BroadcastHashJoin" not in fallback
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan_of(relative_score_broadcast(comments))
