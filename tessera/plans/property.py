@@ -59,13 +59,18 @@ def _forests(spark: SparkSession, tables_dir: str, seed: int = 42) -> tuple[dict
     rows = training_rows(read_table(spark, tables_dir, "property_panel")).withColumn(
         "side", train_share_column(["property_id"], 0.8, seed))
     if key not in _FORESTS:
-        _FORESTS[key] = fit_property_forests(rows.where(F.col("side") == "train"), seed=seed)
+        train = rows.where(F.col("side") == "train")
+        # No complete property on the train side leaves nothing to fit.
+        _FORESTS[key] = {} if train.isEmpty() else fit_property_forests(train, seed=seed)
     return _FORESTS[key], rows.where(F.col("side") == "validation")
 
 
 def property_value_forests(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """``target, rmse, r2`` of each forest on held-out properties, plus the mean r2."""
     models, validation = _forests(spark, tables_dir, seed)
+    if not models:
+        return spark.createDataFrame([(t, None, None) for t in [*TARGETS, "mean"]],
+                                     "target string, rmse double, r2 double")
     scored = predict_targets(models, validation).cache()
     parts = [regression_metrics(scored, t, f"pred_{t}").select(F.lit(t).alias("target"), "rmse", "r2")
              for t in TARGETS]
@@ -98,6 +103,8 @@ def property_forecast(spark: SparkSession, tables_dir: str, year: int = 2027, se
     if year <= 2024:
         raise ValueError(f"forecast year {year} is not after 2024")
     models, _ = _forests(spark, tables_dir, seed)
+    if not models:
+        return spark.createDataFrame([], "property_id bigint, YEAR int, IMPROVEMENT_VALUE double, LAND_VALUE double")
     latest = year_snapshot(_complete_panel(spark, tables_dir), 2024, 5)
     return forecast_years(models, latest, year)
 
