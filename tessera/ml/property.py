@@ -16,12 +16,12 @@ from tessera.operators.panel import STATIC_COLUMNS, TARGETS, advance_year, featu
 
 def fit_property_forests(train: DataFrame, targets: list[str] = TARGETS, lookback: int = 5,
                          trees: int = 40, depth: int = 10, seed: int = 42,
-                         feature_subset: str = "all") -> dict[str, PipelineModel]:
+                         feature_subset: str = "0.5") -> dict[str, PipelineModel]:
     """One random forest per target over the lagged features.
 
-    Every split considers all features: a few lags carry most of the signal
-    among many weak static facts, and sampling a third of the features per
-    split often left them out on small training sets.
+    Each split considers half of the features: a few lags carry most of the
+    signal among many weak static facts, and sampling only a third of the
+    features per split often left them out on small training sets.
     """
     assembler = assemble_features(feature_columns(lookback))
     assembled = assembler.transform(train).cache()
