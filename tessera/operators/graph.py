@@ -75,7 +75,7 @@ def bfs(spark: SparkSession, edges: DataFrame, source: int, max_hops: int = 5,
     levels = [seed]
     reached = seed
     frontier = seed.select("node")
-    size = 1
+    size = reached_size = 1
     rounds = []
     for i in range(max_hops):
         if size == 0:
@@ -85,11 +85,16 @@ def bfs(spark: SparkSession, edges: DataFrame, source: int, max_hops: int = 5,
             rounds.append(cand.select(F.lit(i).alias("iteration"), "node", "parent",
                                       F.lit(i + 1).alias("distance")).checkpoint())
             cand = rounds[-1].select("node", "parent")
-        # Partial aggregation collapses the many edges into hub nodes before the shuffle.
+        # Partial aggregation collapses the many edges into hub nodes before the
+        # shuffle. The reached set is counted, so it is broadcast to the
+        # anti-join while it is small and shuffled only once it is not.
+        seen = reached.select("node")
+        seen = F.broadcast(seen) if reached_size <= broadcast_limit else seen
         new = (cand.groupBy("node").agg(F.min("parent").alias("parent"))
-               .join(reached.select("node"), "node", "left_anti")
+               .join(seen, "node", "left_anti")
                .select("node", "parent", F.lit(i + 1).alias("distance"))).checkpoint()
         size = new.count()
+        reached_size += size
         # Each level is stored once; the reached set is the union of the stored levels.
         levels.append(new)
         reached = levels[0]
