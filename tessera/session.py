@@ -5,9 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-_FALLBACK_ROOT: dict[str, str] = {}
+#: Folders that ``fresh_dir`` named in this process; only these may be removed.
+_OWN: set[str] = set()
 
 
 def build_session(master: str | None = None, app_name: str = "tessera",
@@ -40,27 +41,51 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the folder the cluster names (``SparkContext`` checkpoint dir or the
-    ``spark.checkpoint.dir`` setting). Only when neither is set, as in a local
-    test run, a private folder is created and registered as the checkpoint dir.
+    ``spark.checkpoint.dir`` setting). Where neither is set, a session whose
+    tasks all run inside this machine's process gets a private folder; on a
+    cluster that is an error, since executors would write to their own disks.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            configured = tempfile.mkdtemp(prefix="tessera-")
         sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
-    key = sc.applicationId
-    if key not in _FALLBACK_ROOT:
-        _FALLBACK_ROOT[key] = tempfile.mkdtemp(prefix="tessera-")
-    sc.setCheckpointDir(_FALLBACK_ROOT[key])
     return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _OWN.add(path)
+    return path
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` as Parquet and read it back.
+
+    Cuts the lineage like a checkpoint, in columnar form, so later readers
+    prune columns and lost executors cost no recomputation.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``fresh_dir`` named in this process; anything else is refused."""
+    if path not in _OWN:
+        raise ValueError(f"not made by this process: {path}")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _OWN.discard(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` in any session: the shared folder is settled first."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
