@@ -90,26 +90,30 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
                                          ["doc_id", "shingles"])
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``u, v`` whose full shingle sets share ``percent`` of their union."""
-    spark = docs.sparkSession
-    path = fresh_dir(spark, "pairs")
-    pairs = store(pairs, path)
-    ids = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+def _stored_sets(docs: DataFrame, ids: DataFrame, width: int, path: str) -> DataFrame:
+    """``doc_id, shingles`` of the documents in ``ids``."""
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    sets = docs.join(ids, "doc_id").mapInArrow(partial(_sets, width=width), "doc_id long, shingles array<long>")
-    sets_path = fresh_dir(spark, "sets")
-    sets = store(sets, sets_path)
+    return store(docs.join(ids, "doc_id").mapInArrow(partial(_sets, width=width), "doc_id long, shingles array<long>"),
+                 path)
+
+
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``u, v`` whose full shingle sets share ``percent`` of their union."""
     left = sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a"))
     right = sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b"))
     shared = F.size(F.array_intersect("a", "b")).cast("long")
     links = (pairs.join(left, "u").join(right, "v")
              .where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("u", "v"))
-    links = store(links, fresh_dir(spark, "links"))
-    remove_dir(spark, path)
-    remove_dir(spark, sets_path)
-    return links
+    return store(links, fresh_dir(sets.sparkSession, "links"))
+
+
+def _common_shingles(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """``other, common``: how many shingles each document in ``ids`` has that any other set has too."""
+    single = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    common = single.groupBy("shingle").count().where("count > 1").select("shingle")
+    return (single.join(ids.select(F.col("other").alias("doc_id")), "doc_id", "left_semi").join(common, "shingle")
+            .groupBy(F.col("doc_id").alias("other")).agg(F.count("*").alias("common")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
@@ -123,10 +127,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     ``docs`` are ignored; no rows give no rows; doc_id is a unique integer.
 
     In every band bucket each document is first compared with the bucket's
-    smallest one. Members that are then still in another component than their
-    bucket's smallest are compared with all members outside their own component,
-    so no link between bucket members is missed, while a large group of
-    near copies never compares all its pairs.
+    smallest one. Members that are then in another component than that one are
+    compared with the members outside their own component, unless so many of
+    their shingles occur in no other set that no link is possible. So no link
+    between bucket members is missed, while a large group of near copies never
+    compares all its pairs.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -136,24 +141,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     classes = (signed.where("n_shingles > 0").groupBy("n_shingles", "digest")
                .agg(F.min("doc_id").alias("first_id")))
     keys = (signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id")
-            .select("doc_id", F.explode("bands").alias("band")))
+            .select("doc_id", "n_shingles", F.explode("bands").alias("band")))
     shared = keys.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("members")).where("members > 1")
-    members_path = fresh_dir(spark, "buckets")
+    members_path, sets_path, placed_path = (fresh_dir(spark, name) for name in ("buckets", "sets", "placed"))
     members = store(keys.join(shared.select("band", "least"), "band"), members_path)
+    sets = _stored_sets(texts, members.select("doc_id").distinct(), width, sets_path)
 
     stars = members.where("doc_id <> least").select(F.col("least").alias("u"), F.col("doc_id").alias("v")).distinct()
-    links = _confirmed(texts, stars, width, percent)
+    links = _confirmed(sets, stars, percent)
     found = connected_components(links)
-    placed = (members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    placed_path = fresh_dir(spark, "placed")
-    placed = store(placed, placed_path)
+    placed = store(members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                   .withColumn("component", F.coalesce("component", "doc_id")), placed_path)
     main = placed.where("doc_id = least").select("band", F.col("component").alias("main"))
     apart = (placed.join(main, "band").where("component <> main")
-             .select("band", F.col("doc_id").alias("other"), F.col("component").alias("part")))
-    rest = (placed.where("doc_id <> least").join(apart, "band").where("component <> part")
+             .select("band", F.col("doc_id").alias("other"), F.col("component").alias("part"), F.col("n_shingles").alias("size")))
+    common = _common_shingles(sets, apart.select("other").distinct())
+    apart = apart.join(common, "other").where(100 * F.col("common") >= percent * F.col("size"))
+    # Sets that share p percent of their union share p / (100 + p) of the sum of their sizes.
+    possible = (100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("n_shingles"))
+    rest = (placed.where("doc_id <> least").join(apart, "band").where("component <> part").where(possible)
             .select(F.least("doc_id", "other").alias("u"), F.greatest("doc_id", "other").alias("v")).distinct())
-    more = _confirmed(texts, rest, width, percent)
+    more = _confirmed(sets, rest, percent)
     found = connected_components(links.union(more))
 
     parts = (classes.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
@@ -162,8 +170,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
               .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
               .withColumn("kept", F.col("doc_id") == F.col("component_id")))
     result = store(result, fresh_dir(spark, "components"))
-    remove_dir(spark, members_path)
-    remove_dir(spark, placed_path)
+    for path in (members_path, sets_path, placed_path):
+        remove_dir(spark, path)
     return result
 
 
