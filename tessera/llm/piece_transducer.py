@@ -14,7 +14,6 @@ one path is left, which is the model's own segmentation.
 
 from __future__ import annotations
 
-import math
 import os
 import re
 import zlib
@@ -29,7 +28,7 @@ from tessera.llm.text_arrays import blocks
 from tessera.sources.tables import read_table
 
 SPACE = "▁"
-_KNOWN_UNITS = 500_000
+_KNOWN_UNITS = 1_200_000
 _KNOWN_PAIRS = 1_000_000
 #: No piece reaches over a line end, from a word into the next space, or from a small letter into a full stop or comma,
 #: so these units are encoded one by one.
@@ -58,7 +57,6 @@ class PieceTransducer:
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == byte}
         if len(self.bytes) != 256 or any(map(_ACROSS.search, self.pieces)):
             raise ValueError("only models with byte fallback whose pieces stay within a word are supported")
-        self.longest = max(map(len, self.pieces))
         self.written = [b""] * len(self.scores)
         for text, i in self.pieces.items():
             self.written[i] = text.replace(SPACE, " ").encode()
@@ -66,6 +64,9 @@ class PieceTransducer:
             self.written[i] = bytes([value])
         self.apart: dict[tuple[str, str], bool] = {}
         self.units: dict[str, bytes] = {}
+        # The arcs by text: the number of a piece, or -1 for what only begins one. Merging never makes some pieces.
+        self.arcs = {text[:n]: -1 for text in self.pieces for n in range(1, len(text))}
+        self.arcs |= {text: i for text, i in self.pieces.items() if not self.merging or self._merged(text) == [text]}
 
     @classmethod
     def load(cls, path: str) -> PieceTransducer:
@@ -74,51 +75,54 @@ class PieceTransducer:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
+    def _merged(self, text: str) -> list[str]:
+        """What merging neighbouring characters and pieces, best score first, makes of a text."""
+        parts = list(text)
+        while True:
+            scored = [(-self.scores[self.pieces[pair]], i) for i in range(len(parts) - 1) if (pair := parts[i] + parts[i + 1]) in self.pieces]
+            if not scored:
+                return parts
+            i = min(scored)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+
     def _stays_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces, best score first, ends with exactly these two."""
         known = self.apart.get((left, right))
         if known is None:
-            parts = list(left + right)
-            while True:
-                scored = [(-self.scores[self.pieces[pair]], i) for i in range(len(parts) - 1) if (pair := parts[i] + parts[i + 1]) in self.pieces]
-                if not scored:
-                    break
-                i = min(scored)[1]
-                parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            known = parts == ([left, right] if right else [left])
             if len(self.apart) > _KNOWN_PAIRS:
                 self.apart.clear()
-            self.apart[left, right] = known
+            known = self.apart[left, right] = self._merged(left + right) == [left, right]
         return known
 
     def shortest_path(self, unit: str) -> list[int]:
         """Ids along the best path through one unit of normalised text."""
-        size = len(unit)
+        size, arcs = len(unit), self.arcs
         # Per position: least weight, where the last arc began, and its piece ("" for the start and for fallback bytes).
-        best: list[tuple[float, int, str]] = [(0.0, -1, "")] + [(math.inf, -1, "")] * size
+        best: list[tuple[float, int, str] | None] = [(0.0, -1, ""), *[None] * size]
         for at in range(size):
+            if best[at] is None:
+                continue
             weight, _, last = best[at]
-            if weight == math.inf:
+            end = at + 1
+            number = arcs.get(piece := unit[at:end])
+            if number is None:
+                if best[end] is None:
+                    best[end] = (weight, at, "")
                 continue
-            found = unit[at] in self.pieces
-            for end in range(at + 1, min(size, at + self.longest) + 1) if found else ():
-                piece = unit[at:end]
-                number = self.pieces.get(piece)
-                if number is None:
-                    continue
-                if self.merging:
-                    total = weight
-                    allowed = self._stays_apart(last, piece) if last else self._stays_apart(piece, "")
-                else:
-                    total, allowed = weight - self.scores[number], True
-                if allowed and total < best[end][0]:
-                    best[end] = (total, at, piece)
-            if not found and weight < best[at + 1][0]:
-                best[at + 1] = (weight, at, "")
+            while number is not None:
+                if number >= 0:
+                    if self.merging:
+                        if best[end] is None and (not last or self._stays_apart(last, piece)):
+                            best[end] = (weight, at, piece)
+                    elif best[end] is None or weight - self.scores[number] < best[end][0]:
+                        best[end] = (weight - self.scores[number], at, piece)
+                if end == size:
+                    break
+                end += 1
+                number = arcs.get(piece := unit[at:end])
         ids: list[int] = []
         while size:
             _, begin, piece = best[size]
-            ids[:0] = [self.pieces[piece]] if piece else [self.bytes[b] for b in unit[begin:size].encode()]
+            ids[:0] = [arcs[piece]] if piece else [self.bytes[b] for b in unit[begin:size].encode()]
             size = begin
         return ids
 
