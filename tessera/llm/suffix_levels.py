@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_arrays import BLOCK_BYTES, blocks, flat, mix, prefix_hashes, substring_hashes
+from tessera.llm.text_arrays import blocks, flat, mix, prefix_hashes, substring_hashes
 from tessera.session import fresh_dir, remove_dir, store
 from tessera.sources.tables import read_table
 
@@ -33,7 +33,9 @@ LEAD = 20
 RANGE_BYTES = 8 << 20
 #: Replies to chunks are broadcast up to this size and joined by a shuffle beyond it.
 BROADCAST_BYTES = 32 << 20
-_PIECE = 1 << 21
+#: Text that one chunk holds, and that is hashed at a time.
+CHUNK_BYTES = 2 << 20
+_PIECE = 1 << 20
 _ZSTD = pa.Codec("zstd")
 
 
@@ -118,7 +120,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     number = TaskContext.get().partitionId() << 32
-    for block in blocks(batches):
+    for block in blocks(batches, size=CHUNK_BYTES):
         data, starts = flat(block.column("text"))
         yield pa.RecordBatch.from_arrays(
             [pa.array([number]), pa.array([block.column("doc_id").to_pylist()], pa.list_(pa.int64())),
@@ -127,6 +129,12 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number += 1
 
 
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 class _Chunk:
     """A stored chunk with its sampled suffixes."""
 
@@ -173,12 +181,11 @@ def unpacked(answers: list[dict] | None, size: int) -> np.ndarray:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], ranges: int, length: int, lead: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            chunk = _Chunk(row, length, lead)
-            cuts = _cuts(chunk.keys, ranges)
-            some = np.flatnonzero(np.diff(cuts))
-            yield _rows(range=some, chunk=[chunk.number] * len(some), keys=[chunk.keys[cuts[i]:cuts[i + 1]].tobytes() for i in some])
+    for row in _each(batches):
+        chunk = _Chunk(row, length, lead)
+        cuts = _cuts(chunk.keys, ranges)
+        some = np.flatnonzero(np.diff(cuts))
+        yield _rows(range=some, chunk=[chunk.number] * len(some), keys=[chunk.keys[cuts[i]:cuts[i + 1]].tobytes() for i in some])
 
 
 def _shared(table: pa.Table) -> pa.Table:
@@ -192,15 +199,14 @@ def _shared(table: pa.Table) -> pa.Table:
 
 
 def _passages(batches: Iterator[pa.RecordBatch], ranges: int, length: int, lead: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            chunk = _Chunk(row, length, lead)
-            chunk.entries(row["shared"])
-            cuts = _cuts(chunk.key[chunk.leaders], ranges)
-            some = np.flatnonzero(np.diff(cuts))
-            texts, sizes, docs = zip(*(chunk.passages(cuts[i], cuts[i + 1], length) for i in some), strict=True) if len(some) else ((), (), ())
-            yield _rows(range=some, chunk=[chunk.number] * len(some), text=[_ZSTD.compress(t, asbytes=True) for t in texts],
-                        sizes=[s.astype(np.uint16).tobytes() for s in sizes], docs=[_ZSTD.compress(d.tobytes(), asbytes=True) for d in docs])
+    for row in _each(batches):
+        chunk = _Chunk(row, length, lead)
+        chunk.entries(row["shared"])
+        cuts = _cuts(chunk.key[chunk.leaders], ranges)
+        some = np.flatnonzero(np.diff(cuts))
+        texts, sizes, docs = zip(*(chunk.passages(cuts[i], cuts[i + 1], length) for i in some), strict=True) if len(some) else ((), (), ())
+        yield _rows(range=some, chunk=[chunk.number] * len(some), text=[_ZSTD.compress(t, asbytes=True) for t in texts],
+                    sizes=[s.astype(np.uint16).tobytes() for s in sizes], docs=[_ZSTD.compress(d.tobytes(), asbytes=True) for d in docs])
 
 
 def _repeated(table: pa.Table, length: int) -> pa.Table:
@@ -226,35 +232,34 @@ def _repeated(table: pa.Table, length: int) -> pa.Table:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, lead: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            chunk = _Chunk(row, length, lead)
-            chunk.entries(row["shared"])
-            strings = chunk.many[chunk.leaders]
-            flags = unpacked(row["repeated"], int(strings.sum()))
-            begins = np.cumsum(strings) - strings
-            change = np.zeros(len(chunk.data) + 1, np.int32)
-            if len(chunk.runs):
-                # A run with the text of a smaller document of this chunk is repeated as a whole.
-                later = chunk.doc[chunk.runs] > chunk.doc[chunk.leaders][chunk.entry]
-                whole = chunk.runs[later]
-                np.add.at(change, chunk.first[whole], 1)
-                np.add.at(change, chunk.first[whole] + chunk.many[whole] + length - 1, -1)
-                own = chunk.runs[~later]
-                many = chunk.many[own]
-                step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-                at = (np.repeat(chunk.first[own], many) + step)[flags[np.repeat(begins[chunk.entry[~later]], many) + step]]
-                np.add.at(change, at, 1)
-                np.add.at(change, at + length, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            opens = gone.copy()
-            opens[1:] &= ~gone[:-1]
-            opens[chunk.starts[:-1][np.diff(chunk.starts) > 0]] |= gone[chunk.starts[:-1][np.diff(chunk.starts) > 0]]
-            removed, spans = (np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[chunk.starts] for x in (gone, opens))
-            kept = [chunk.data[a:b][~gone[a:b]].tobytes() for a, b in zip(chunk.starts[:-1], chunk.starts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(chunk.doc_ids), *(pa.array(np.diff(x), pa.int64()) for x in (chunk.starts, removed, spans)), pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"])
+    for row in _each(batches):
+        chunk = _Chunk(row, length, lead)
+        chunk.entries(row["shared"])
+        strings = chunk.many[chunk.leaders]
+        flags = unpacked(row["repeated"], int(strings.sum()))
+        begins = np.cumsum(strings) - strings
+        change = np.zeros(len(chunk.data) + 1, np.int32)
+        if len(chunk.runs):
+            # A run with the text of a smaller document of this chunk is repeated as a whole.
+            later = chunk.doc[chunk.runs] > chunk.doc[chunk.leaders][chunk.entry]
+            whole = chunk.runs[later]
+            np.add.at(change, chunk.first[whole], 1)
+            np.add.at(change, chunk.first[whole] + chunk.many[whole] + length - 1, -1)
+            own = chunk.runs[~later]
+            many = chunk.many[own]
+            step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+            at = (np.repeat(chunk.first[own], many) + step)[flags[np.repeat(begins[chunk.entry[~later]], many) + step]]
+            np.add.at(change, at, 1)
+            np.add.at(change, at + length, -1)
+        gone = np.cumsum(change[:-1]) > 0
+        opens = gone.copy()
+        opens[1:] &= ~gone[:-1]
+        opens[chunk.starts[:-1][np.diff(chunk.starts) > 0]] |= gone[chunk.starts[:-1][np.diff(chunk.starts) > 0]]
+        removed, spans = (np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[chunk.starts] for x in (gone, opens))
+        kept = [chunk.data[a:b][~gone[a:b]].tobytes() for a, b in zip(chunk.starts[:-1], chunk.starts[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(chunk.doc_ids), *(pa.array(np.diff(x), pa.int64()) for x in (chunk.starts, removed, spans)), pa.array(kept, pa.binary())],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"])
 
 
 def _answered(chunks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
