@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.llm.text_arrays import LETTER, LOWER, WHITE, blocks, flat, mix, owners, span_hashes, spans, words
+from tessera.session import fresh_dir, remove_dir, store
 from tessera.sources.tables import read_table
 
 #: Most a long document may differ from its nearest language, in characters and in words. A sample's distance from
@@ -122,8 +123,9 @@ def references(docs: DataFrame, known: list = ()) -> list[tuple[np.ndarray, np.n
 
     Documents that fail the plain rules, or are far from the references ``known`` so far, don't count.
     """
-    counted = (docs.mapInArrow(partial(_gather, known=known), "lang string, slot long, n long")
-               .groupBy("lang", "slot").agg(F.sum("n").alias("n")))
+    path = fresh_dir(docs.sparkSession, "language-counts")
+    counted = store(docs.mapInArrow(partial(_gather, known=known), "lang string, slot long, n long")
+                    .groupBy("lang", "slot").agg(F.sum("n").alias("n")), path)
     largest = counted.where("slot >= 0").groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(LANGUAGES)
     place = F.row_number().over(Window.partitionBy("lang", F.col("slot") >= 0).orderBy(F.desc("n"), "slot"))
     ranked = counted.join(F.broadcast(largest), "lang").withColumn("place", place)
@@ -135,6 +137,7 @@ def references(docs: DataFrame, known: list = ()) -> list[tuple[np.ndarray, np.n
         else:
             slots.append(r.slot)
             counts.append(r.n)
+    remove_dir(docs.sparkSession, path)
     return [(classes, np.array(slots), np.array([*counts, total - sum(counts)], float))
             for classes, slots, counts, total in found.values()]
 
