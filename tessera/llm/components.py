@@ -31,7 +31,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for every node of ``edges(u, v)``; the component is its smallest node.
+    """``node, component`` for every node linked by the two columns of ``edges``; the component is its smallest node.
 
     Links count in both directions; repeated links, self-links and rows with a
     null end change nothing. No links give no rows. Each round is written to
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     path, state = None, None
-    current = edges.select("u", "v").where("u <> v")
+    current = edges.toDF("u", "v").where("u <> v")
     while True:
         following = fresh_dir(spark, "stars")
         links = store(_small_star(_large_star(current)), following)

@@ -52,8 +52,8 @@ def shingle_sets(data: np.ndarray, starts: np.ndarray, width: int) -> Iterator[n
             yield np.zeros(0, np.uint64)
 
 
-def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One key per band, from ``bands * rows`` minima of ``a * x + b`` over a set that isn't empty."""
+def signature(shingles: np.ndarray, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """``bands * rows`` minima of ``a * x + b`` over a set that isn't empty: one key per band, and a byte of each minimum."""
     draw = np.random.default_rng(20)
     a = draw.integers(0, 1 << 63, bands * rows, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
     b = draw.integers(0, 1 << 63, bands * rows, np.uint64)[:, None]
@@ -65,19 +65,21 @@ def band_keys(shingles: np.ndarray, bands: int, rows: int) -> np.ndarray:
     keys = np.arange(bands, dtype=np.uint64)
     for column in least.reshape(bands, rows).T:
         keys = mix(keys + column)
-    return keys
+    return keys.view(np.int64), mix(least).astype(np.uint8).view(np.int8)
 
 
 def _sign(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        sizes, digests, keys = [], [], []
+        sizes, digests, signatures = [], [], []
         for shingles in shingle_sets(*flat(block.column("text")), width):
             sizes.append(len(shingles))
             digests.append(np.array([shingles.sum(), mix(shingles ^ np.uint64(_SECOND)).sum()], np.uint64).tobytes())
-            keys.append(band_keys(shingles, bands, rows).view(np.int64) if len(shingles) else None)
+            signatures.append(signature(shingles, bands, rows) if len(shingles) else (None, None))
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
+             pa.array([keys for keys, _ in signatures], pa.list_(pa.int64())),
+             pa.array([minima for _, minima in signatures], pa.list_(pa.int8()))],
+            ["doc_id", "n_shingles", "digest", "bands", "minima"])
 
 
 _SECOND = 0x5851F42D4C957F2D
@@ -128,28 +130,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
 
     In every band bucket each document is first compared with the bucket's
     smallest one. Members that are then in another component than that one are
-    compared with the members outside their own component, unless so many of
-    their shingles occur in no other set that no link is possible. So no link
+    compared with the members outside their own component, unless too many of
+    their shingles occur in no other set, or too few minima agree, for a link. So no link
     between bucket members is missed, while a large group of near copies never
     compares all its pairs.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = store(texts.mapInArrow(partial(_sign, width=width, bands=bands, rows=rows),
-                                    "doc_id long, n_shingles long, digest binary, bands array<long>"),
+                                    "doc_id long, n_shingles long, digest binary, bands array<long>, minima array<tinyint>"),
                    fresh_dir(spark, "signatures"))
     classes = (signed.where("n_shingles > 0").groupBy("n_shingles", "digest")
                .agg(F.min("doc_id").alias("first_id")))
     keys = (signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id")
             .select("doc_id", "n_shingles", F.explode("bands").alias("band")))
     shared = keys.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("members")).where("members > 1")
-    members_path, sets_path, placed_path = (fresh_dir(spark, name) for name in ("buckets", "sets", "placed"))
+    members_path, sets_path, found_path, placed_path = (
+        fresh_dir(spark, name) for name in ("buckets", "sets", "found", "placed"))
     members = store(keys.join(shared.select("band", "least"), "band"), members_path)
     sets = _stored_sets(texts, members.select("doc_id").distinct(), width, sets_path)
 
     stars = members.where("doc_id <> least").select(F.col("least").alias("u"), F.col("doc_id").alias("v")).distinct()
     links = _confirmed(sets, stars, percent)
-    found = connected_components(links)
+    found = store(connected_components(links), found_path)
     placed = store(members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                    .withColumn("component", F.coalesce("component", "doc_id")), placed_path)
     main = placed.where("doc_id = least").select("band", F.col("component").alias("main"))
@@ -159,10 +162,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     apart = apart.join(common, "other").where(100 * F.col("common") >= percent * F.col("size"))
     # Sets that share p percent of their union share p / (100 + p) of the sum of their sizes.
     possible = (100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("n_shingles"))
-    rest = (placed.where("doc_id <> least").join(apart, "band").where("component <> part").where(possible)
+    # A pair at the limit agrees in so many minima, less five standard deviations, and is looked at in one of its bands.
+    least = bands * rows * percent / 100 - 5 * (bands * rows * percent * (100 - percent)) ** 0.5 / 100
+    agreed = F.size(F.filter(F.zip_with("minima", "other_minima", lambda a, b: a == b), lambda same: same))
+    signs = signed.select("doc_id", "bands", "minima")
+    apart = apart.join(signs.toDF("other", "other_bands", "other_minima"), "other")
+    others = (placed.where("doc_id <> least").join(apart.select("band").distinct(), "band", "left_semi")
+              .select("band", "doc_id", "component", "n_shingles").join(signs, "doc_id"))
+    rest = (others.join(apart, (others["band"] == apart["band"]) & (F.col("component") != F.col("part")) & possible & (agreed >= least)
+                        & (F.array_min(F.array_intersect("bands", "other_bands")) == others["band"]))
             .select(F.least("doc_id", "other").alias("u"), F.greatest("doc_id", "other").alias("v")).distinct())
     more = _confirmed(sets, rest, percent)
-    found = connected_components(links.union(more))
+    # What is joined so far counts as one link for each document, whatever number of links joined it.
+    found = connected_components(found.union(more))
 
     parts = (classes.join(found.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("n_shingles", "digest", F.coalesce("component", "first_id").alias("component_id")))
@@ -170,7 +182,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
               .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
               .withColumn("kept", F.col("doc_id") == F.col("component_id")))
     result = store(result, fresh_dir(spark, "components"))
-    for path in (members_path, sets_path, placed_path):
+    for path in (members_path, sets_path, found_path, placed_path):
         remove_dir(spark, path)
     return result
 
