@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # HOST - - [TIME ZONE] "METHOD PATH HTTP/d.d" STATUS BYTES, nothing before or after.
+# No field holds white space of any script.
 ACCESS_LOG_PATTERN = (
-    r'^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)$'
+    r'^(FIELD) - - \[(FIELD) [+-]\d+\] "[A-Z]+ (FIELD) HTTP/\d\.\d" \d+ (\d+)\z'
+).replace("FIELD", r"[^\s\p{IsWhite_Space}]+"
 )
 
 # English month abbreviations in calendar order, as written in log times.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-_TIME_PATTERN = r"^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
+_TIME_PATTERN = r"^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def parse_access_log(lines: DataFrame, col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -39,7 +41,7 @@ def parse_access_log(lines: DataFrame, col: str = "value", keep: tuple[str, ...]
 
 def log_time(text: Column) -> Column:
     """Wall-clock ``timestamp_ntz`` from ``dd/Mon/yyyy:HH:mm:ss``; no session time zone
-    is involved, and an impossible date such as 31/Feb gives null."""
+    is involved, and an impossible time such as 31/Feb or second 60 gives null."""
     def part(i: int) -> Column:
         return F.regexp_extract(text, _TIME_PATTERN, i)
 

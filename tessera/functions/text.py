@@ -12,8 +12,12 @@ WORD_PATTERN = f"[^{SEPARATOR_CLASS}]+"
 
 
 def words(text: Column) -> Column:
-    """Array of the lower-cased, non-empty words of a text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+    """Array of the non-empty words of a text, in order, each lower-cased by itself.
+
+    Some letters have a lower case that depends on what follows, so a word would
+    else be spelled differently before different separators.
+    """
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), lambda word: F.lower(word))
 
 
 def wrap_pattern(width: int) -> str:

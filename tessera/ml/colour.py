@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.colour import PALETTE, lab_to_rgb
 from tessera.ml.stages import sql_feature_stage
+from tessera.session import checkpoint
 
 FEATURES = {"rgb": ["R", "G", "B"], "lab": ["labL", "labA", "labB"]}
 
@@ -90,7 +91,7 @@ def prediction_grid(spark: SparkSession, model: PipelineModel, lum: float = 70.0
     (11 rows) is broadcast to the scored grid."""
     # The grid is materialised first: scoring then reads plain columns instead of
     # re-deriving every cell's colour inside the model's expressions.
-    grid = lab_grid(spark, lum, resolution).withColumn("word", F.lit("black")).checkpoint()
+    grid = lab_grid(spark, lum, resolution).withColumn("word", F.lit("black")).transform(checkpoint)
     scored = model.transform(grid).select("row", "col", F.col("predicted").alias("word"))
     return scored.join(F.broadcast(palette_table(spark)), "word").select(
         "row", "col", "word", "disp_R", "disp_G", "disp_B")

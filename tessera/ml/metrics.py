@@ -15,10 +15,8 @@ def regression_metrics(predictions: DataFrame, label: str = "tmax",
     """
     rows = predictions.where(F.col(label).isNotNull() & F.col(prediction).isNotNull()).select(
         F.col(label).cast("double").alias("_y"), F.col(prediction).cast("double").alias("_p"))
-    mean = rows.agg(F.avg("_y")).first()[0]
     e = F.col("_y") - F.col("_p")
-    d = F.col("_y") - F.lit(mean if mean is not None else 0.0)
-    sums = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("_sse"), F.sum(d * d).alias("_sst"))
+    sums = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(e * e).alias("_sse"), (F.var_pop("_y") * F.count(F.lit(1))).alias("_sst"))
     return sums.select(
         "n",
         F.when(F.col("n") > 0, F.sqrt(F.col("_sse") / F.col("n"))).alias("rmse"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.ml.colour import assemble_features
 from tessera.operators.panel import STATIC_COLUMNS, TARGETS, advance_year, feature_columns
+from tessera.session import checkpoint
 
 
 def fit_property_forests(train: DataFrame, targets: list[str] = TARGETS, lookback: int = 5,
@@ -60,16 +61,16 @@ def forecast_years(models: dict[str, PipelineModel], latest: DataFrame, year: in
     if year <= latest_year:
         raise ValueError(f"forecast year {year} is not after the latest data year {latest_year}")
     # Materialise the starting rows: every year then plans over a short lineage.
-    current = latest.checkpoint()
+    current = latest.transform(checkpoint)
     outputs = []
     for _ in range(latest_year + 1, year + 1):
         # Materialised so the model's null filter is planned over stored columns
         # rather than over the chain of renamed lags.
-        features = advance_year(current, lookback, static_cols).checkpoint()
+        features = advance_year(current, lookback, static_cols).transform(checkpoint)
         scored = predict_targets(models, features)
         current = (scored.drop(*TARGETS)
                    .withColumnsRenamed({f"pred_{t}": t for t in TARGETS})
-                   .checkpoint())
+                   .transform(checkpoint))
         outputs.append(current.select("property_id", "YEAR", *TARGETS))
     result = outputs[0]
     for o in outputs[1:]:

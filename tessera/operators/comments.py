@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import group_mean, salted_join
+from tessera.session import checkpoint
 
 # Largest number of group means shipped to every task. One mean is a name and a
 # double, so this bounds the broadcast to tens of megabytes.
@@ -55,7 +56,7 @@ def relative_score_broadcast(df: DataFrame, positive_only: bool = True,
     The means are materialised (a reliable checkpoint) and counted first; beyond
     ``limit`` groups the salted shuffle join of :func:`relative_score` is used instead.
     """
-    means = subreddit_means(df, positive_only).checkpoint()
+    means = subreddit_means(df, positive_only).transform(checkpoint)
     scored = df.where(F.col("score").isNotNull()).select("subreddit", "score", "author", *keep)
     if means.count() <= limit:
         return _relative(scored.join(F.broadcast(means), "subreddit"), scored)

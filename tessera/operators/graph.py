@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint
+
 # A frontier with at most this many nodes is broadcast to the edge scan;
 # a larger one is joined by shuffling on the node id.
 FRONTIER_BROADCAST_LIMIT = 1_000_000
@@ -70,7 +72,7 @@ def bfs(spark: SparkSession, edges: DataFrame, source: int, max_hops: int = 5,
     With ``trace``, the second value holds every round's candidates before
     pruning as ``iteration, node, parent, distance``.
     """
-    e = _edges_for_search(edges).checkpoint()
+    e = _edges_for_search(edges).transform(checkpoint)
     seed = spark.createDataFrame([(int(source), None, 0)], "node bigint, parent bigint, distance int")
     levels = [seed]
     reached = seed
@@ -83,7 +85,7 @@ def bfs(spark: SparkSession, edges: DataFrame, source: int, max_hops: int = 5,
         cand = expand_frontier(frontier, e, size, broadcast_limit)
         if trace:
             rounds.append(cand.select(F.lit(i).alias("iteration"), "node", "parent",
-                                      F.lit(i + 1).alias("distance")).checkpoint())
+                                      F.lit(i + 1).alias("distance")).transform(checkpoint))
             cand = rounds[-1].select("node", "parent")
         # Partial aggregation collapses the many edges into hub nodes before the
         # shuffle. The reached set is counted, so it is broadcast to the
@@ -92,7 +94,7 @@ def bfs(spark: SparkSession, edges: DataFrame, source: int, max_hops: int = 5,
         seen = F.broadcast(seen) if reached_size <= broadcast_limit else seen
         new = (cand.groupBy("node").agg(F.min("parent").alias("parent"))
                .join(seen, "node", "left_anti")
-               .select("node", "parent", F.lit(i + 1).alias("distance"))).checkpoint()
+               .select("node", "parent", F.lit(i + 1).alias("distance"))).transform(checkpoint)
         size = new.count()
         reached_size += size
         # Each level is stored once; the reached set is the union of the stored levels.

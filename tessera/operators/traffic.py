@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint
+
 EXACT = "decimal(38,0)"
 
 
@@ -32,15 +34,27 @@ def pair_moments(df: DataFrame, x: str = "requests", y: str = "bytes") -> DataFr
     )
 
 
-def correlation_from_moments(moments: DataFrame) -> DataFrame:
-    """``r, r2`` from exact sums; null for fewer than two rows or a zero variance."""
+def with_correlation(moments: DataFrame) -> DataFrame:
+    """Adds ``r, r2`` to exact sums; null for fewer than two rows or a zero variance."""
     n = F.col("n").cast(EXACT)
-    sx, sy = F.col("sx").cast(EXACT), F.col("sy").cast(EXACT)
-    num = (n * F.col("sxy") - sx * sy).cast("double")
-    vx = (n * F.col("sxx") - sx * sx).cast("double")
-    vy = (n * F.col("syy") - sy * sy).cast("double")
-    r = F.when((F.col("n") >= 2) & (vx > 0) & (vy > 0), num / F.sqrt(vx * vy))
-    return moments.select(r.alias("r")).select("r", (F.col("r") * F.col("r")).alias("r2"))
+    means = {c: F.expr(f"{c} div nullif(n, 0)").cast(EXACT) for c in ("sx", "sy")}
+
+    def about_means(product: str, a: str, b: str) -> Column:
+        """Sum of products about the true means. Taking the whole part of each mean off
+        first keeps every exact term about as small as the sums themselves."""
+        whole = (F.col(product) - means[a] * F.col(b).cast(EXACT) - means[b] * F.col(a).cast(EXACT)
+                 + n * means[a] * means[b])
+        rest = [(F.col(c).cast(EXACT) - n * means[c]).cast("double") for c in (a, b)]
+        return whole.cast("double") - rest[0] * rest[1] / F.col("n")
+
+    vx, vy = about_means("sxx", "sx", "sx"), about_means("syy", "sy", "sy")
+    r = F.when((F.col("n") >= 2) & (vx > 0) & (vy > 0), about_means("sxy", "sx", "sy") / (F.sqrt(vx) * F.sqrt(vy)))
+    return moments.withColumn("r", r).withColumn("r2", F.col("r") * F.col("r"))
+
+
+def correlation_from_moments(moments: DataFrame) -> DataFrame:
+    """``r, r2`` alone (see :func:`with_correlation`)."""
+    return with_correlation(moments).select("r", "r2")
 
 
 def traffic_correlation(requests: DataFrame) -> DataFrame:
@@ -69,7 +83,7 @@ def steps_to_threshold(df: DataFrame, key: str, chunk: str, order: str, value: s
     chunks = df.groupBy(key, chunk).agg(F.count(F.lit(1)).alias("_rows"), F.sum(v).alias("_sum"))
     # Stored once, so the block numbering stays fixed for the steps that reuse it.
     ranged = (chunks.repartitionByRange(n_blocks, key, chunk)
-              .withColumn("_block", F.spark_partition_id()).checkpoint())
+              .withColumn("_block", F.spark_partition_id()).transform(checkpoint))
 
     def first_crossing(rows: DataFrame, part: list[str], step: str, base_sum: str | None,
                        base_rows: str | None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tessera.operators.comments import relative_score, relative_score_broadcast, select_comments
 from tessera.operators.relational import group_mean
-from tessera.session import fresh_dir
+from tessera.session import checkpoint, fresh_dir
 from tessera.sinks.files import read_json_arrays, write_csv, write_json_arrays, write_split_by_sign
 from tessera.sources.files import scan_json_lines
 from tessera.sources.schemas import COMMENT_FIELDS
@@ -55,7 +55,7 @@ def _relative_job(spark: SparkSession, tables_dir: str, output_dir: str | None,
     # comment_id only spreads equal scores over the range partitions of the sort.
     # The sorted rows are stored once; the files and the returned rows share that order.
     ordered = (scored.orderBy(F.col("relative_score").desc_nulls_last(), "comment_id")
-               .select("relative_score", "author").checkpoint())
+               .select("relative_score", "author").transform(checkpoint))
     write_json_arrays(ordered, out, ["relative_score", "author"])
     return ordered
 

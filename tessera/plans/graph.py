@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import bfs, line_nodes, parse_adjacency, path_to, with_unreached
-from tessera.session import fresh_dir
+from tessera.session import checkpoint, fresh_dir
 from tessera.sinks.files import write_text_lines
 from tessera.sources.files import scan_text_lines
 from tessera.sources.tables import read_table
@@ -64,7 +64,7 @@ def shortest_path_job(spark: SparkSession, text_path: str, source: int = 1, targ
     edges = parse_adjacency(scan_text_lines(spark, text_path), "value")
     reached, trace = bfs(spark, edges, source, max_hops, trace=True)
     write_trace(trace, f"{out}/iter")
-    path = path_to(spark, reached, source, target).checkpoint()
+    path = path_to(spark, reached, source, target).transform(checkpoint)
     if path.isEmpty():
         text = spark.createDataFrame([("Path not found",)], "value string")
         write_text_lines(text, f"{out}/path", F.col("value"), single_file=True)

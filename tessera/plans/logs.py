@@ -12,7 +12,7 @@ from tessera.functions.ids import with_row_id
 from tessera.functions.logs import log_time, parse_access_log
 from tessera.operators.relational import preview_rows
 from tessera.operators.traffic import (correlation_from_moments, host_totals, pair_moments,
-                                       steps_to_threshold)
+                                       steps_to_threshold, with_correlation)
 from tessera.sinks.files import append_table
 from tessera.sources.files import scan_keyed_table, scan_text_lines
 from tessera.sources.tables import read_table
@@ -146,3 +146,17 @@ r AS (
 )
 SELECT host, CAST(min(k) AS BIGINT) AS steps FROM r WHERE run >= 50000 GROUP BY host
 """
+
+
+def correlate_traffic_files(spark: SparkSession, path: str) -> DataFrame:
+    """Correlation of request count and total bytes across hosts, with the six sums behind it,
+    from text files of ``host bytes`` lines.
+
+    Fields end at every single space and a third one is ignored. Lines without a
+    host, or whose bytes aren't digits alone, are dropped.
+    """
+    fields = F.split("value", " ")
+    requests = (scan_text_lines(spark, path).select(F.get(fields, 0).alias("host"), F.get(fields, 1).alias("size"))
+                .where((F.col("host") != "") & F.col("size").rlike(r"^[0-9]+\z"))
+                .select("host", F.col("size").cast("bigint").alias("bytes")))
+    return with_correlation(pair_moments(host_totals(requests)))

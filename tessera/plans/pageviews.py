@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.pageviews import filter_pageviews
 from tessera.operators.relational import group_max, top_rows_per_group
-from tessera.session import fresh_dir
+from tessera.session import checkpoint, fresh_dir
 from tessera.sinks.files import write_json_lines
 from tessera.sources.files import hour_from_file_name, scan_hourly_files
 from tessera.sources.tables import read_table
@@ -33,7 +33,7 @@ def top_pages(pageviews: DataFrame) -> DataFrame:
 def top_pages_per_hour_job(spark: SparkSession, dumps_path: str, output_dir: str | None = None) -> DataFrame:
     """Dump files in, JSON lines ordered by hour and title out; returns what was written."""
     out = output_dir or fresh_dir(spark, "top_pages_per_hour")
-    result = top_pages(scan_hourly_files(spark, dumps_path)).orderBy("hour", "title").checkpoint()
+    result = top_pages(scan_hourly_files(spark, dumps_path)).orderBy("hour", "title").transform(checkpoint)
     write_json_lines(result, out)
     return result
 

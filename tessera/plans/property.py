@@ -12,6 +12,7 @@ from tessera.ml.split import train_share_column
 from tessera.operators.panel import (STATIC_COLUMNS, TARGETS, advance_year, complete_rows,
                                      feature_columns, lag_columns, panel_schema, stack_years,
                                      year_snapshot)
+from tessera.session import checkpoint
 from tessera.sources.tables import read_table
 
 DEFAULT_YEARS = (2013, 2017, 2024)
@@ -74,7 +75,7 @@ def property_value_forests(spark: SparkSession, tables_dir: str, seed: int = 42)
     scored = predict_targets(models, validation).cache()
     parts = [regression_metrics(scored, t, f"pred_{t}").select(F.lit(t).alias("target"), "rmse", "r2")
              for t in TARGETS]
-    per = parts[0].unionByName(parts[1]).checkpoint()
+    per = parts[0].unionByName(parts[1]).transform(checkpoint)
     scored.unpersist()
     mean = per.agg(F.lit("mean").alias("target"), F.lit(None).cast("double").alias("rmse"),
                    F.avg("r2").alias("r2"))

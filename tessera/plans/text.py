@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.text import paginate, tokenize, word_count, wrap_lines
-from tessera.session import fresh_dir
+from tessera.session import checkpoint, fresh_dir
 from tessera.sinks.files import write_text_lines
 from tessera.sources.files import scan_text_lines
 from tessera.sources.tables import read_table
@@ -15,7 +15,7 @@ from tessera.sources.tables import read_table
 def word_count_job(spark: SparkSession, text_path: str, output_dir: str | None = None) -> DataFrame:
     """Text files in; ``word count`` lines ordered by word across the output files."""
     out = output_dir or fresh_dir(spark, "word_count")
-    counts = word_count(scan_text_lines(spark, text_path), "value").checkpoint()
+    counts = word_count(scan_text_lines(spark, text_path), "value").transform(checkpoint)
     write_text_lines(counts, out, F.format_string("%s %d", F.col("word"), F.col("count")))
     return counts
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.relational import group_max, top_rows_per_group
 from tessera.operators.weather import clean_observations, clean_predicate, daily_range
-from tessera.session import fresh_dir
+from tessera.session import checkpoint, fresh_dir
 from tessera.sinks.files import write_csv, write_json_lines
 from tessera.sources.files import scan_delimited, scan_filtered_csv
 from tessera.sources.schemas import OBSERVATIONS
@@ -57,7 +57,7 @@ def widest_range_per_day_job(spark: SparkSession, observations_path: str,
     """Headerless CSV in, headerless CSV ordered by date and station out."""
     out = output_dir or fresh_dir(spark, "widest_range_per_day")
     result = (widest_range(scan_delimited(spark, observations_path, OBSERVATIONS))
-              .orderBy("date", "station").checkpoint())
+              .orderBy("date", "station").transform(checkpoint))
     write_csv(result, out)
     return result
 
@@ -87,7 +87,7 @@ def widest_range_sql(obs: DataFrame) -> DataFrame:
 def widest_range_per_day_sql(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """SQL form of the widest-range job, written as headerless CSV ordered by date and station."""
     out = output_dir or fresh_dir(spark, "widest_range_per_day_sql")
-    result = widest_range_sql(read_table(spark, tables_dir, "observations")).checkpoint()
+    result = widest_range_sql(read_table(spark, tables_dir, "observations")).transform(checkpoint)
     write_csv(result, out)
     return result
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.points import parse_points
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, path_exists
 from tessera.sources.schemas import POINT_MESSAGES
 
 
@@ -45,28 +45,17 @@ def stream_points(spark: SparkSession, fmt: str = "parquet", path: str | None =
 
 
 def stream_moments(points: DataFrame) -> DataFrame:
-    """``n, sx, sy, sxx, syy, sxy`` over every point with both values, plus the
-    smallest and largest x (``min_x``, ``max_x``) that decide whether a line exists."""
+    """``n, sx, sy, sxx, syy, sxy`` over every point with both values."""
     both = points.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     x, y = F.col("x"), F.col("y")
     return both.agg(
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"),
-        F.min(x).alias("min_x"), F.max(x).alias("max_x"))
-
-
-def regression_from_moments(moments: DataFrame) -> DataFrame:
-    """``alpha, beta`` of the least-squares line; null until two distinct x are seen."""
-    n = F.col("n").cast("double")
-    beta = (F.col("sxy") - F.col("sx") * F.col("sy") / n) / (F.col("sxx") - F.col("sx") * F.col("sx") / n)
-    ok = (F.col("n") >= 2) & (F.col("max_x") > F.col("min_x"))
-    return moments.select(F.when(ok, beta).alias("beta"), "sx", "sy", "n").select(
-        ((F.col("sy") - F.col("beta") * F.col("sx")) / F.col("n").cast("double")).alias("alpha"), "beta")
+        F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"))
 
 
 def stream_regression(points: DataFrame) -> DataFrame:
-    """Running ``alpha, beta`` over a point stream."""
-    return regression_from_moments(stream_moments(points))
+    """Running ``alpha, beta`` of the least-squares line; null until two distinct x are seen."""
+    return points.agg(F.regr_intercept("y", "x").alias("alpha"), F.regr_slope("y", "x").alias("beta"))
 
 
 def _overwrite_sink(path: str):
@@ -76,15 +65,17 @@ def _overwrite_sink(path: str):
 
 
 def run_stream(df: DataFrame, sink_path: str, checkpoint: str, mode: str = "complete",
-               timeout: float = 600.0, available_now: bool = True,
+               timeout: float | None = None, available_now: bool = True,
                query_name: str | None = None) -> StreamingQuery:
-    """Run a streaming query into a Parquet table for at most ``timeout`` seconds.
+    """Run a streaming query into a Parquet table.
 
     ``complete`` mode rewrites the whole current result after every micro-batch
     (idempotent, so a replayed batch after a failure is harmless); ``append`` mode
     uses the file sink, whose commit log gives exactly-once output. The checkpoint
     lets a stopped query resume where it left off. ``available_now`` processes
-    what has arrived and stops; otherwise the query runs until the timeout.
+    what has arrived and stops; if ``timeout`` seconds are over before that, the
+    query is stopped and a ``TimeoutError`` names the checkpoint to resume from.
+    Otherwise the query runs until the timeout.
     """
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     if query_name:
@@ -95,22 +86,31 @@ def run_stream(df: DataFrame, sink_path: str, checkpoint: str, mode: str = "comp
     else:
         query = writer.outputMode("append").format("parquet").option("path", sink_path).start()
     try:
-        query.awaitTermination(timeout)
+        finished = query.awaitTermination() if timeout is None else query.awaitTermination(timeout)
     finally:
         if query.isActive:
             query.stop()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+    if available_now and finished is False:
+        raise TimeoutError(f"stopped after {timeout} seconds with messages left; resume from checkpoint {checkpoint}")
     return query
 
 
+def _stored(spark: SparkSession, sink: str, schema: str, *nothing) -> DataFrame:
+    """The table that a stream wrote, or the row ``nothing`` where no message has come yet."""
+    if path_exists(spark, sink):
+        return spark.read.schema(schema).parquet(sink)
+    return spark.createDataFrame([nothing] if nothing else [], schema)
+
+
 def _dirs(spark: SparkSession, name: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:
     base = fresh_dir(spark, name) if sink is None or checkpoint is None else None
     return sink or f"{base}/sink", checkpoint or f"{base}/checkpoint"
 
 
 def stream_decoded_points_job(spark: SparkSession, topic_path: str, sink: str | None = None,
-                              checkpoint: str | None = None, timeout: float = 600.0,
+                              checkpoint: str | None = None, timeout: float | None = None,
                               fmt: str = "parquet", max_per_trigger: int | None = None,
                               **options) -> DataFrame:
     """Decode every message of the topic into ``x, y`` rows of a Parquet table;
@@ -118,18 +118,19 @@ def stream_decoded_points_job(spark: SparkSession, topic_path: str, sink: str |
     sink, checkpoint = _dirs(spark, "stream_decoded_points", sink, checkpoint)
     points = stream_points(spark, fmt, topic_path, max_per_trigger, **options)
     run_stream(points, sink, checkpoint, mode="append", timeout=timeout)
-    return spark.read.schema("x double, y double").parquet(sink)
+    return _stored(spark, sink, "x double, y double")
 
 
 def stream_moments_job(spark: SparkSession, topic_path: str, sink: str | None = None,
-                       checkpoint: str | None = None, timeout: float = 600.0,
+                       checkpoint: str | None = None, timeout: float | None = None,
                        fmt: str = "parquet", max_per_trigger: int | None = None,
                        **options) -> DataFrame:
     """The running sums of the topic's points; returns the latest result row."""
     sink, checkpoint = _dirs(spark, "stream_moments", sink, checkpoint)
     moments = stream_moments(stream_points(spark, fmt, topic_path, max_per_trigger, **options))
     run_stream(moments, sink, checkpoint, timeout=timeout)
-    return spark.read.parquet(sink).select("n", "sx", "sy", "sxx", "syy", "sxy")
+    return _stored(spark, sink, "n long, sx double, sy double, sxx double, syy double, sxy double",
+                   0, None, None, None, None, None)
 
 
 def stream_regression_job(spark: SparkSession, topic_path: str, sink: str | None = None,
@@ -140,4 +141,4 @@ def stream_regression_job(spark: SparkSession, topic_path: str, sink: str | None
     sink, checkpoint = _dirs(spark, "stream_regression", sink, checkpoint)
     line = stream_regression(stream_points(spark, fmt, topic_path, max_per_trigger, **options))
     run_stream(line, sink, checkpoint, timeout=timeout)
-    return spark.read.parquet(sink).select("alpha", "beta")
+    return _stored(spark, sink, "alpha double, beta double", None, None)

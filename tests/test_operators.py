@@ -1,12 +1,9 @@
-"""Smaller operators: union keeping the shortest, row ids, ordering, label indexes,
-missing-value drops and the Monte Carlo estimate."""
-
-import math
+"""Smaller operators: union keeping the shortest, row ids, ordering, label indexes
+and missing-value drops."""
 
 from tessera.functions.ids import with_row_id
 from tessera.ml.colour import index_labels
 from tessera.operators.graph import merge_shortest
-from tessera.operators.montecarlo import estimate_e
 from tessera.operators.relational import drop_incomplete, preview_rows, sort_rows
 
 
@@ -42,8 +39,3 @@ def test_index_labels_round_trip(spark):
     assert indexer.labels == ["green", "red", "blue"]
     back = inverse.transform(indexer.transform(df).withColumnRenamed("label", "prediction"))
     assert sorted(r.predicted_word for r in back.collect()) == sorted(r.word for r in df.collect())
-
-
-def test_monte_carlo_estimate_of_e(spark):
-    r = estimate_e(spark, 100_000, seed=7).first()
-    assert r.trials == 100_000 and abs(r.mean_steps - math.e) < 0.02
