@@ -99,7 +99,8 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, ord
     ``verdict`` is that of the longest rule that fits, else that of the models:
     allow when ``ratio``, the log-likelihood of the accepted model minus that of
     the rejected one per byte, reaches the threshold at which the share of ruled
-    URLs judged wrongly is least, both classes weighing the same. The models
+    URLs judged wrongly is least, both classes weighing the same and the value
+    nearest to 0 winning. The models
     count every ruled URL, repeated rows as often as they stand. A null url has
     ratio 0. Where rules accept none or reject none, unruled URLs are allowed.
     Other columns are ignored; no rows give no rows.
@@ -122,9 +123,11 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, ord
     if len(bins) and bins["good"].sum() and bins["bad"].sum():
         good, bad = (bins[c].to_numpy(float) / bins[c].sum() for c in ("good", "bad"))
         wrong = np.concatenate([[0], np.cumsum(good)]) + np.concatenate([np.cumsum(bad[::-1])[::-1], [0]])
-        edges = np.append(bins["bin"].to_numpy(float), bins["bin"].iloc[-1] + 1.0) * STEP
-        best = np.flatnonzero(wrong <= wrong.min() + 1e-12)
-        threshold = float((edges[best[0]] + edges[best[-1]]) / 2)
+        # Between two filled steps every threshold does equally well; take the one nearest to 0.
+        filled = bins["bin"].to_numpy(float)
+        edges = np.clip(0, np.append(-np.inf, filled + 1), np.append(filled, np.inf)) * STEP
+        best = edges[wrong <= wrong.min() + 1e-12]
+        threshold = float(best[np.abs(best).argmin()])
     judged = F.when(F.col("ratio") >= F.lit(threshold), "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("ruled", judged).alias("verdict"), "ratio")
 
