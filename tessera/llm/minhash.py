@@ -68,18 +68,27 @@ def signature(shingles: np.ndarray, bands: int, rows: int) -> tuple[np.ndarray,
     return keys.view(np.int64), mix(least).astype(np.uint8).view(np.int8)
 
 
+def odd_cells(shingles: np.ndarray) -> np.ndarray:
+    """1024 bits: in which cells, dealt by their hashes, a set has an odd number of shingles.
+
+    Two sets differ in at least as many shingles as their bits differ.
+    """
+    return np.packbits(np.bincount(shingles >> np.uint64(54), minlength=1024).astype(np.uint8) & 1).view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        sizes, digests, signatures = [], [], []
+        sizes, digests, signatures, cells = [], [], [], []
         for shingles in shingle_sets(*flat(block.column("text")), width):
             sizes.append(len(shingles))
             digests.append(np.array([shingles.sum(), mix(shingles ^ np.uint64(_SECOND)).sum()], np.uint64).tobytes())
             signatures.append(signature(shingles, bands, rows) if len(shingles) else (None, None))
+            cells.append(odd_cells(shingles))
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
              pa.array([keys for keys, _ in signatures], pa.list_(pa.int64())),
-             pa.array([minima for _, minima in signatures], pa.list_(pa.int8()))],
-            ["doc_id", "n_shingles", "digest", "bands", "minima"])
+             pa.array([minima for _, minima in signatures], pa.list_(pa.int8())), pa.array(cells, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "digest", "bands", "minima", "cells"])
 
 
 _SECOND = 0x5851F42D4C957F2D
@@ -131,14 +140,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     In every band bucket each document is first compared with the bucket's
     smallest one. Members that are then in another component than that one are
     compared with the members outside their own component, unless too many of
-    their shingles occur in no other set, or too few minima agree, for a link. So no link
-    between bucket members is missed, while a large group of near copies never
-    compares all its pairs.
+    their shingles occur in no other set, their sets differ in too many cells, or
+    too few minima agree, for a link. So no link between bucket members is missed,
+    while a large group of near copies never compares all its pairs.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = store(texts.mapInArrow(partial(_sign, width=width, bands=bands, rows=rows),
-                                    "doc_id long, n_shingles long, digest binary, bands array<long>, minima array<tinyint>"),
+                                    "doc_id long, n_shingles long, digest binary, bands array<long>, minima array<tinyint>, cells array<long>"),
                    fresh_dir(spark, "signatures"))
     classes = (signed.where("n_shingles > 0").groupBy("n_shingles", "digest")
                .agg(F.min("doc_id").alias("first_id")))
@@ -162,14 +171,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     apart = apart.join(common, "other").where(100 * F.col("common") >= percent * F.col("size"))
     # Sets that share p percent of their union share p / (100 + p) of the sum of their sizes.
     possible = (100 + percent) * F.col("common") >= percent * (F.col("size") + F.col("n_shingles"))
+    # They differ in at most (100 - p) / (100 + p) of that sum.
+    differing = F.aggregate(F.zip_with("cells", "other_cells", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, n: total + n)
+    near = (100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("n_shingles"))
     # A pair at the limit agrees in so many minima, less five standard deviations, and is looked at in one of its bands.
     least = bands * rows * percent / 100 - 5 * (bands * rows * percent * (100 - percent)) ** 0.5 / 100
     agreed = F.size(F.filter(F.zip_with("minima", "other_minima", lambda a, b: a == b), lambda same: same))
-    signs = signed.select("doc_id", "bands", "minima")
-    apart = apart.join(signs.toDF("other", "other_bands", "other_minima"), "other")
+    signs = signed.select("doc_id", "bands", "minima", "cells")
+    apart = apart.join(signs.toDF("other", "other_bands", "other_minima", "other_cells"), "other")
     others = (placed.where("doc_id <> least").join(apart.select("band").distinct(), "band", "left_semi")
               .select("band", "doc_id", "component", "n_shingles").join(signs, "doc_id"))
-    rest = (others.join(apart, (others["band"] == apart["band"]) & (F.col("component") != F.col("part")) & possible & (agreed >= least)
+    rest = (others.join(apart, (others["band"] == apart["band"]) & (F.col("component") != F.col("part")) & possible & near & (agreed >= least)
                         & (F.array_min(F.array_intersect("bands", "other_bands")) == others["band"]))
             .select(F.least("doc_id", "other").alias("u"), F.greatest("doc_id", "other").alias("v")).distinct())
     more = _confirmed(sets, rest, percent)

@@ -212,3 +212,14 @@ def test_near_duplicates_are_those_of_brute_force(docs, no_docs, texts):
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 50), (60, 61), (61, 60)], "a long, b long")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 1) for i in range(1, 41)} | {(60, 60), (61, 60)}
+
+
+def test_sets_differ_in_at_least_as_many_shingles_as_odd_cells():
+    from tessera.llm.minhash import odd_cells
+
+    draw = np.random.default_rng(3)
+    for size, other in [(0, 5), (147, 147), (3000, 2900)]:
+        pool = draw.integers(0, 1 << 63, 4000, np.uint64) * np.uint64(2)
+        a, b = draw.choice(pool, size, replace=False), draw.choice(pool, other, replace=False)
+        differing = sum(int(x).bit_count() for x in (odd_cells(a) ^ odd_cells(b)).view(np.uint64))
+        assert differing <= len(np.setxor1d(a, b))
