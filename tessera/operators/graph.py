@@ -9,10 +9,12 @@ and lineage do not grow with the depth.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint
+from tessera.session import checkpoint, fresh_dir, remove_dir, store
 
 # A frontier with at most this many nodes is broadcast to the edge scan;
 # a larger one is joined by shuffling on the node id.
@@ -52,11 +54,11 @@ def expand_frontier(frontier: DataFrame, edges: DataFrame, size: int | None = No
             .select(edges["dst"].alias("node"), edges["src"].alias("parent")))
 
 
-def merge_shortest(known: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Union keeping, per node, the lowest distance and then the lowest parent."""
+def merge_shortest(known: DataFrame, candidates: DataFrame, label: str = "parent") -> DataFrame:
+    """Union keeping, per node, the lowest distance and then the lowest ``label``."""
     both = known.unionByName(candidates)
-    best = both.groupBy("node").agg(F.min(F.struct("distance", "parent")).alias("_b"))
-    return best.select("node", "_b.parent", "_b.distance")
+    best = both.groupBy("node").agg(F.min(F.struct("distance", label)).alias("_b"))
+    return best.select("node", f"_b.{label}", "_b.distance")
 
 
 def _edges_for_search(edges: DataFrame) -> DataFrame:
@@ -145,3 +147,58 @@ def path_to(spark: SparkSession, reached: DataFrame, source: int, target: int) -
     for s in steps[1:]:
         path = path.unionByName(s)
     return path.select(F.col("step").cast("int"), "node")
+
+
+def nearest_sources(spark: SparkSession, edges: DataFrame, sources: Iterable[int], max_hops: int = 5) -> DataFrame:
+    """``node, source, distance``: the nearest of several sources, the smallest id among equally near ones.
+
+    All searches advance together: a node passes on only the source it keeps,
+    since a source that loses there can't win at any node behind it.
+    """
+    edges = _edges_for_search(edges).distinct()
+    known = spark.createDataFrame([(int(s), int(s), 0) for s in set(sources)], "node bigint, source bigint, distance int")
+    path = None
+    for hop in range(max_hops):
+        frontier = known.where(F.col("distance") == hop)
+        if frontier.isEmpty():
+            break
+        reached = edges.join(frontier, edges["src"] == frontier["node"]).select(
+            F.col("dst").alias("node"), "source", F.lit(hop + 1).alias("distance"))
+        following = fresh_dir(spark, "nearest")
+        known = store(merge_shortest(known, reached, "source"), following)
+        if path:
+            remove_dir(spark, path)
+        path = following
+    return known
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``node, rank`` of every node in ``src`` or ``dst``; ranks average 1.
+
+    A node gets ``1 - damping`` plus the damped shares of the nodes that link to
+    it; nodes without links share theirs among all. Repeated links count once.
+    Rounds end when no rank changes by more than ``tolerance`` of itself. Only
+    totals reach the Spark driver, and every round is written to shared storage.
+    """
+    spark = edges.sparkSession
+    paths = [fresh_dir(spark, "links"), fresh_dir(spark, "ranks")]
+    links = store(_edges_for_search(edges).where("src IS NOT NULL").distinct(), paths[0])
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).where("node IS NOT NULL").distinct()
+    links_out = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("links"))
+    ranks = store(nodes.join(links_out, "node", "left").select("node", F.coalesce("links", F.lit(0)).alias("links"), F.lit(1.0).alias("rank")),
+                  paths[1])
+    total = ranks.count()
+    change = 1.0
+    while total and change > tolerance:
+        loose = ranks.where("links = 0").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        shares = (links.join(ranks, links["src"] == ranks["node"]).groupBy(F.col("dst").alias("node"))
+                  .agg(F.sum(F.col("rank") / F.col("links")).alias("share")))
+        rank = 1 - damping + damping * (F.coalesce("share", F.lit(0.0)) + loose / total)
+        paths.append(fresh_dir(spark, "ranks"))
+        ranks = store(ranks.withColumnRenamed("rank", "before").join(shares, "node", "left").select("node", "links", "before", rank.alias("rank")),
+                      paths[-1])
+        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0]
+        ranks = ranks.drop("before")
+        remove_dir(spark, paths.pop(1))
+    remove_dir(spark, paths[0])
+    return ranks.select("node", "rank")

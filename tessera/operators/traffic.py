@@ -119,3 +119,28 @@ def running_total_steps(df: DataFrame, key: str, order: str | Column, value: str
             .withColumn("_k", F.row_number().over(w))
             .where(F.col("_run") >= threshold)
             .groupBy(key).agg(F.min("_k").cast("bigint").alias("steps")))
+
+
+def _joined_spans(spans: DataFrame, keys: list[str], minutes: int) -> DataFrame:
+    """Spans of the same keys with at most ``minutes`` between them, made one."""
+    by_start = Window.partitionBy(*keys).orderBy("visit_start")
+    silent = F.col("visit_start") > F.lag("visit_end").over(by_start) + F.make_dt_interval(mins=F.lit(minutes))
+    return (spans.withColumn("_opens", F.coalesce(silent, F.lit(True)).cast("int"))
+            .withColumn("_visit", F.sum("_opens").over(by_start))
+            .groupBy(*keys, "_visit").agg(F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
+                                          F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")))
+
+
+def host_visits(requests: DataFrame, minutes: int = 30) -> DataFrame:
+    """``host, visit_start, visit_end, requests, bytes``: a host's requests without more than ``minutes`` of silence between.
+
+    Requests without a time are left out. Those of one second are summed first,
+    then joined within each hour, then over hours, so a busy host never has
+    more than its hourly spans in one task.
+    """
+    seconds = (requests.where("datetime IS NOT NULL").groupBy("host", "datetime")
+               .agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+               .select("host", F.date_trunc("hour", "datetime").alias("_hour"), F.col("datetime").alias("visit_start"),
+                       F.col("datetime").alias("visit_end"), "requests", "bytes"))
+    return (_joined_spans(_joined_spans(seconds, ["host", "_hour"], minutes), ["host"], minutes)
+            .select("host", "visit_start", "visit_end", "requests", "bytes"))

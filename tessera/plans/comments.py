@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tessera.operators.comments import relative_score, relative_score_broadcast, select_comments
 from tessera.operators.relational import group_mean
-from tessera.session import checkpoint, fresh_dir
+from tessera.session import checkpoint, fresh_dir, path_exists
 from tessera.sinks.files import read_json_arrays, write_csv, write_json_arrays, write_split_by_sign
 from tessera.sources.files import scan_json_lines
 from tessera.sources.schemas import COMMENT_FIELDS
@@ -78,6 +78,50 @@ def relative_score_unfiltered_job(spark: SparkSession, tables_dir: str,
     return _relative_job(spark, tables_dir, output_dir, "relative_score_unfiltered", False, True)
 
 
+def latest_versions(deliveries: DataFrame) -> DataFrame:
+    """One whole row per comment_id: that with the latest retrieved_on, its nulls included.
+
+    The largest row is a combined aggregate, so copies collapse before the shuffle.
+    """
+    columns = deliveries.columns
+    rest = [c for c in columns if c not in ("comment_id", "retrieved_on")]
+    return (deliveries.groupBy("comment_id").agg(F.max(F.struct("retrieved_on", *rest)).alias("_row"))
+            .select("comment_id", "_row.*").select(*columns))
+
+
+def stored_comments(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest version of the comment table at ``table_path``."""
+    versions = spark.read.parquet(table_path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == newest).drop("version")
+
+
+def merge_comments(delivery: DataFrame, table_path: str) -> DataFrame:
+    """Merge a delivery into the comment table at ``table_path``, made if absent; returns the table.
+
+    Each merge writes a new ``version=<n>`` folder beside the earlier ones, so
+    readers never see a half-written table and a failed merge can be repeated.
+    One merge may run at a time; older versions are the owner's to remove.
+    """
+    spark = delivery.sparkSession
+    version = 0
+    if path_exists(spark, table_path):
+        version = spark.read.parquet(table_path).agg(F.max("version")).first()[0] + 1
+        delivery = stored_comments(spark, table_path).unionByName(delivery)
+    latest_versions(delivery).write.mode("overwrite").parquet(f"{table_path}/version={version}")
+    return stored_comments(spark, table_path)
+
+
+def current_comments(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """The latest version of every comment, merged into the table at ``table_path``."""
+    return merge_comments(read_table(spark, tables_dir, "comments"), table_path or fresh_dir(spark, "current_comments"))
+
+
+CURRENT_COMMENTS_SQL = """
+SELECT DISTINCT * FROM comments
+QUALIFY rank() OVER (PARTITION BY comment_id ORDER BY retrieved_on DESC NULLS LAST) = 1
+"""
+
 RELATIVE_SCORE_SQL = """
 WITH m AS (SELECT subreddit, avg(score) AS mean FROM comments GROUP BY subreddit)
 SELECT CAST(c.score AS DOUBLE) / m.mean AS relative_score, c.author

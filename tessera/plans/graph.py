@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import bfs, line_nodes, parse_adjacency, path_to, with_unreached
+from tessera.operators.graph import bfs, line_nodes, nearest_sources, page_rank, parse_adjacency, path_to, with_unreached
 from tessera.session import checkpoint, fresh_dir
 from tessera.sinks.files import write_text_lines
 from tessera.sources.files import scan_text_lines
@@ -36,6 +36,16 @@ def bfs_distances_with_unreached(spark: SparkSession, tables_dir: str, source: i
     return with_unreached(reached, line_nodes(lines))
 
 
+def nearest_source(spark: SparkSession, tables_dir: str, sources: tuple[int, ...] = (1, 3, 64), max_hops: int = 5) -> DataFrame:
+    """``node, source, distance``: which of ``sources`` is nearest to each node they reach."""
+    return nearest_sources(spark, parse_adjacency(_lines(spark, tables_dir)), sources, max_hops)
+
+
+def page_ranks(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
+    """``node, rank`` of every page by the links that lead to it."""
+    return page_rank(parse_adjacency(_lines(spark, tables_dir)), damping)
+
+
 def write_trace(trace: DataFrame, path: str) -> str:
     """Each round's candidates in its own ``iteration=<i>`` folder."""
     trace.write.mode("overwrite").partitionBy("iteration").parquet(path)

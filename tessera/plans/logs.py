@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.functions.ids import with_row_id
 from tessera.functions.logs import log_time, parse_access_log
 from tessera.operators.relational import preview_rows
-from tessera.operators.traffic import (correlation_from_moments, host_totals, pair_moments,
+from tessera.operators.traffic import (correlation_from_moments, host_totals, host_visits, pair_moments,
                                        steps_to_threshold, with_correlation)
 from tessera.sinks.files import append_table
 from tessera.sources.files import scan_keyed_table, scan_text_lines
@@ -86,6 +86,11 @@ def correlate_stored_requests_job(spark: SparkSession, table_path: str, fmt: str
     return correlation_from_moments(pair_moments(host_totals(stored)))
 
 
+def host_visits_job(spark: SparkSession, tables_dir: str, minutes: int = 30) -> DataFrame:
+    """Each host's visits, split where it was silent for more than ``minutes``."""
+    return host_visits(requests_from_table(spark, tables_dir), minutes)
+
+
 def preview_parsed_requests(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` valid requests by time (null times last), host, path and bytes."""
     req = requests_from_table(spark, tables_dir).select("host", "datetime", "path", "bytes")
@@ -135,6 +140,15 @@ ORDER BY datetime ASC NULLS LAST, host, path, bytes
 LIMIT 20
 """
 
+HOST_VISITS_SQL = f"""
+WITH v AS (SELECT host, bytes, try_strptime(time_text, '%d/%b/%Y:%H:%M:%S') AS t FROM ({VALID_REQUESTS_SQL})),
+o AS (SELECT *, CASE WHEN t <= lag(t) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+      FROM v WHERE t IS NOT NULL WINDOW w AS (PARTITION BY host ORDER BY t)),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY host ORDER BY t RANGE UNBOUNDED PRECEDING) AS visit FROM o)
+SELECT host, min(t) AS visit_start, max(t) AS visit_end, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM n GROUP BY host, visit
+"""
+
 REQUESTS_TO_BYTE_THRESHOLD_SQL = f"""
 WITH v AS ({VALID_REQUESTS_SQL}),
 r AS (

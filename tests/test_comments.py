@@ -71,3 +71,17 @@ def test_json_arrays_round_trip(spark, scratch):
     assert '[1.5,"a"]\n' in first and "[0.1,null]\n" in first
     back = read_json_arrays(spark, scratch, [("relative_score", "double"), ("author", "string")])
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_deliveries_merge_in_any_order(spark, data_root, scratch):
+    from tessera.plans.comments import current_comments, merge_comments
+    from tessera.sources.tables import read_table
+
+    tables = f"{data_root}/odd"
+    comments = read_table(spark, tables, "comments")
+    first, second = comments.where("pmod(hash(score), 2) = 0"), comments.where("pmod(hash(score), 2) = 1")
+    want = sorted(map(str, current_comments(spark, tables).collect()))
+    for name, deliveries in [("a", [first, second]), ("b", [second, first, first])]:
+        for delivery in deliveries:
+            table = merge_comments(delivery, f"{scratch}/{name}")
+        assert sorted(map(str, table.collect())) == want

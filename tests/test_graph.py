@@ -2,7 +2,8 @@
 
 from collections import deque
 
-from tessera.operators.graph import bfs, line_nodes, parse_adjacency, path_to, with_unreached
+from tessera.operators.graph import bfs, line_nodes, nearest_sources, page_rank, parse_adjacency, path_to, with_unreached
+from tessera.plans import graph
 from tessera.sources.tables import read_table
 
 GRAPH = ["1: 2 3", "2: 4", "3: 4", "4: 1 4 5", "5:", "6: 1"]
@@ -118,3 +119,32 @@ def test_trace_unreached_and_path_against_brute_force(spark, data_root):
     path = [r.node for r in path_to(spark, reached, 1, far.node).orderBy("step").collect()]
     assert len(path) == far.distance + 1 and path[0] == 1 and path[-1] == far.node
     assert all((a, b) in edge_set for a, b in zip(path, path[1:]))
+
+
+def test_nearest_source_is_the_smallest_at_the_least_distance(spark):
+    edges = parse_adjacency(lines(spark))
+    got = {tuple(r) for r in nearest_sources(spark, edges, [3, 2, 2, 77], 5).collect()}
+    assert got == {(2, 2, 0), (3, 3, 0), (77, 77, 0), (4, 2, 1), (1, 2, 2), (5, 2, 2)}
+    assert {tuple(r) for r in nearest_sources(spark, edges, [1], 1).collect()} == {(1, 1, 0), (2, 1, 1), (3, 1, 1)}
+
+
+def test_nearest_distance_is_the_least_over_all_searches(spark, data_root):
+    tables = f"{data_root}/odd"
+    least = {}
+    for source in (1, 3, 64):
+        for r in graph.bfs_distances(spark, tables, source).collect():
+            least[r.node] = min(least.get(r.node, (99, 0)), (r.distance, source))
+    assert {r.node: (r.distance, r.source) for r in graph.nearest_source(spark, tables).collect()} == least
+
+
+def test_ranks_solve_their_equation(spark):
+    edges = parse_adjacency(lines(spark, ["1: 2 3 3", "2: 3", "3: 3 1", "4: 9", "5:"]))
+    links = {1: {2, 3}, 2: {3}, 3: {3, 1}, 4: {9}, 5: set(), 9: set()}
+    want = dict.fromkeys(links, 1.0)
+    for _ in range(300):
+        loose = sum(want[u] for u in links if not links[u])
+        want = {v: 0.15 + 0.85 * (sum(want[u] / len(links[u]) for u in links if v in links[u]) + loose / 6) for v in links}
+    got = {r.node: r.rank for r in page_rank(edges).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[v] - want[v]) < 0.002 * want[v] for v in want)
+    assert page_rank(edges.limit(0)).count() == 0

@@ -18,6 +18,8 @@ CASES = [
     ("hourly_max_views", pageviews.hourly_max_views, pageviews.HOURLY_MAX_VIEWS_SQL),
     ("host_totals", logs.host_totals_job, logs.HOST_TOTALS_SQL),
     ("host_traffic_moments", logs.host_traffic_moments_job, logs.HOST_TRAFFIC_MOMENTS_SQL),
+    ("host_visits", logs.host_visits_job, logs.HOST_VISITS_SQL),
+    ("current_comments", comments.current_comments, comments.CURRENT_COMMENTS_SQL),
     ("preview_parsed_requests", logs.preview_parsed_requests, logs.PREVIEW_PARSED_REQUESTS_SQL),
     ("requests_to_byte_threshold", logs.requests_to_byte_threshold, logs.REQUESTS_TO_BYTE_THRESHOLD_SQL),
     ("decode_points", points.decode_points, points.DECODE_POINTS_SQL),
