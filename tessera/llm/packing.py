@@ -27,7 +27,7 @@ OPEN_WINDOWS = 64
 #: Leftovers of so many tasks are merged in one.
 MERGED_TASKS = 16
 END_ID = 2
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 500_000
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 _NAMES = [field.split()[0] for field in _PIECE.split(", ")]
 

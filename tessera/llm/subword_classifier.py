@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_arrays import blocks, flat, owners, prefix_hashes, span_hashes, substring_hashes, words
+from tessera.llm.text_arrays import BLOCK_BYTES, blocks, flat, owners, prefix_hashes, span_hashes, substring_hashes, words
 from tessera.sources.tables import read_table
 
 FEATURES = 1 << 18
@@ -41,14 +41,14 @@ def _features(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray
     again = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
     hashes[1:][again] = 0
     yield owner, (hashes % np.uint64(FEATURES)).astype(np.int64)
-    row = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    for low in range(0, len(data), 4 << 20):
-        piece = data[low:low + (4 << 20) + max(GRAMS) - 1]
+    for low in range(0, len(data), BLOCK_BYTES):
+        piece = data[low:low + BLOCK_BYTES + max(GRAMS) - 1]
+        row = np.repeat(np.arange(len(starts) - 1), np.diff(np.clip(starts, low, low + len(piece))))
         sums = prefix_hashes(piece)
         for n in GRAMS:
-            at = np.arange(min(4 << 20, len(piece) - n + 1))
-            at = at[row[low + at] == row[low + at + n - 1]]
-            yield row[low + at], (substring_hashes(sums, at, at + n) % np.uint64(FEATURES)).astype(np.int64)
+            at = np.arange(min(BLOCK_BYTES, len(piece) - n + 1))
+            at = at[row[at] == row[at + n - 1]]
+            yield row[at], (substring_hashes(sums, at, at + n) % np.uint64(FEATURES)).astype(np.int64)
 
 
 def train(texts: pa.Array, good: np.ndarray, epochs: int = EPOCHS, rate: float = RATE) -> tuple[np.ndarray, float]:

@@ -18,14 +18,15 @@ LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-BLOCK_BYTES = 4 << 20
+#: Text that tasks work on at a time; tables over it take eight bytes for each of its bytes.
+BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _powers = {_BASE: np.ones(1, np.uint64), pow(_BASE, -1, 1 << 64): np.ones(1, np.uint64)}
 
 
 def _power_table(base: int, size: int) -> np.ndarray:
     if len(_powers[base]) < size:
-        factors = np.full(1 << (size - 1).bit_length(), base, np.uint64)
+        factors = np.full(-(-size >> 16) << 16, base, np.uint64)
         factors[0] = 1
         _powers[base] = np.cumprod(factors)
     return _powers[base][:size]
@@ -63,6 +64,8 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = max(row + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(row, stop - row)
             row = stop
+        # Worker processes outlive their tasks, so what a batch took goes back to the machine.
+        pa.default_memory_pool().release_unused()
 
 
 def spans(data: np.ndarray, starts: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +104,7 @@ def substring_hashes(sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> n
 
 
 def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, size: int = BLOCK_BYTES) -> np.ndarray:
-    """Hashes of ascending, disjoint spans, in pieces of about ``size`` bytes so that tables stay small."""
+    """Hashes of spans with ascending ends, in pieces of about ``size`` bytes so that tables stay small."""
     out, row = np.empty(len(first), np.uint64), 0
     while row < len(first):
         stop = max(row + 1, int(np.searchsorted(last, first[row] + size, "right")))
