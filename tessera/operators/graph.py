@@ -132,21 +132,15 @@ def with_unreached(reached: DataFrame, nodes: DataFrame) -> DataFrame:
 def path_to(spark: SparkSession, reached: DataFrame, source: int, target: int) -> DataFrame:
     """``step, node`` from ``source`` (step 0) to ``target`` by following parents;
     no rows when the target was not reached."""
-    hit = reached.where(F.col("node") == target).select("node", "parent", "distance").collect()
-    if not hit:
-        return spark.createDataFrame([], "step int, node bigint")
-    k = int(hit[0]["distance"])
-    step = reached.where(F.col("node") == target).select(F.lit(k).alias("step"), "node", "parent")
-    steps = [step.select("step", "node")]
-    lookup = reached.select(F.col("node").alias("_n"), F.col("parent").alias("_p"))
-    for s in range(k - 1, -1, -1):
-        step = (lookup.join(F.broadcast(step), step["parent"] == lookup["_n"])
-                .select(F.lit(s).alias("step"), F.col("_n").alias("node"), F.col("_p").alias("parent")))
-        steps.append(step.select("step", "node"))
-    path = steps[0]
-    for s in steps[1:]:
-        path = path.unionByName(s)
-    return path.select(F.col("step").cast("int"), "node")
+    node, steps = target, []
+    while node is not None:
+        # One row for each hop: a node's parent is one step nearer to the source.
+        found = reached.where(F.col("node") == node).select("distance", "parent").first()
+        if found is None:
+            break
+        steps.append((found["distance"], node))
+        node = found["parent"]
+    return spark.createDataFrame(steps[::-1], "step int, node bigint")
 
 
 def nearest_sources(spark: SparkSession, edges: DataFrame, sources: Iterable[int], max_hops: int = 5) -> DataFrame:
