@@ -1,7 +1,7 @@
 """URL filter by character language models.
 
 URLs that stated rules accept or reject train one variable-order Markov model
-each. A URL that no rule fits is judged by the difference of its two
+each, on exact counts kept as a table. A URL that no rule fits is judged by the difference of its two
 log-likelihoods per character, against a threshold calibrated on the URLs
 whose verdict is known.
 """
@@ -13,19 +13,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from tessera.llm.text_arrays import blocks, flat, mix
-from tessera.session import fresh_dir, store
+from tessera.llm.text_arrays import blocks, flat
+from tessera.session import fresh_dir, remove_dir, store
 from tessera.sources.tables import read_table
 
 #: Host, start of the path and verdict. A rule fits its host and every subdomain.
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/fr/", "block")]
 ORDER = 5
-#: Counts of one order and class are kept in so many slots, so a model has the same size for any corpus.
-SLOTS = 1 << 15
 #: Weight of the shorter context's probability, in characters seen.
 SMOOTHING = 4.0
 #: Calibration counts scores in steps of this many nats per character.
@@ -51,46 +52,72 @@ def with_rule(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     return pages.withColumn("rule", rule).withColumn("ruled", verdict)
 
 
-def _contexts(data: np.ndarray, starts: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length 0 to ``order``, the slot of every character's context and of context plus character."""
-    size = len(data)
-    begin = np.repeat(starts[:-1], np.diff(starts))
-    place = np.arange(size)
-    context = np.zeros(size, np.uint64)
-    for n in range(order + 1):
-        if n:
-            back = place - n
-            seen = np.where(back >= begin, data[np.maximum(back, 0)], 0).astype(np.uint64)
-            context = mix(context + seen + np.uint64(n))
-        follow = mix(context ^ (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-        yield (context % np.uint64(SLOTS)).astype(np.int64), (follow % np.uint64(SLOTS)).astype(np.int64)
+def _grams(column: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
+    """Every byte with the ``order`` bytes before it, zeros before the first one, and where each row starts."""
+    data, starts = flat(column)
+    place, begin, width = np.arange(len(data)), np.repeat(starts[:-1], np.diff(starts)), order + 1
+    grams = np.empty((len(data), width), np.uint8)
+    for n in range(width):
+        back = place - n
+        grams[:, order - n] = np.where(back >= begin, data[np.maximum(back, 0)], 0)
+    ends = np.arange(len(data) + 1, dtype=np.int64) * width
+    return pa.Array.from_buffers(pa.large_binary(), len(data), [None, pa.py_buffer(ends), pa.py_buffer(grams)]), starts
+
+
+def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``block``, one number for the rows of about a megabyte of URLs."""
+    first = TaskContext.get().partitionId() << 32
+    for number, block in enumerate(blocks(batches, "url")):
+        yield block.append_column("block", pa.array(np.full(block.num_rows, first + number)))
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, order + 1, 2, SLOTS), np.int64)
-    for block in blocks(batches, "url"):
-        data, starts = flat(block.column("url"))
-        accepted = np.repeat(block.column("accepted").to_numpy(zero_copy_only=False), np.diff(starts))
-        for n, slots in enumerate(_contexts(data, starts, order)):
-            for kind, slot in enumerate(slots):
-                for label in (0, 1):
-                    counts[label, n, kind] += np.bincount(slot[accepted == label], minlength=SLOTS)
-    filled = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts.ravel()[filled])], ["slot", "n"])
-
-
-def _score(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches, "url"):
-        data, starts = flat(batch.column("url"))
-        likely = np.full((2, len(data)), 1 / 256)
-        for n, (context, follow) in enumerate(_contexts(data, starts, counts.shape[1] - 1)):
-            for label in (0, 1):
-                seen = np.minimum(counts[label, n, 1][follow], counts[label, n, 0][context])
-                likely[label] = (seen + SMOOTHING * likely[label]) / (counts[label, n, 0][context] + SMOOTHING)
-        total = np.concatenate([[0], np.cumsum(np.log(likely[1]) - np.log(likely[0]))])
-        ratio = (total[starts[1:]] - total[starts[:-1]]) / np.maximum(np.diff(starts), 1)
-        columns = [batch.column(name) for name in batch.schema.names if name != "url"]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(ratio)], [*(x for x in batch.schema.names if x != "url"), "ratio"])
+    """Each block's distinct grams, and how often its accepted and its rejected URLs have them."""
+    for batch in batches:
+        numbers = batch.column("block").to_numpy()
+        for number in np.unique(numbers):
+            rows = batch.filter(pa.array(numbers == number))
+            grams, starts = _grams(rows.column("url"), order)
+            found = grams.dictionary_encode()
+            index, size = found.indices.to_numpy(), len(found.dictionary)
+            counts = [np.bincount(index[np.repeat(pc.fill_null(pc.equal(rows.column("ruled"), says), False)
+                                                  .to_numpy(zero_copy_only=False), np.diff(starts))], minlength=size)
+                      for says in ("allow", "block")]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(size, number)), found.dictionary.cast(pa.binary()), *map(pa.array, counts)],
+                                             ["block", "gram", "accepted", "rejected"])
+
+
+def gram_ratios(counts: DataFrame, order: int) -> DataFrame:
+    """``gram, ratio``: log-likelihood of each gram's last byte after the others, accepted minus rejected model.
+
+    ``counts`` has ``gram, accepted, rejected``. Each length of context builds on
+    the next shorter one. No join key has more than 256 rows, one for each byte
+    that can follow or precede.
+    """
+    models = ("accepted", "rejected")
+    shorter = None
+    for n in range(order + 1):
+        context = Window.partitionBy(F.substring("gram", 1, n))
+        level = (counts.groupBy(F.substring("gram", order - n + 1, n + 1).alias("gram")).agg(*(F.sum(m).alias(m) for m in models))
+                 .select("gram", F.substring("gram", 2, n).alias("end"), *models, *(F.sum(m).over(context).alias(f"{m}_all") for m in models)))
+        if shorter is None:
+            level = level.withColumns({f"{m}_before": F.lit(1 / 256) for m in models})
+        else:
+            level = level.join(shorter, "end")
+        shorter = level.select(F.col("gram").alias("end"), *(
+            ((F.col(m) + SMOOTHING * F.col(f"{m}_before")) / (F.col(f"{m}_all") + SMOOTHING)).alias(f"{m}_before") for m in models))
+    return shorter.select(F.col("end").alias("gram"), (F.ln("accepted_before") - F.ln("rejected_before")).alias("ratio"))
+
+
+def _score(urls: pa.Table, ratios: pa.Table, order: int) -> pa.Table:
+    """Mean ratio of the grams of each URL of one block; ``ratios`` has all grams of the block."""
+    grams, starts = _grams(urls.column("url").combine_chunks(), order)
+    total = np.zeros(len(grams) + 1)
+    if len(grams):
+        place = pc.index_in(grams, ratios.column("gram").combine_chunks().cast(pa.large_binary()))
+        np.cumsum(ratios.column("ratio").to_numpy()[place.to_numpy()], out=total[1:])
+    ratio = (total[starts[1:]] - total[starts[:-1]]) / np.maximum(np.diff(starts), 1)
+    return urls.drop_columns(["url", "block"]).append_column("ratio", pa.array(ratio))
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, order: int = ORDER) -> DataFrame:
@@ -108,14 +135,18 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, ord
     spark = pages.sparkSession
     ruled = with_rule(pages.select(F.col("page_id").cast("long").alias("page_id"),
                                    F.col("url").cast("string").alias("url")), rules)
-    known = ruled.where("ruled IS NOT NULL").select("url", F.when(F.col("ruled") == "allow", 1).otherwise(0).alias("accepted"))
-    slots = (known.mapInArrow(partial(_count, order=order), "slot long, n long")
-             .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros((2, order + 1, 2, SLOTS))
-    counts.ravel()[slots["slot"].to_numpy()] = slots["n"].to_numpy()
-    scored = store(ruled.mapInArrow(partial(_score, counts=counts.astype(np.float32)),
-                                    "page_id long, host string, path string, rule string, ruled string, ratio double"),
-                   fresh_dir(spark, "scored-urls"))
+    urls_path, grams_path, ratios_path = (fresh_dir(spark, name) for name in ("urls", "url-grams", "gram-ratios"))
+    columns = "page_id long, host string, path string, rule string, ruled string"
+    urls = store(ruled.select("page_id", "host", "path", "rule", "ruled", "url").mapInArrow(_number, f"{columns}, url string, block long"), urls_path)
+    grams = store(urls.select("url", "ruled", "block").mapInArrow(
+        partial(_count, order=order), "block long, gram binary, accepted long, rejected long"), grams_path)
+    ratios = store(gram_ratios(grams, order), ratios_path)
+    # A block asks once for each of its grams, so those that all URLs have are not one task's work.
+    asked = grams.select("block", "gram").join(ratios, "gram")
+    scored = store(urls.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
+        partial(_score, order=order), f"{columns}, ratio double"), fresh_dir(spark, "scored-urls"))
+    for path in (urls_path, grams_path, ratios_path):
+        remove_dir(spark, path)
     bins = (scored.where("ruled IS NOT NULL").groupBy(F.floor(F.col("ratio") / STEP).alias("bin"))
             .agg(F.count_if(F.col("ruled") == "allow").alias("good"), F.count_if(F.col("ruled") == "block").alias("bad"))
             .orderBy("bin").toPandas())

@@ -193,6 +193,33 @@ def test_url_rules_and_models(spark):
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
 
 
+def test_url_ratios_are_those_of_exact_counts(spark):
+    # Invented URLs with more distinct contexts than a table of 32768 slots could hold apart.
+    draw = random.Random(5)
+    urls = ["http://{}/{}".format(host, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=40)))
+            for host in ("a.com", "b.net/es", "c.org") for _ in range(700)]
+    seen, follow = Counter(), Counter()
+
+    def steps(url):
+        padded = "\0" * 5 + url
+        return [(padded[i + 5 - n:i + 5], padded[i + 5]) for i in range(len(url)) for n in range(6)]
+
+    for i, url in enumerate(urls[:1400]):
+        for context, last in steps(url):
+            seen[i < 700, context] += 1
+            follow[i < 700, context, last] += 1
+    got = by_id(url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").repartition(3)))
+    for i in range(0, len(urls), 50):
+        total, likely = 0, {}
+        for context, last in steps(urls[i]):
+            for good in (True, False):
+                before = likely[good] if context else 1 / 256
+                likely[good] = (follow[good, context, last] + 4 * before) / (seen[good, context] + 4)
+            if len(context) == 5:
+                total += np.log(likely[True]) - np.log(likely[False])
+        assert got[i].ratio == pytest.approx(total / len(urls[i]), abs=1e-9)
+
+
 def test_near_duplicates_are_those_of_brute_force(docs, no_docs, texts):
     sets = {}
     for i, text in texts.items():
