@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -167,6 +168,29 @@ def test_licences_match_whatever_their_form(spark):
     assert {(r.doc_id, r.licence, r.whole_text) for r in found.collect()} == {(1, "ISC", True), (2, "MIT", False)}
 
 
+def test_entire_licences_match_in_any_wrapping_and_with_any_holder(spark):
+    # Copies of real licences with invented holders.
+    mit, rows, expected = licences.KNOWN[0][1], [], []
+    for head in ("(c) 2024 Acme", "© 2024 Acme", "©2024 Acme", "Copyright Acme Inc.", "Copyright (c) 2024, Acme\nAll rights reserved."):
+        rows.append(f"{head}\n\n{mit}")
+        expected.append("MIT")
+    rows.append(mit.replace("\n", " ").replace("COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS"))
+    expected.append("MIT")
+    bsd = (licences.TEXTS / "BSD-3-Clause.txt").read_text()
+    rows.append("BSD 3-Clause License\n\n" + bsd.replace("the University", "Acme").replace("THE REGENTS AND CONTRIBUTORS", "THE COPYRIGHT HOLDERS AND CONTRIBUTORS")
+                .replace("THE REGENTS OR", "THE COPYRIGHT HOLDER OR").replace("The Regents of the University of California", "2024 Acme"))
+    expected.append("BSD-3-Clause")
+    for path in sorted(licences.TEXTS.glob("*.txt")):
+        text = path.read_text("utf-8")
+        for width in (60, 72, 100):
+            rows.append("\n\n".join(part if "opyright (" in part or "opyright [" in part else textwrap.fill(part, width, break_on_hyphens=False, break_long_words=False)
+                                    for part in re.split(r"\n\s*\n", text)))
+            expected.append(path.stem)
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), licences.known_licences(spark))
+    whole = {r.doc_id: r.licence for r in found.where("whole_text").collect()}
+    assert [(i, name) for i, name in enumerate(expected) if whole.get(i) != name] == []
+
+
 def test_pieces_are_those_of_the_library(docs, texts):
     import sentencepiece
     path = tokenizer("piece_bpe_32k.model")
