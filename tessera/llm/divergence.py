@@ -30,8 +30,8 @@ LEAST_WORDS = 100
 #: Most frequent words that a language is known by, and slots in which words are counted.
 COMMON_WORDS = 32
 WORD_SLOTS = 4096
-#: References are made for so many languages, those with most text.
-LANGUAGES = 200
+#: A task passes its counts on when it holds those of so many languages.
+HELD_LANGUAGES = 200
 
 _CLASSES = [range(97, 123), range(65, 91), [0x20, *range(9, 14)], b".,;:'\"-()", b"!?", range(0xC0, 256)]
 _CLASS = np.full(256, len(_CLASSES))
@@ -99,10 +99,16 @@ def _histograms(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return classes, owners(starts, first), slot.astype(np.int64)
 
 
+def _filled(total: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for lang, counts in total.items():
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(filled), pa.string()), pa.array(filled - len(_CLASSES) - 1),
+                                          pa.array(counts[filled].astype(np.int64))], ["lang", "slot", "n"])
+
+
 def _gather(batches: Iterator[pa.RecordBatch], known: list) -> Iterator[pa.RecordBatch]:
     """Counts of one task: per language, character classes as negative slots and words as the others."""
     total: dict[str, np.ndarray] = {}
-    kinds = len(_CLASSES) + 1
     for block in blocks(batches):
         data, starts = flat(block.column("text"))
         classes, row, slot = _histograms(data, starts)
@@ -112,10 +118,10 @@ def _gather(batches: Iterator[pa.RecordBatch], known: list) -> Iterator[pa.Recor
             mine = good & (languages == lang)
             counts = np.concatenate([classes[mine].sum(axis=0), np.bincount(slot[mine[row]], minlength=WORD_SLOTS)])
             total[lang] = total.get(lang, 0) + counts
-    for lang, counts in total.items():
-        filled = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(filled), pa.string()), pa.array(filled - kinds),
-                                          pa.array(counts[filled].astype(np.int64))], ["lang", "slot", "n"])
+            if len(total) >= HELD_LANGUAGES:
+                yield from _filled(total)
+                total.clear()
+    yield from _filled(total)
 
 
 def references(docs: DataFrame, known: list = ()) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -126,9 +132,9 @@ def references(docs: DataFrame, known: list = ()) -> list[tuple[np.ndarray, np.n
     path = fresh_dir(docs.sparkSession, "language-counts")
     counted = store(docs.mapInArrow(partial(_gather, known=known), "lang string, slot long, n long")
                     .groupBy("lang", "slot").agg(F.sum("n").alias("n")), path)
-    largest = counted.where("slot >= 0").groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(LANGUAGES)
+    sizes = counted.where("slot >= 0").groupBy("lang").agg(F.sum("n").alias("total"))
     place = F.row_number().over(Window.partitionBy("lang", F.col("slot") >= 0).orderBy(F.desc("n"), "slot"))
-    ranked = counted.join(F.broadcast(largest), "lang").withColumn("place", place)
+    ranked = counted.join(sizes, "lang").withColumn("place", place)
     found: dict = {}
     for r in ranked.where((F.col("slot") < 0) | (F.col("place") <= COMMON_WORDS)).orderBy("lang", "place").collect():
         classes, slots, counts, _ = found.setdefault(r.lang, (np.zeros(len(_CLASSES) + 1), [], [], r.total))

@@ -75,6 +75,18 @@ def test_distance_is_zero_for_equal_shares_and_one_for_disjoint_ones():
     assert divergence.jensen_shannon(np.array([[2, 2, 0], [0, 0, 5], [0, 0, 0]]), np.array([1., 1., 0.])).tolist() == [0, 1, 0]
 
 
+def invented_language(draw, lang, documents):
+    vocabulary = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)]
+    return [(" ".join(draw.choices(vocabulary, k=220)), lang) for _ in range(documents)]
+
+
+def test_every_language_has_a_reference(spark):
+    draw = random.Random(7)
+    rows = [(i, *row) for i, row in enumerate(row for n in range(210) for row in invented_language(draw, f"l{n}", 12))]
+    judged = divergence.judge_divergence(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4))
+    assert judged.where("NOT kept").count() == 0
+
+
 def test_digest_index_over_batches(spark, docs, no_docs, texts):
     path = fresh_dir(spark, "index")
     index = digest_index.DigestIndex(spark, path.rpartition("/")[2].replace("-", "_"), path, buckets=4)
