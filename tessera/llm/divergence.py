@@ -30,6 +30,9 @@ LEAST_WORDS = 100
 #: Most frequent words that a language is known by, and slots in which words are counted.
 COMMON_WORDS = 32
 WORD_SLOTS = 4096
+#: Documents and words that a language needs for a reference; with fewer, poor texts with a rare language would be their own measure.
+REFERENCE_DOCUMENTS = 10
+REFERENCE_WORDS = 2000
 #: A task passes its counts on when it holds those of so many languages.
 HELD_LANGUAGES = 200
 
@@ -39,6 +42,8 @@ for _number, _members in enumerate(_CLASSES):
     _CLASS[list(_members)] = _number
 #: Not counted: the second and later bytes of a character, and digits, of which good texts hold very different shares.
 _CLASS[0x80:0xC0] = _CLASS[48:58] = len(_CLASSES) + 1
+#: Slot of the number of documents; those of the character classes follow, then those of words from 0.
+_DOCUMENTS = -len(_CLASSES) - 2
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _NO_LINE_END = np.arange(256) != 0x0A
@@ -102,12 +107,12 @@ def _histograms(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 def _filled(total: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     for lang, counts in total.items():
         filled = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(filled), pa.string()), pa.array(filled - len(_CLASSES) - 1),
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(filled), pa.string()), pa.array(filled + _DOCUMENTS),
                                           pa.array(counts[filled].astype(np.int64))], ["lang", "slot", "n"])
 
 
 def _gather(batches: Iterator[pa.RecordBatch], known: list) -> Iterator[pa.RecordBatch]:
-    """Counts of one task: per language, character classes as negative slots and words as the others."""
+    """Counts of one task: per language, documents and character classes as negative slots and words as the others."""
     total: dict[str, np.ndarray] = {}
     for block in blocks(batches):
         data, starts = flat(block.column("text"))
@@ -116,7 +121,7 @@ def _gather(batches: Iterator[pa.RecordBatch], known: list) -> Iterator[pa.Recor
         languages = np.array(block.column("lang").to_pylist(), object)
         for lang in set(languages[good].tolist()):
             mine = good & (languages == lang)
-            counts = np.concatenate([classes[mine].sum(axis=0), np.bincount(slot[mine[row]], minlength=WORD_SLOTS)])
+            counts = np.concatenate([[mine.sum()], classes[mine].sum(axis=0), np.bincount(slot[mine[row]], minlength=WORD_SLOTS)])
             total[lang] = total.get(lang, 0) + counts
             if len(total) >= HELD_LANGUAGES:
                 yield from _filled(total)
@@ -128,13 +133,16 @@ def references(docs: DataFrame, known: list = ()) -> list[tuple[np.ndarray, np.n
     """Per language: character class counts, its common words' slots, and their counts followed by that of all others.
 
     Documents that fail the plain rules, or are far from the references ``known`` so far, don't count.
+    Languages with fewer than REFERENCE_DOCUMENTS or REFERENCE_WORDS that count have none.
     """
     path = fresh_dir(docs.sparkSession, "language-counts")
     counted = store(docs.mapInArrow(partial(_gather, known=known), "lang string, slot long, n long")
                     .groupBy("lang", "slot").agg(F.sum("n").alias("n")), path)
-    sizes = counted.where("slot >= 0").groupBy("lang").agg(F.sum("n").alias("total"))
+    sizes = (counted.groupBy("lang").agg(F.sum(F.when(F.col("slot") >= 0, F.col("n"))).alias("total"),
+                                         F.sum(F.when(F.col("slot") == _DOCUMENTS, F.col("n"))).alias("documents"))
+             .where((F.col("total") >= REFERENCE_WORDS) & (F.col("documents") >= REFERENCE_DOCUMENTS)).drop("documents"))
     place = F.row_number().over(Window.partitionBy("lang", F.col("slot") >= 0).orderBy(F.desc("n"), "slot"))
-    ranked = counted.join(sizes, "lang").withColumn("place", place)
+    ranked = counted.where(F.col("slot") > _DOCUMENTS).join(sizes, "lang").withColumn("place", place)
     found: dict = {}
     for r in ranked.where((F.col("slot") < 0) | (F.col("place") <= COMMON_WORDS)).orderBy("lang", "place").collect():
         classes, slots, counts, _ = found.setdefault(r.lang, (np.zeros(len(_CLASSES) + 1), [], [], r.total))
@@ -196,8 +204,9 @@ def judge_divergence(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id, text, lang``; documents without a language are one
     language of their own. ``base_failed`` holds for fewer than 50 words, or more
     than half of them in three-word windows that occur twice. Null and empty texts
-    have no words and fail. If no document passes, there is nothing to compare
-    with and distances are 0. Other columns are ignored; no rows give no rows.
+    have no words and fail. Documents whose language has too little text for a
+    reference are held to those of the others. If no language has enough, there is
+    nothing to compare with and distances are 0. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))

@@ -87,6 +87,13 @@ def test_every_language_has_a_reference(spark):
     assert judged.where("NOT kept").count() == 0
 
 
+def test_few_documents_are_not_their_own_reference(spark):
+    draw = random.Random(8)
+    rows = [(i, *row) for i, row in enumerate(invented_language(draw, "aa", 40) + invented_language(draw, "rare", 1))]
+    judged = divergence.judge_divergence(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(2))
+    assert [r.doc_id for r in judged.where("NOT kept").collect()] == [40]
+
+
 def test_digest_index_over_batches(spark, docs, no_docs, texts):
     path = fresh_dir(spark, "index")
     index = digest_index.DigestIndex(spark, path.rpartition("/")[2].replace("-", "_"), path, buckets=4)
