@@ -50,6 +50,8 @@ class PieceTransducer:
         spec = model.normalizer_spec
         if spec.precompiled_charsmap or spec.remove_extra_whitespaces or not spec.escape_whitespaces:
             raise ValueError("only models that keep every character are supported")
+        if any(p.type == sentencepiece_model_pb2.ModelProto.SentencePiece.USER_DEFINED for p in model.pieces):
+            raise ValueError("models with user-defined pieces are not supported")
         self.prefix = SPACE if spec.add_dummy_prefix else ""
         self.merging = model.trainer_spec.model_type == model.trainer_spec.BPE
         self.pieces = {p.piece: i for i, p in enumerate(model.pieces) if p.type == normal}

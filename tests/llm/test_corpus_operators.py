@@ -223,6 +223,18 @@ def test_pieces_are_those_of_the_library(docs, texts):
     assert {r.doc_id: r.text for r in piece_transducer.decode_pieces(encoded, path).collect()} == {i: t or "" for i, t in texts.items()}
 
 
+def test_models_with_user_defined_pieces_are_refused(scratch):
+    from sentencepiece import sentencepiece_model_pb2
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as file:
+        model.ParseFromString(file.read())
+    model.pieces[-1].type = model.SentencePiece.USER_DEFINED
+    with open(f"{scratch}/defined.model", "wb") as file:
+        file.write(model.SerializeToString())
+    with pytest.raises(ValueError, match="user-defined"):
+        piece_transducer.PieceTransducer(f"{scratch}/defined.model")
+
+
 def test_url_rules_and_models(spark):
     rows = [(i, f"https://www.example.com/en/good{i}") for i in range(40)] + [(40 + i, f"http://x.net/es/casino{i}") for i in range(40)]
     rows += [(100, None), (101, "no host"), (102, "HTTP://EXAMPLE.com/en/a?b"), (103, "x://evilexample.com"), (104, "https://www.other.org/en/good7"),
