@@ -7,18 +7,18 @@ Joining fragments is associative, so the ranges of a very long text are encoded
 by many tasks and joined in a tree, and the groups are those of the whole text.
 
 The tokenizers are a byte-level BPE (A) and a SentencePiece BPE with byte
-fallback (B), which never cut across certain places between words. Texts are
-encoded in units between these places, and the ids of common units are remembered.
+fallback (B). Neither has tokens that reach across the places where units begin,
+so a range that is encoded from one such place to another has the tokens of the whole text.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,11 +39,12 @@ CONTEXT_BYTES = 1 << 12
 JOINED = 16
 #: Pairs with more than one in so many links are sent to every task, so there are fewer than this; the rest are joined.
 COMMON_PAIRS = 1 << 20
-_KNOWN_UNITS = 150_000
 _PAIRS_HELD = 1 << 21
 _SPACE = "▁"
 #: A unit begins with a single space or line end between two visible characters, or with a full stop or comma after a letter.
 _UNIT = re.compile(rb"(?<=[!-~])(?=[ \n][!-~])|(?<=[a-z])(?=[.,])")
+#: How byte-level models split a text before merging.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ACROSS = re.compile(f"\n|[^{_SPACE}]{_SPACE}|[a-z][.,]")
 _PART = "row long, doc_id long, place long, n_a long, n_b long, n_groups long, links binary, groups binary, groups_sha256 string"
 _EDGE = "first long, head_a binary, head_b binary, tail_a binary, tail_b binary"
@@ -106,73 +107,55 @@ def common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.
 
 
 class TokenizerPair:
-    """Both tokenizers, with the ids of the units seen lately."""
+    """Both tokenizers, and the bytes that each of their ids stands for."""
 
     _loaded: dict[tuple, TokenizerPair] = {}
 
     def __init__(self, a_path: str, b_path: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a, self.b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
-        self.a.encode_special_tokens = True
+        with open(a_path, encoding="utf-8") as file:
+            parts = json.load(file)
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
         # Byte-level vocabularies write all other bytes as the characters from 256 on.
         shown = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - visible))}
-        a_bytes = {i: bytes(shown[c] for c in entry) for entry, i in self.a.get_vocab().items() if all(c in shown for c in entry)}
+        ranks = {bytes(shown[c] for c in entry): i for entry, i in parts["model"]["vocab"].items() if all(c in shown for c in entry)}
+        for special in parts["added_tokens"]:
+            ranks.pop(special["content"].encode(), None)
+        merges = [parts["model"]["vocab"]["".join(merge)] for merge in parts["model"]["merges"]]
+        if parts["normalizer"] or not parts["pre_tokenizer"].get("use_regex") or merges != sorted(merges):
+            raise ValueError("only byte-level models that number their tokens in the order of merging are supported")
+        self.a, self.b = Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}), SentencePieceProcessor(model_file=b_path)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(_ACROSS.search(p) for p in pieces):
             raise ValueError("the model has pieces that reach across words")
-        if max(len(pieces), *a_bytes) > len(_NUMBERS):
+        if max(len(pieces), *ranks.values()) > len(_NUMBERS):
             raise ValueError("ids of more than 16 bits are not supported")
+        a_bytes = {i: entry for entry, i in ranks.items()}
         self.entries = ([a_bytes.get(i, b"") for i in range(max(a_bytes) + 1)],
                         [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)])
         self.sizes = tuple(np.array([len(e) for e in entries]) for entries in self.entries)
-        self.recent: dict[bytes, tuple[bytes, bytes] | None] = {}
-        self.older: dict[bytes, tuple[bytes, bytes] | None] = {}
 
     @classmethod
     def load(cls, paths: tuple[str, str]) -> TokenizerPair:
-        """One pair per worker process, so that its known units serve later tasks too."""
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        """One pair per worker process."""
         if paths not in cls._loaded:
             cls._loaded[paths] = cls(*paths)
         return cls._loaded[paths]
 
-    def ids(self, units: set[bytes]) -> dict[bytes, tuple[bytes, bytes] | None]:
-        """16-bit ids of each unit by A and by B; None where they don't stand for its bytes."""
-        if len(self.recent) > _KNOWN_UNITS:
-            self.recent, self.older = {}, self.recent
-        new = []
-        for unit in units.difference(self.recent):
-            if unit in self.older:
-                self.recent[unit] = self.older[unit]
-            else:
-                new.append(unit)
-        for low in range(0, len(new), 20_000):
-            self._encode(new[low:low + 20_000])
-        return self.recent
-
-    def _encode(self, units: list[bytes]) -> None:
-        texts = [unit.decode() for unit in units]
-        # A line end before a unit keeps the space that B puts before every text apart from it.
-        both = ([found.ids for found in self.a.encode_batch_fast(texts, add_special_tokens=False)],
-                [ids[2:] for ids in self.b.encode([f"\n{text}" for text in texts], num_threads=1)])
-        right = np.ones(len(units), bool)
-        stored = []
-        for lists, entries in zip(both, self.entries, strict=True):
-            for i, (ids, unit) in enumerate(zip(lists, units, strict=True)):
-                if b"".join([entries[t] for t in ids]) != unit:
-                    right[i] = False
-            flat = np.fromiter(chain.from_iterable(lists), np.uint16).tobytes()
-            stops = 2 * np.cumsum([len(ids) for ids in lists])
-            stored.append([flat[i:j] for i, j in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True)])
-        self.recent.update((unit, ids if good else None) for unit, ids, good in zip(units, zip(*stored, strict=True), right, strict=True))
-
-    def arrays(self, known: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of neighbouring units by A and by B, and the byte offsets at which their tokens end."""
-        a, b = (np.frombuffer(b"".join([ids[i] for ids in known]), np.uint16) for i in (0, 1))
-        return a, b, np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+    def ids(self, text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids by A and by B of a text that begins where a unit does; None where they don't stand for its bytes."""
+        written = text.decode()
+        # A line end before the text keeps the space that B puts before every text apart from it.
+        both = self.a.encode_ordinary(written), self.b.encode(f"\n{written}")[2:]
+        if any(b"".join([entries[i] for i in ids]) != text for ids, entries in zip(both, self.entries, strict=True)):
+            return None
+        return tuple(np.array(ids, np.uint16) for ids in both)
+
+    def ends(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The byte offsets at which neighbouring tokens end."""
+        return np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
 
 
 def _links(a: np.ndarray, b: np.ndarray, a_stops: np.ndarray, b_stops: np.ndarray) -> np.ndarray:
@@ -193,11 +176,9 @@ def _align(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) -> Iterato
     pair = TokenizerPair.load(paths)
     for block in blocks(batches):
         texts = block.column("text").cast(pa.large_binary()).fill_null(b"").to_pylist()
-        units = [_UNIT.split(b" " + text) if text else [] for text in texts]
-        known = pair.ids(set().union(*units))
-        found = [[known[unit] for unit in parts] for parts in units]
-        found = [[] if None in ids else ids for ids in found]
-        a, b, a_ends, b_ends = pair.arrays([ids for parts in found for ids in parts])
+        found = [pair.ids(b" " + text) if text else None for text in texts]
+        a, b = (np.concatenate([np.zeros(0, np.uint16), *(ids[i] for ids in found if ids)]) for i in (0, 1))
+        a_ends, b_ends = pair.ends(a, b)
         a_stops, b_stops = common_ends(a_ends, b_ends)
         groups, ends = write_groups(a, b, a_stops, b_stops)
         links, ends = _links(a, b, a_stops, b_stops), np.concatenate([[0], ends])
@@ -243,13 +224,11 @@ def _align_ranges(batches: Iterator[pa.RecordBatch], paths: tuple[str, str]) ->
     for batch in batches:
         for i in range(batch.num_rows):
             r = batch.slice(i, 1).to_pylist()[0]
-            units = _UNIT.split(r["text"])
-            known = pair.ids(set(units))
-            found = [known[unit] for unit in units]
-            if None in found:
-                yield _rows([(r["row"], r["doc_id"], r["place"], 0, 0, None, None, None, None, None, None, None, None, None)], f"{_PART}, {_EDGE}")
+            found = pair.ids(r["text"])
+            if not found:
+                yield _rows([(r["row"], r["doc_id"], r["place"], 0, 0, *[None] * 9)], f"{_PART}, {_EDGE}")
                 continue
-            a, b, a_ends, b_ends = pair.arrays(found)
+            (a, b), (a_ends, b_ends) = found, pair.ends(*found)
             (a, a_ends), (b, b_ends) = ((x[inside], e[inside]) for x, e in ((a, a_ends), (b, b_ends))
                                         for inside in [(e > r["low"]) & (e <= r["high"])])
             a_stops, b_stops = common_ends(a_ends, b_ends)
