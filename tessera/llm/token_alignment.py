@@ -324,7 +324,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, times = np.unique(np.concatenate(held), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(times, pa.int64())], ["pair", "times"])
 
-    for batch in batches:
+    for batch in blocks(batches, "links"):
         links = np.frombuffer(b"".join(batch.column("links").to_pylist()), np.uint32)
         held.append(links)
         size += len(links)
@@ -338,7 +338,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _score(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
     """Counts of the common pairs of each part, and a row for each of its other pairs."""
     pairs, times, best = common.value
-    for batch in batches:
+    for batch in blocks(batches, "links"):
         links = [np.frombuffer(x, np.uint32) for x in batch.column("links").to_pylist()]
         flat, owner = np.concatenate([*links, np.zeros(0, np.uint32)]), np.repeat(np.arange(len(links)), [len(x) for x in links])
         at = np.minimum(np.searchsorted(pairs, flat), max(len(pairs) - 1, 0))
