@@ -7,6 +7,7 @@ the end of the tasks is merged in groups and cut so that nothing is padded.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -27,25 +28,43 @@ OPEN_WINDOWS = 64
 #: Leftovers of so many tasks are merged in one.
 MERGED_TASKS = 16
 END_ID = 2
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 250_000
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 _NAMES = [field.split()[0] for field in _PIECE.split(", ")]
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that treats words separated by white space independently.
+    """Ids of whole texts from a tokenizer that lower-cases and treats words separated by white space independently.
 
-    Distinct words are encoded once and remembered, at most ``_KNOWN_WORDS`` at a time.
+    Distinct words are encoded once and remembered, as long as they return among the last ``_KNOWN_WORDS`` new ones.
     """
 
     _loaded: dict[str, WordTokenizer] = {}
     _mark = re.compile(rb"(?<=[a-z])([.,])(?=[ \n]|$)")
+    #: Words of small Latin letters alone, which the tokenizer neither changes nor splits before merging.
+    _plain = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 
     def __init__(self, path: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_file(path)
-        self.ids: dict[bytes, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        vocabulary, end = parts["model"]["vocab"], parts["model"].get("end_of_word_suffix")
+        merges = [vocabulary["".join(merge)] for merge in parts["model"]["merges"]]
+        if '"Lowercase"' not in json.dumps(parts["normalizer"]) or not end or merges != sorted(merges):
+            raise ValueError("only lower-casing tokenizers with marked word ends that number tokens in the order of merging are supported")
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        # Byte-level vocabularies write all other bytes as the characters from 256 on. A zero byte stands for the end of a word.
+        shown = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - visible))}
+        ranks = {bytes(shown[c] for c in entry.removesuffix(end)) + b"\0" * entry.endswith(end): i
+                 for entry, i in vocabulary.items() if i <= merges[-1]}
+        self.letters = Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.last = np.zeros(merges[-1] + 1, bool)
+        self.last[[i for entry, i in ranks.items() if entry.endswith(b"\0")]] = True
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     @classmethod
     def load(cls, path: str) -> WordTokenizer:
@@ -55,19 +74,32 @@ class WordTokenizer:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self.recent) > _KNOWN_WORDS:
+            self.recent, self.older = {}, self.recent
+        plain, other = [], []
+        for word in words.difference(self.recent):
+            if word in self.older:
+                self.recent[word] = self.older[word]
+            else:
+                (plain if self._plain.fullmatch(word) else other).append(word)
+        if plain:
+            ids = np.array(self.letters.encode_ordinary(b"\0".join([*plain, b""]).decode()), "<u4")
+            stops = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+            ids = ids.tobytes()
+            self.recent.update((word, ids[i:j]) for word, i, j in zip(plain, [0, *stops[:-1]], stops, strict=True))
+        for low in range(0, len(other), 20_000):
+            some = other[low:low + 20_000]
+            for word, found in zip(some, self.encoder.encode_batch_fast([w.decode() for w in some], add_special_tokens=False), strict=True):
+                self.recent[word] = np.array(found.ids, "<u4").tobytes()
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each UTF-8 text."""
         # A full stop or comma at the end of a word is a token of its own; without it, words repeat more.
         # The special tokens are only recognised in lower case, so texts that may hold one keep their case.
         parts = [self._mark.sub(rb" \1", text if b"<|" in text else text.lower()).split() for text in texts]
-        if len(self.ids) > _KNOWN_WORDS:
-            self.ids.clear()
-        new = list(set().union(*parts).difference(self.ids))
-        for low in range(0, len(new), 20_000):
-            some = new[low:low + 20_000]
-            for word, found in zip(some, self.encoder.encode_batch_fast([w.decode() for w in some], add_special_tokens=False), strict=True):
-                self.ids[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.ids.__getitem__, words)) for words in parts]
+        self._learn(set().union(*parts))
+        return [b"".join(map(self.recent.__getitem__, words)) for words in parts]
 
 
 class _Packer:
