@@ -35,7 +35,7 @@ RANGE_BYTES = 8 << 20
 BROADCAST_BYTES = 32 << 20
 #: Text that one chunk holds, and that is hashed at a time.
 CHUNK_BYTES = 2 << 20
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 _ZSTD = pa.Codec("zstd")
 
 
@@ -231,7 +231,7 @@ def _repeated(table: pa.Table, length: int) -> pa.Table:
                                         flags=packed(np.split(repeated, np.cumsum(counts)[:-1])))])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int, lead: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int, lead: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for row in _each(batches):
         chunk = _Chunk(row, length, lead)
         chunk.entries(row["shared"])
@@ -252,6 +252,9 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, lead: int) -> Iterator[
             np.add.at(change, at, 1)
             np.add.at(change, at + length, -1)
         gone = np.cumsum(change[:-1]) > 0
+        if whole_characters and gone.any():
+            heads = np.flatnonzero((chunk.data & 0xC0) != 0x80)
+            gone = np.repeat(np.logical_or.reduceat(gone, heads), np.diff(np.append(heads, len(gone))))
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
         opens[chunk.starts[:-1][np.diff(chunk.starts) > 0]] |= gone[chunk.starts[:-1][np.diff(chunk.starts) > 0]]
@@ -269,13 +272,13 @@ def _answered(chunks: DataFrame, answers: DataFrame, name: str) -> DataFrame:
     return chunks.join(F.broadcast(gathered) if size <= BROADCAST_BYTES else gathered, "chunk", "left")
 
 
-def cut_repeated_passages(docs: DataFrame, length: int = LENGTH, lead: int = LEAD) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, length: int = LENGTH, lead: int = LEAD, whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts in a document with a smaller doc_id.
 
     One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept_bytes``.
     Overlapping strings all count, matches never cross documents, and strings are
     judged on the input. Texts are taken as UTF-8 and null as empty, so a cut may
-    fall inside a character. Rows with the same doc_id don't remove from each
+    fall inside a character; with ``whole_characters`` the rest of it goes too. Rows with the same doc_id don't remove from each
     other; other columns are ignored; no rows give no rows.
     """
     spark = docs.sparkSession
@@ -293,7 +296,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = LENGTH, lead: int = LEA
                                       "range long, chunk long, text binary, sizes binary, docs binary")
                      .groupBy("range").applyInArrow(lambda rows: _repeated(rows, length), answer), repeated_path)
     result = store(_answered(asked, repeated, "repeated").mapInArrow(
-        partial(_cut, **options), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary"),
+        partial(_cut, whole_characters=whole_characters, **options), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_bytes binary"),
         fresh_dir(spark, "cut"))
     for path in (chunks_path, shared_path, repeated_path):
         remove_dir(spark, path)
