@@ -48,14 +48,16 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that a document before them has.
 
-    A character that a cut splits goes too, and n_chars counts the new text; documents without a cut keep every column.
+    A character that a cut splits goes as a whole, and n_chars counts the new text; documents without a cut keep every
+    column. Null and empty texts stay as they are.
     """
-    cut = (cut_repeated_passages(docs).where("n_removed > 0")
-           .select("doc_id", F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("�"), F.lit("")).alias("_left")))
-    changed = F.col("_left").isNotNull()
-    columns = {"text": F.when(changed, F.col("_left")).otherwise(F.col("text")),
-               "n_chars": F.when(changed, F.char_length("_left").cast("long")).otherwise(F.col("n_chars"))}
-    return docs.join(cut, "doc_id", "left").withColumns(columns).select(*docs.columns)
+    cut = (cut_repeated_passages(docs, whole_characters=True).where("n_removed > 0")
+           .select("doc_id", F.col("kept_bytes").cast("string").alias("text")))
+    left = F.col("cut.text")
+    changed = {"text": left, "n_chars": F.char_length(left).cast("long")}
+    columns = [F.when(left.isNotNull(), changed[name]).otherwise(F.col(f"docs.`{name}`")).alias(name) if name in changed
+               else F.col(f"docs.`{name}`") for name in docs.columns]
+    return docs.alias("docs").join(cut.alias("cut"), F.col("docs.doc_id") == F.col("cut.doc_id"), "left").select(columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
