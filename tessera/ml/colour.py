@@ -12,7 +12,7 @@ from tessera.functions.colour import PALETTE, lab_to_rgb
 from tessera.ml.stages import sql_feature_stage
 from tessera.session import checkpoint
 
-FEATURES = {"rgb": ["R", "G", "B"], "lab": ["labL", "labA", "labB"]}
+FEATURES = {"rgb": ["R", "G", "B"], "lab": ["labL", "labA", "labB"], "hsv": ["H", "S", "V"]}
 
 
 def label_index(df: DataFrame, col: str = "word") -> DataFrame:
@@ -39,18 +39,19 @@ def assemble_features(cols: list[str], out: str = "features", handle_invalid: st
 
 
 def fit_colour_classifier(train: DataFrame, features: str = "rgb", hidden: int = 30,
-                          max_iter: int = 100, seed: int = 42) -> PipelineModel:
-    """A feed-forward network from R, G, B (``rgb``) or their LAB coordinates (``lab``)
-    to a colour word. The LAB conversion is saved as the model's first stage.
+                          max_iter: int = 100, seed: int = 42, scale: float = 255.0) -> PipelineModel:
+    """A feed-forward network from R, G, B (``rgb``), their LAB coordinates (``lab``) or
+    hue, saturation and value (``hsv``) to a colour word. The conversion, for channels
+    of 0 to ``scale``, is saved as the model's first stage.
 
     Layers: 3 inputs, ``hidden``, and one output per word seen in training.
     """
     n_words = train.select("word").distinct().count()
     stages = []
-    if features == "lab":
-        stages.append(sql_feature_stage("lab"))
-    elif features != "rgb":
+    if features not in FEATURES:
         raise ValueError(f"unknown features {features!r}")
+    if features != "rgb":
+        stages.append(sql_feature_stage(features, scale=scale))
     indexer = StringIndexer(inputCol="word", outputCol="label", stringOrderType="frequencyDesc",
                             handleInvalid="keep")
     stages += [assemble_features(FEATURES[features]), indexer,
@@ -91,7 +92,7 @@ def prediction_grid(spark: SparkSession, model: PipelineModel, lum: float = 70.0
     (11 rows) is broadcast to the scored grid."""
     # The grid is materialised first: scoring then reads plain columns instead of
     # re-deriving every cell's colour inside the model's expressions.
-    grid = lab_grid(spark, lum, resolution).withColumn("word", F.lit("black")).transform(checkpoint)
+    grid = lab_grid(spark, lum, resolution).transform(checkpoint)
     scored = model.transform(grid).select("row", "col", F.col("predicted").alias("word"))
     return scored.join(F.broadcast(palette_table(spark)), "word").select(
         "row", "col", "word", "disp_R", "disp_G", "disp_B")

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.ml.colour import assemble_features
-from tessera.operators.panel import STATIC_COLUMNS, TARGETS, advance_year, feature_columns
+from tessera.ml.metrics import regression_metrics
+from tessera.ml.split import train_share_column
+from tessera.operators.panel import STATIC_COLUMNS, TARGETS, advance_year, feature_columns, gap_feature_columns
 from tessera.session import checkpoint
 
 
@@ -76,3 +78,34 @@ def forecast_years(models: dict[str, PipelineModel], latest: DataFrame, year: in
     for o in outputs[1:]:
         result = result.unionByName(o)
     return result.select("property_id", F.col("YEAR").cast("int"), *TARGETS)
+
+
+def fill_gaps(values: DataFrame, trees: int = 20, depth: int = 10, train: float = 0.8, seed: int = 42,
+              static_cols: Sequence[str] = STATIC_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Predict the missing values among ``yearly_values`` rows; returns ``(filled, scores)``.
+
+    ``filled`` has ``property_id, YEAR`` and both values of every row that lacked
+    one; known values stay. Each kind gets a forest fitted on the known values of a
+    share of the properties, so that ``scores`` (``target, n, rmse, r2``) measures it on the others.
+    A feature of a value is never the value itself: only its neighbours and the other kind's value are used.
+    """
+    spark = values.sparkSession
+    filled = values.where(" OR ".join(f"{t} IS NULL" for t in TARGETS))
+    scores = []
+    for target in TARGETS:
+        features = [c for c in gap_feature_columns(static_cols) if c != f"SAME_YEAR_{target}"]
+        rows = assemble_features(features).transform(values.where(F.col(target).isNotNull())).select(
+            "features", target, train_share_column(["property_id"], train, seed).alias("side"))
+        learned = rows.where("side = 'train'")
+        # With few properties all may be on one side; then whatever is known is learned from.
+        learned = rows if learned.isEmpty() else learned
+        if learned.isEmpty():
+            scores.append(spark.createDataFrame([(target, 0, None, None)], "target string, n long, rmse double, r2 double"))
+            continue
+        model = RandomForestRegressor(labelCol=target, numTrees=trees, maxDepth=depth, maxBins=128, seed=seed,
+                                      featureSubsetStrategy="0.5", predictionCol=f"pred_{target}").fit(learned)
+        scores.append(regression_metrics(model.transform(rows.where("side = 'validation'")), target, f"pred_{target}")
+                      .select(F.lit(target).alias("target"), "n", "rmse", "r2"))
+        filled = (model.transform(assemble_features(features).transform(filled)).drop("features")
+                  .withColumn(target, F.coalesce(target, f"pred_{target}")).drop(f"pred_{target}"))
+    return filled.select("property_id", F.col("YEAR").cast("int").alias("YEAR"), *TARGETS), scores[0].unionByName(scores[1])

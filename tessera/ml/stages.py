@@ -18,11 +18,11 @@ def _f(t: str) -> str:
     return f"CASE WHEN {t} > 0.008856D THEN pow({t}, 1.0D / 3.0D) ELSE 7.787D * {t} + 16.0D / 116.0D END"
 
 
-def lab_statement(passthrough: Sequence[str] = (), r: str = "R", g: str = "G", b: str = "B") -> str:
-    """SQL adding ``labL, labA, labB`` to 0-255 sRGB channels (same formula as
+def lab_statement(passthrough: Sequence[str] = (), r: str = "R", g: str = "G", b: str = "B", scale: float = 255.0) -> str:
+    """SQL adding ``labL, labA, labB`` to sRGB channels of 0 to ``scale`` (same formula as
     :func:`tessera.functions.colour.lab_columns`). Every input column is kept
     unless ``passthrough`` names the ones to keep."""
-    chans = {k: f"CAST({c} AS DOUBLE) / 255.0D" for k, c in (("r", r), ("g", g), ("b", b))}
+    chans = {k: f"CAST({c} AS DOUBLE) / {float(scale)!r}D" for k, c in (("r", r), ("g", g), ("b", b))}
     lin = {k: _lin(f"({v})") for k, v in chans.items()}
     rows = []
     for row in XYZ_FROM_RGB:
@@ -36,14 +36,14 @@ def lab_statement(passthrough: Sequence[str] = (), r: str = "R", g: str = "G", b
             f"FROM ({inner}) AS xyz")
 
 
-def hsv_statement(passthrough: Sequence[str] = (), r: str = "R", g: str = "G", b: str = "B") -> str:
-    """SQL adding ``H, S, V`` to 0-255 channels (extremes via greatest/least)."""
+def hsv_statement(passthrough: Sequence[str] = (), r: str = "R", g: str = "G", b: str = "B", scale: float = 255.0) -> str:
+    """SQL adding ``H, S, V`` to channels of 0 to ``scale`` (extremes via greatest/least)."""
     keep = ", ".join([*passthrough, r, g, b]) if passthrough else "* EXCEPT (_r, _g, _b, _v, _d)"
     complete = "_r IS NOT NULL AND _g IS NOT NULL AND _b IS NOT NULL"
     inner = (f"SELECT *, CASE WHEN {complete} THEN greatest(_r, _g, _b) END AS _v, "
              f"CASE WHEN {complete} THEN greatest(_r, _g, _b) - least(_r, _g, _b) END AS _d "
-             f"FROM (SELECT *, CAST({r} AS DOUBLE) / 255.0D AS _r, CAST({g} AS DOUBLE) / 255.0D AS _g, "
-             f"CAST({b} AS DOUBLE) / 255.0D AS _b FROM __THIS__) AS s")
+             f"FROM (SELECT *, CAST({r} AS DOUBLE) / {float(scale)!r}D AS _r, CAST({g} AS DOUBLE) / {float(scale)!r}D AS _g, "
+             f"CAST({b} AS DOUBLE) / {float(scale)!r}D AS _b FROM __THIS__) AS s")
     h6 = ("CASE WHEN _r > _g AND _r > _b THEN (_g - _b) / _d "
           "WHEN _g > _b THEN 2.0D + (_b - _r) / _d ELSE 4.0D + (_r - _g) / _d END")
     return (f"SELECT {keep}, CASE WHEN _d = 0 THEN 0.0D WHEN ({h6}) < 0 THEN ({h6}) / 6.0D + 1.0D "
@@ -54,11 +54,11 @@ def hsv_statement(passthrough: Sequence[str] = (), r: str = "R", g: str = "G", b
 DAY_OF_YEAR_STATEMENT = "SELECT *, dayofyear(date) AS day FROM __THIS__"
 
 
-def sql_feature_stage(kind: str, passthrough: Sequence[str] = ()) -> SQLTransformer:
-    """A ``SQLTransformer`` for ``lab``, ``hsv``, ``day`` or ``previous_day`` features."""
+def sql_feature_stage(kind: str, passthrough: Sequence[str] = (), scale: float = 255.0) -> SQLTransformer:
+    """A ``SQLTransformer`` for ``lab``, ``hsv``, ``day`` or ``previous_day`` features; colour channels run from 0 to ``scale``."""
     statements = {
-        "lab": lambda: lab_statement(passthrough),
-        "hsv": lambda: hsv_statement(passthrough),
+        "lab": lambda: lab_statement(passthrough, scale=scale),
+        "hsv": lambda: hsv_statement(passthrough, scale=scale),
         "day": lambda: DAY_OF_YEAR_STATEMENT,
         "previous_day": lambda: PREVIOUS_DAY_STATEMENT,
     }

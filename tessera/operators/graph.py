@@ -196,3 +196,47 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
         remove_dir(spark, paths.pop(1))
     remove_dir(spark, paths[0])
     return ranks.select("node", "rank")
+
+
+def landmark_distances(edges: DataFrame, landmarks: Iterable[int]) -> DataFrame:
+    """``landmark, node, from_landmark, to_landmark``: the fewest edges on a path from each landmark to each node and back.
+
+    All searches advance together, along the edges and against them, until no new
+    node is found; each round is written to shared storage once. A direction
+    without a path is null, and a node without any has no row.
+    """
+    spark = edges.sparkSession
+    edges = _edges_for_search(edges).where("src IS NOT NULL").distinct()
+    paths = [fresh_dir(spark, "steps")]
+    steps = store(edges.select(F.lit(True).alias("onward"), F.col("src").alias("node"), F.col("dst").alias("next"))
+                  .union(edges.select(F.lit(False), "dst", "src")), paths[0])
+    seen = new = spark.createDataFrame([(int(k), onward, int(k), 0) for k in set(landmarks) for onward in (True, False)],
+                                       "landmark bigint, onward boolean, node bigint, distance int")
+    hop = 0
+    while not new.isEmpty():
+        hop += 1
+        reached = (steps.join(new.select("landmark", "onward", "node"), ["onward", "node"])
+                   .select("landmark", "onward", F.col("next").alias("node")).distinct())
+        paths.append(fresh_dir(spark, "reached"))
+        new = store(reached.join(seen, ["landmark", "onward", "node"], "left_anti").withColumn("distance", F.lit(hop)), paths[-1])
+        seen = seen.unionByName(new)
+    result = store(seen.groupBy("landmark", "node").agg(F.min(F.when(F.col("onward"), F.col("distance"))).alias("from_landmark"),
+                                                        F.min(F.when(~F.col("onward"), F.col("distance"))).alias("to_landmark")),
+                   fresh_dir(spark, "landmarks"))
+    for path in paths:
+        remove_dir(spark, path)
+    return result
+
+
+def distance_bounds(distances: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``src, dst, least, most``: the tightest bounds on the distance of each of ``pairs(src, dst)`` that stored landmark distances give.
+
+    ``most`` is null where no landmark lies on a known way from one to the other.
+    """
+    sides = [distances.select("landmark", F.col("node").alias(name), F.col("from_landmark").alias(f"from_{name}"), F.col("to_landmark").alias(f"to_{name}"))
+             for name in ("src", "dst")]
+    same = F.col("src") == F.col("dst")
+    return (pairs.distinct().join(sides[0], "src", "left").join(sides[1], ["landmark", "dst"], "left").groupBy("src", "dst")
+            .agg(F.max(F.greatest(F.col("from_dst") - F.col("from_src"), F.col("to_src") - F.col("to_dst"))).alias("least"),
+                 F.min(F.col("to_src") + F.col("from_dst")).alias("most"))
+            .select("src", "dst", F.when(same, 0).otherwise(F.greatest("least", F.lit(1))).alias("least"), F.when(same, 0).otherwise(F.col("most")).alias("most")))

@@ -122,3 +122,37 @@ def advance_year(rows: DataFrame, lookback: int = 5, static_cols: Sequence[str]
             out[f"{k}_YEAR_AGO_LAND_VALUE"] = F.col(f"{k - 1}_YEAR_AGO_LAND_VALUE")
     out["OCCUPANCY"] = F.col("OCCUPANCY")
     return rows.select(*[c.alias(n) for n, c in out.items()])
+
+
+def gap_feature_columns(static_cols: Sequence[str] = STATIC_COLUMNS) -> list[str]:
+    """What :func:`yearly_values` tells about a year besides its values; never null."""
+    near = [f"{side}_{name}" for name in TARGETS for side in ("EARLIER", "YEARS_SINCE", "LATER", "YEARS_UNTIL")]
+    return ["YEAR", *static_cols, "OCCUPANCY", *near, *[f"SAME_YEAR_{name}" for name in TARGETS]]
+
+
+def yearly_values(panel: DataFrame, static_cols: Sequence[str] = STATIC_COLUMNS, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
+    """One row per property and year: both values, null where unknown, and features that incomplete rows have too.
+
+    A value's neighbours are the nearest known ones before and after its year. A
+    property without one of them gets the other, and -1 stands for what isn't known at all.
+    """
+    years = range(first, last + 1)
+    known = [F.filter(F.array(*[F.struct(F.lit(y).alias("year"), F.col(column(y)).alias("value")) for y in years]),
+                      lambda v: v["value"].isNotNull()) for column in (improvement, land)]
+    counts = F.array(*[F.col(occupancy(y)).cast("double") for y in years])
+    rows = panel.select("property_id", *[F.coalesce(c, F.lit(-1.0)).alias(c) for c in static_cols], counts.alias("counts"),
+                        *[values.alias(name) for name, values in zip(TARGETS, known, strict=True)],
+                        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("YEAR"))
+    out = {"OCCUPANCY": F.coalesce(F.get("counts", F.col("YEAR") - first), F.lit(-1.0))}
+    for name, other in zip(TARGETS, TARGETS[::-1], strict=True):
+        before = F.try_element_at(F.filter(name, lambda v: v["year"] < F.col("YEAR")), F.lit(-1))
+        after = F.try_element_at(F.filter(name, lambda v: v["year"] > F.col("YEAR")), F.lit(1))
+        out |= {f"EARLIER_{name}": F.coalesce(before["value"], after["value"], F.lit(-1.0)),
+                f"YEARS_SINCE_{name}": F.coalesce(F.col("YEAR") - before["year"], F.lit(-1)),
+                f"LATER_{name}": F.coalesce(after["value"], before["value"], F.lit(-1.0)),
+                f"YEARS_UNTIL_{name}": F.coalesce(after["year"] - F.col("YEAR"), F.lit(-1))}
+        same = F.try_element_at(F.filter(other, lambda v: v["year"] == F.col("YEAR")), F.lit(1))["value"]
+        out[f"SAME_YEAR_{other}"] = F.coalesce(same, F.lit(-1.0))
+        out[f"{other}_NOW"] = same
+    return (rows.withColumns(out).drop("counts", *TARGETS).withColumnsRenamed({f"{name}_NOW": name for name in TARGETS})
+            .select("property_id", *gap_feature_columns(static_cols), *TARGETS))

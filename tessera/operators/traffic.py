@@ -122,11 +122,12 @@ def running_total_steps(df: DataFrame, key: str, order: str | Column, value: str
 
 
 def _joined_spans(spans: DataFrame, keys: list[str], minutes: int) -> DataFrame:
-    """Spans of the same keys with at most ``minutes`` between them, made one."""
-    by_start = Window.partitionBy(*keys).orderBy("visit_start")
-    silent = F.col("visit_start") > F.lag("visit_end").over(by_start) + F.make_dt_interval(mins=F.lit(minutes))
+    """Spans of the same keys that overlap or have at most ``minutes`` between them, made one."""
+    by_start = Window.partitionBy(*keys).orderBy("visit_start", "visit_end")
+    last = F.max("visit_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    silent = F.col("visit_start") > last + F.make_dt_interval(mins=F.lit(minutes))
     return (spans.withColumn("_opens", F.coalesce(silent, F.lit(True)).cast("int"))
-            .withColumn("_visit", F.sum("_opens").over(by_start))
+            .withColumn("_visit", F.sum("_opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy(*keys, "_visit").agg(F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"),
                                           F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")))
 
@@ -144,3 +145,34 @@ def host_visits(requests: DataFrame, minutes: int = 30) -> DataFrame:
                        F.col("datetime").alias("visit_end"), "requests", "bytes"))
     return (_joined_spans(_joined_spans(seconds, ["host", "_hour"], minutes), ["host"], minutes)
             .select("host", "visit_start", "visit_end", "requests", "bytes"))
+
+
+def merged_visits(visits: DataFrame, minutes: int = 30) -> DataFrame:
+    """Visits from several deliveries as if all their requests had come at once: late ones extend, open earlier or join visits."""
+    return _joined_spans(visits, ["host"], minutes).select("host", "visit_start", "visit_end", "requests", "bytes")
+
+
+def daily_host_summaries(requests: DataFrame, precision: int = 14) -> DataFrame:
+    """``day, hosts``: a sketch of the different hosts of each day, of bounded size, whatever the number of requests."""
+    return (requests.where("datetime IS NOT NULL").groupBy(F.col("datetime").cast("date").alias("day"))
+            .agg(F.hll_sketch_agg("host", precision).alias("hosts")))
+
+
+def merged_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per day from those of several deliveries."""
+    return summaries.groupBy("day").agg(F.hll_union_agg("hosts").alias("hosts"))
+
+
+def hosts_between(summaries: DataFrame, first, last) -> float:
+    """About how many different hosts made requests from day ``first`` to day ``last``, both included."""
+    found = summaries.where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date"))).agg(F.hll_union_agg("hosts").alias("hosts"))
+    return float(found.select(F.coalesce(F.hll_sketch_estimate("hosts"), F.lit(0))).first()[0])
+
+
+def active_hosts(summaries: DataFrame, periods: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """``day, hosts_<n>``: for each day with a summary, the different hosts of the ``n`` calendar days that end with it."""
+    # Each summary takes part in the periods of the days after it; days are few, whatever the traffic.
+    spread = (summaries.select("hosts", F.posexplode(F.sequence("day", F.date_add("day", max(periods) - 1))).alias("age", "day"))
+              .join(summaries.select("day"), "day", "left_semi"))
+    return spread.groupBy("day").agg(*[
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("hosts")))).cast("double").alias(f"hosts_{n}") for n in periods])

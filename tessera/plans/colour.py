@@ -11,14 +11,13 @@ from tessera.functions.colour import rgb_to_hsv as add_hsv
 from tessera.functions.colour import rgb_to_lab as add_lab
 from tessera.ml.colour import fit_colour_classifier, label_index, prediction_grid
 from tessera.ml.metrics import weighted_f1
+from tessera.ml.saved import saved_models
 from tessera.ml.split import split_train_validation
 from tessera.sources.files import scan_delimited
 from tessera.sources.schemas import COLOUR_SAMPLES
 from tessera.sources.tables import read_table
 from tessera.session import fresh_dir
 
-_MODELS: dict[tuple, dict] = {}
-
 
 def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "colour_samples")
@@ -58,32 +57,42 @@ def complete_samples(samples: DataFrame) -> DataFrame:
         .select("R", "G", "B", "word")
 
 
-def train_colour_models(samples: DataFrame, seed: int = 42, max_iter: int = 100,
-                        kinds: tuple[str, ...] = ("rgb", "lab")) -> dict:
-    """Fits the RGB and LAB classifiers on a 75/25 split; returns models and scores."""
-    rows = complete_samples(samples)
-    train, validation = split_train_validation(rows, ["R", "G", "B", "word"], 0.75, seed)
-    train, validation = train.cache(), validation.cache()
-    def fit(features: str):
-        model = fit_colour_classifier(train, features, max_iter=max_iter, seed=seed)
-        f1 = weighted_f1(model.transform(validation), "word", "predicted").first()["f1"]
-        return features, (model, f1)
-
-    # The fits are independent, so their Spark jobs run side by side.
-    with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
-        out = dict(pool.map(fit, kinds))
+def trained_colour_models(samples: DataFrame, kinds: tuple[str, ...] = ("rgb", "lab"), seed: int = 42, max_iter: int = 100,
+                          models_dir: str | None = None) -> dict:
+    """``{kind: (model, f1)}`` of classifiers fitted on 75% of the samples and scored on the rest.
+
+    Models are saved, and loaded again for the same samples. Without samples to
+    learn from the model is None, and without any to score on f1 is.
+    """
+    train, validation = split_train_validation(complete_samples(samples), ["R", "G", "B", "word"], 0.75, seed)
+    if train.isEmpty():
+        return dict.fromkeys(kinds, (None, None))
+    train = train.cache()
+
+    def fit(missing: list[str]) -> dict:
+        # The fits are independent, so their Spark jobs run side by side.
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            return dict(zip(missing, pool.map(lambda k: fit_colour_classifier(train, k, max_iter=max_iter, seed=seed), missing), strict=True))
+
+    models = saved_models(train, f"colour-{seed}-{max_iter}", kinds, fit, models_dir)
     train.unpersist()
-    validation.unpersist()
-    return out
+    return {kind: (model, weighted_f1(model.transform(validation), "word", "predicted").first()["f1"]) for kind, model in models.items()}
 
 
-def _models_for(key: tuple, samples: DataFrame, kinds: tuple[str, ...] = ("rgb", "lab")) -> dict:
-    """Trained classifiers for ``kinds``, fitted once per application and input."""
-    trained = _MODELS.setdefault(key, {})
-    missing = tuple(k for k in kinds if k not in trained)
-    if missing:
-        trained.update(train_colour_models(samples, kinds=missing))
-    return {k: trained[k] for k in kinds}
+def _save_and_score(spark: SparkSession, trained: dict, out: str, lum: float, resolution: int) -> DataFrame:
+    """Save each model and its scored LAB grid under ``out``; returns ``features, f1``."""
+    for features, (model, _) in trained.items():
+        if model:
+            model.write().overwrite().save(f"{out}/model-{features}")
+            prediction_grid(spark, model, lum, resolution).write.mode("overwrite").parquet(f"{out}/grid-{features}")
+    return spark.createDataFrame([(k, f1) for k, (_, f1) in trained.items()], "features string, f1 double")
+
+
+def hsv_colour_classifier(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          lum: float = 70.0, resolution: int = 256) -> DataFrame:
+    """Train on hue, saturation and value; save the model and its scored LAB grid; return ``features, f1`` on held-out samples."""
+    trained = trained_colour_models(_samples(spark, tables_dir), ("hsv",))
+    return _save_and_score(spark, trained, output_dir or fresh_dir(spark, "hsv_colour_classifier"), lum, resolution)
 
 
 def colour_predict_job(spark: SparkSession, samples_path: str, output_dir: str | None = None,
@@ -93,18 +102,13 @@ def colour_predict_job(spark: SparkSession, samples_path: str, output_dir: str |
     ``output_dir``, and returns ``features, f1`` (weighted F1 on the validation rows)."""
     out = output_dir or fresh_dir(spark, "colour_predict")
     samples = scan_delimited(spark, samples_path, COLOUR_SAMPLES)
-    trained = _models_for((spark.sparkContext.applicationId, "csv", samples_path), samples)
-    for features, (model, _) in trained.items():
-        model.write().overwrite().save(f"{out}/model-{features}")
-        prediction_grid(spark, model, lum, resolution).write.mode("overwrite").parquet(f"{out}/grid-{features}")
-    return spark.createDataFrame([(k, float(v[1])) for k, v in trained.items()], "features string, f1 double")
+    return _save_and_score(spark, trained_colour_models(samples), out, lum, resolution)
 
 
 def colour_prediction_grid(spark: SparkSession, tables_dir: str, features: str = "lab",
                            lum: float = 70.0, resolution: int = 256) -> DataFrame:
     """``row, col, word, disp_R, disp_G, disp_B``: the grid scored by a model trained on the samples."""
-    trained = _models_for((spark.sparkContext.applicationId, "table", tables_dir),
-                          _samples(spark, tables_dir), (features,))
+    trained = trained_colour_models(_samples(spark, tables_dir), (features,))
     return prediction_grid(spark, trained[features][0], lum, resolution)
 
 

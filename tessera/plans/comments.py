@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from tessera.operators.comments import relative_score, relative_score_broadcast, select_comments
 from tessera.operators.relational import group_mean
-from tessera.session import checkpoint, fresh_dir, path_exists
+from tessera.session import checkpoint, fresh_dir
 from tessera.sinks.files import read_json_arrays, write_csv, write_json_arrays, write_split_by_sign
+from tessera.sinks.versioned import current_rows, merge_delivery
 from tessera.sources.files import scan_json_lines
 from tessera.sources.schemas import COMMENT_FIELDS
 from tessera.sources.tables import read_table
@@ -21,6 +22,9 @@ ETL_OUTPUT = T.StructType([
     T.StructField("sign", T.StringType()),
 ])
 
+CURRENT_COMMENTS = ("comment_id string, subreddit string, author string, score bigint, created_utc timestamp_ntz, retrieved_on timestamp_ntz, "
+                    "body string, parent_id string, link_id string, controversiality int, gilded int, distinguished string")
+
 
 def subreddit_average_job(spark: SparkSession, comments_path: str, output_dir: str | None = None,
                           as_csv: bool = False) -> DataFrame:
@@ -90,26 +94,16 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
 
 
 def stored_comments(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest version of the comment table at ``table_path``."""
-    versions = spark.read.parquet(table_path)
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).drop("version")
+    """The comment table at ``table_path`` as of its last complete merge."""
+    return current_rows(spark, table_path, CURRENT_COMMENTS)
 
 
 def merge_comments(delivery: DataFrame, table_path: str) -> DataFrame:
     """Merge a delivery into the comment table at ``table_path``, made if absent; returns the table.
 
-    Each merge writes a new ``version=<n>`` folder beside the earlier ones, so
-    readers never see a half-written table and a failed merge can be repeated.
-    One merge may run at a time; older versions are the owner's to remove.
+    Only the buckets that hold delivered ids are read and rewritten.
     """
-    spark = delivery.sparkSession
-    version = 0
-    if path_exists(spark, table_path):
-        version = spark.read.parquet(table_path).agg(F.max("version")).first()[0] + 1
-        delivery = stored_comments(spark, table_path).unionByName(delivery)
-    latest_versions(delivery).write.mode("overwrite").parquet(f"{table_path}/version={version}")
-    return stored_comments(spark, table_path)
+    return merge_delivery(delivery, table_path, "comment_id", CURRENT_COMMENTS, latest_versions)
 
 
 def current_comments(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

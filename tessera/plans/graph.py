@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import bfs, line_nodes, nearest_sources, page_rank, parse_adjacency, path_to, with_unreached
-from tessera.session import checkpoint, fresh_dir
+from tessera.operators.graph import bfs, landmark_distances, line_nodes, nearest_sources, page_rank, parse_adjacency, path_to, with_unreached
+from tessera.session import checkpoint, fresh_dir, store
 from tessera.sinks.files import write_text_lines
 from tessera.sources.files import scan_text_lines
 from tessera.sources.tables import read_table
@@ -41,6 +41,12 @@ def nearest_source(spark: SparkSession, tables_dir: str, sources: tuple[int, ...
     return nearest_sources(spark, parse_adjacency(_lines(spark, tables_dir)), sources, max_hops)
 
 
+def landmark_distances_job(spark: SparkSession, tables_dir: str, landmarks: tuple[int, ...] = (1, 3, 64), output_dir: str | None = None) -> DataFrame:
+    """Distances of all pages to and from the ``landmarks``, stored for :func:`tessera.operators.graph.distance_bounds`."""
+    distances = landmark_distances(parse_adjacency(_lines(spark, tables_dir)), landmarks)
+    return store(distances, output_dir) if output_dir else distances
+
+
 def page_ranks(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
     """``node, rank`` of every page by the links that lead to it."""
     return page_rank(parse_adjacency(_lines(spark, tables_dir)), damping)

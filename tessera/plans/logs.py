@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tessera.functions.ids import with_row_id
 from tessera.functions.logs import log_time, parse_access_log
 from tessera.operators.relational import preview_rows
-from tessera.operators.traffic import (correlation_from_moments, host_totals, host_visits, pair_moments,
-                                       steps_to_threshold, with_correlation)
+from tessera.operators.traffic import (active_hosts, correlation_from_moments, daily_host_summaries, host_totals, host_visits,
+                                       merged_summaries, pair_moments, steps_to_threshold, with_correlation)
+from tessera.session import fresh_dir
 from tessera.sinks.files import append_table
+from tessera.sinks.versioned import merge_delivery
 from tessera.sources.files import scan_keyed_table, scan_text_lines
 from tessera.sources.tables import read_table
 
@@ -91,6 +93,20 @@ def host_visits_job(spark: SparkSession, tables_dir: str, minutes: int = 30) ->
     return host_visits(requests_from_table(spark, tables_dir), minutes)
 
 
+def merge_host_summaries(requests: DataFrame, table_path: str) -> DataFrame:
+    """Add a delivery of requests to the daily host summaries at ``table_path``; returns all summaries.
+
+    Hosts that a day has seen before don't count again, also when a delivery is repeated.
+    """
+    return merge_delivery(daily_host_summaries(requests), table_path, "day", "day date, hosts binary", merged_summaries)
+
+
+def active_hosts_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """``day, hosts_1, hosts_7, hosts_30``: about how many different hosts were active on each day and in the week and month up to it."""
+    summaries = merge_host_summaries(requests_from_table(spark, tables_dir), table_path or fresh_dir(spark, "host_summaries"))
+    return active_hosts(summaries)
+
+
 def preview_parsed_requests(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` valid requests by time (null times last), host, path and bytes."""
     req = requests_from_table(spark, tables_dir).select("host", "datetime", "path", "bytes")
@@ -167,10 +183,10 @@ def correlate_traffic_files(spark: SparkSession, path: str) -> DataFrame:
     from text files of ``host bytes`` lines.
 
     Fields end at every single space and a third one is ignored. Lines without a
-    host, or whose bytes aren't digits alone, are dropped.
+    host, or whose bytes aren't digits alone or exceed 64 bits, are dropped.
     """
     fields = F.split("value", " ")
     requests = (scan_text_lines(spark, path).select(F.get(fields, 0).alias("host"), F.get(fields, 1).alias("size"))
                 .where((F.col("host") != "") & F.col("size").rlike(r"^[0-9]+\z"))
-                .select("host", F.col("size").cast("bigint").alias("bytes")))
+                .select("host", F.col("size").try_cast("bigint").alias("bytes")).where("bytes IS NOT NULL"))
     return with_correlation(pair_moments(host_totals(requests)))

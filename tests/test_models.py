@@ -53,7 +53,7 @@ def test_persistence_metrics_are_finite(spark, tables):
 
 def test_colour_classifiers_beat_the_majority_word(spark, tables):
     samples = colour.complete_samples(read_table(spark, tables, "colour_samples"))
-    trained = colour.train_colour_models(samples, max_iter=60)
+    trained = colour.trained_colour_models(samples, max_iter=60)
     train, val = split_train_validation(samples, ["R", "G", "B", "word"], 0.75, 42)
     top = train.groupBy("word").count().orderBy(F.desc("count"), "word").first().word
     base = weighted_f1(val.withColumn("predicted", F.lit(top)), "word", "predicted").first().f1
