@@ -28,7 +28,7 @@ OPEN_WINDOWS = 64
 #: Leftovers of so many tasks are merged in one.
 MERGED_TASKS = 16
 END_ID = 2
-_KNOWN_WORDS = 250_000
+_KNOWN_WORDS = 150_000
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 _NAMES = [field.split()[0] for field in _PIECE.split(", ")]
 
@@ -68,7 +68,7 @@ class WordTokenizer:
 
     @classmethod
     def load(cls, path: str) -> WordTokenizer:
-        """One tokenizer per worker process, so that its known words serve later tasks too."""
+        """One tokenizer per worker process."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if path not in cls._loaded:
             cls._loaded[path] = cls(path)
@@ -93,6 +93,10 @@ class WordTokenizer:
             for word, found in zip(some, self.encoder.encode_batch_fast([w.decode() for w in some], add_special_tokens=False), strict=True):
                 self.recent[word] = np.array(found.ids, "<u4").tobytes()
 
+    def forget(self) -> None:
+        """Give back the memory of all known words."""
+        self.recent, self.older = {}, {}
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each UTF-8 text."""
         # A full stop or comma at the end of a word is a token of its own; without it, words repeat more.
@@ -163,6 +167,8 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int, limit:
             for low in range(0, len(ids), 4 * window):
                 packer.place((doc_id, low // 4, ids[low:low + 4 * window], len(ids) // 4))
         yield _with_leftovers(packer.take(), task, [])
+    # Worker processes outlive their tasks and go on with other work.
+    words.forget()
     yield _with_leftovers(packer.take(), task, [piece for _, pieces in packer.open for piece in pieces])
 
 
