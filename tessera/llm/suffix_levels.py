@@ -30,7 +30,7 @@ from tessera.sources.tables import read_table
 LENGTH = 50
 LEAD = 20
 #: Text whose suffixes and passages one task compares at a time.
-RANGE_BYTES = 8 << 20
+RANGE_BYTES = 4 << 20
 #: Replies to chunks are broadcast up to this size and joined by a shuffle beyond it.
 BROADCAST_BYTES = 32 << 20
 #: Text that one chunk holds, and that is hashed at a time.
