@@ -32,6 +32,11 @@ class DigestIndex:
     def rows(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def drop(self) -> None:
+        """Forget the table, and remove its files if this process made their folder."""
+        self.spark.sql(f"DROP TABLE {self.name}")
+        remove_dir(self.spark, self.path)
+
     def _append(self, fresh: DataFrame) -> None:
         (fresh.repartition(self.buckets, "digest").write.format("parquet").mode("append")
          .bucketBy(self.buckets, "digest").sortBy("digest").option("path", self.path).saveAsTable(self.name))
@@ -69,11 +74,29 @@ class DigestIndex:
         return result
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Decisions of ``DigestIndex.add`` for one table of documents and a new index."""
+def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
+    """Decisions of ``DigestIndex.add`` for a whole table, with ``group_size`` counted over all of it.
+
+    The documents join a new index in ``batches`` of ascending doc_id, so the smallest
+    doc_id of equal texts always keeps them. The index goes when all are decided.
+    """
     spark = docs.sparkSession
     name = f"text_digests_{uuid.uuid4().hex[:12]}"
-    return DigestIndex(spark, name, fresh_dir(spark, name)).add(docs)
+    index = DigestIndex(spark, name, fresh_dir(spark, name))
+    shares = [i / batches for i in range(1, batches)]
+    cuts = sorted(set(docs.agg(F.percentile_approx(F.col("doc_id").cast("long"), F.array(*map(F.lit, shares)))).first()[0] or [])) if shares else []
+    # Rows without a doc_id are in the first batch.
+    batch = sum((F.coalesce(F.col("doc_id").cast("long") > cut, F.lit(False)).cast("int") for cut in cuts), F.lit(0))
+    decided = index.add(docs.where(batch == 0))
+    for number in range(1, len(cuts) + 1):
+        decided = decided.unionByName(index.add(docs.where(batch == number)))
+    # Each batch counted its own copies; only texts that an earlier batch has need a sum.
+    sizes = decided.groupBy("text_sha256").agg(F.count("*").alias("size")).where("size > 1")
+    result = store(decided.join(sizes, "text_sha256", "left")
+                   .select("doc_id", "keep_id", F.coalesce("size", F.lit(1)).cast("long").alias("group_size"), "kept", "text_sha256"),
+                   fresh_dir(spark, "duplicates"))
+    index.drop()
+    return result
 
 
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
