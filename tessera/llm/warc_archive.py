@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
-#: How many page ids go to every task as a broadcast; more are joined by a shuffle.
-BROADCAST_IDS = 500_000
+#: How many digests go to every task as a broadcast; more are joined by a shuffle.
+BROADCAST_DIGESTS = 300_000
+#: What a revisit record promises about its original.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CAPTURED = "2024-01-01T00:00:00Z"
 
 
@@ -40,7 +42,8 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
     the smallest page_id is a response record and the others are revisit records
     that refer to it; pages with smaller payloads are all responses. A null html
     is an empty payload and a null url an empty target. Line ends in a url, which
-    would break the header, are percent-encoded. No pages give an empty archive.
+    would break the header, are percent-encoded. A page row stored twice gives two
+    equal records. No pages give an empty archive.
     """
     spark = pages.sparkSession
     payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
@@ -50,20 +53,24 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
                  F.octet_length("payload").cast("long").alias("bytes")).write.parquet(f"{path}/digests"))
     digests = spark.read.parquet(f"{path}/digests")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
-    extra = (digests.join(first.where("copies > 1"), "digest").where("page_id <> first_id").select("page_id"))
-    if extra.count() <= BROADCAST_IDS:
-        extra = F.broadcast(extra)
-    (rows.join(extra, "page_id", "left_anti").select(F.sha2("payload", 256).alias("digest"), "payload")
-     .write.option("compression", "zstd").parquet(f"{path}/payloads"))
-
-    record = F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))
+    shared = first.where("copies > 1").select("digest", "first_id")
+    if shared.count() <= BROADCAST_DIGESTS:
+        shared = F.broadcast(shared)
+    filed = rows.select("page_id", F.sha2("payload", 256).alias("digest"), "payload")
+    # Only the first page's payload moves, and it may be stored more than once itself.
+    single = filed.join(shared, "digest", "left_anti").select("digest", "payload")
+    several = (filed.join(shared, "digest").where(F.col("page_id").eqNullSafe(F.col("first_id")))
+               .select("digest", "payload").dropDuplicates(["digest"]))
+    single.unionByName(several).write.option("compression", "zstd").parquet(f"{path}/payloads")
+
+    record = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))
     common = [_field("WARC-Record-ID", record),
               _field("WARC-Target-URI", F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")),
                                                   F.lit("\n"), F.lit("%0A"))),
               _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(F.col("sha1"))))]
     original = F.concat(F.lit("<urn:page:"), F.col("first_id").cast("string"), F.lit(">"))
     response = _header("response", *common, _field("Content-Length", F.col("bytes").cast("string")))
-    revisit = _header("revisit", *common, _field("WARC-Refers-To", original), _field("Content-Length", F.lit("0")))
+    revisit = _header("revisit", *common, _field("WARC-Profile", F.lit(_SAME_PAYLOAD)), _field("WARC-Refers-To", original), _field("Content-Length", F.lit("0")))
     copied = (F.col("page_id") != F.col("first_id")) & (F.col("bytes") >= min_revisit_bytes)
     (digests.join(first, "digest")
      .select("page_id", "digest", F.encode(F.when(copied, revisit).otherwise(response), "UTF-8").alias("header"))
