@@ -30,9 +30,8 @@ LEAST_WORDS = 100
 #: Most frequent words that a language is known by, and slots in which words are counted.
 COMMON_WORDS = 32
 WORD_SLOTS = 4096
-#: Documents and words that a language needs for a reference; with fewer, poor texts with a rare language would be their own measure.
-REFERENCE_DOCUMENTS = 10
-REFERENCE_WORDS = 2000
+#: Documents that a language needs for a reference. A document is left out of the one it is set against, so that it is never its own measure.
+REFERENCE_DOCUMENTS = 4
 #: A task passes its counts on when it holds those of so many languages.
 HELD_LANGUAGES = 200
 
@@ -117,8 +116,8 @@ def _gather(batches: Iterator[pa.RecordBatch], known: list) -> Iterator[pa.Recor
     for block in blocks(batches):
         data, starts = flat(block.column("text"))
         classes, row, slot = _histograms(data, starts)
-        good = ~base_failed(base_counts(data, starts)) & ~_far(classes, row, slot, known)[0]
         languages = np.array(block.column("lang").to_pylist(), object)
+        good = ~base_failed(base_counts(data, starts)) & ~_far(classes, row, slot, languages, known)[0]
         for lang in set(languages[good].tolist()):
             mine = good & (languages == lang)
             counts = np.concatenate([[mine.sum()], classes[mine].sum(axis=0), np.bincount(slot[mine[row]], minlength=WORD_SLOTS)])
@@ -129,18 +128,18 @@ def _gather(batches: Iterator[pa.RecordBatch], known: list) -> Iterator[pa.Recor
     yield from _filled(total)
 
 
-def references(docs: DataFrame, known: list = ()) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per language: character class counts, its common words' slots, and their counts followed by that of all others.
+def references(docs: DataFrame, known: list = ()) -> list[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per language: its name, character class counts, its common words' slots, and their counts followed by that of all others.
 
     Documents that fail the plain rules, or are far from the references ``known`` so far, don't count.
-    Languages with fewer than REFERENCE_DOCUMENTS or REFERENCE_WORDS that count have none.
+    Languages with fewer than REFERENCE_DOCUMENTS that count have none.
     """
     path = fresh_dir(docs.sparkSession, "language-counts")
     counted = store(docs.mapInArrow(partial(_gather, known=known), "lang string, slot long, n long")
                     .groupBy("lang", "slot").agg(F.sum("n").alias("n")), path)
     sizes = (counted.groupBy("lang").agg(F.sum(F.when(F.col("slot") >= 0, F.col("n"))).alias("total"),
                                          F.sum(F.when(F.col("slot") == _DOCUMENTS, F.col("n"))).alias("documents"))
-             .where((F.col("total") >= REFERENCE_WORDS) & (F.col("documents") >= REFERENCE_DOCUMENTS)).drop("documents"))
+             .where((F.col("total") > 0) & (F.col("documents") >= REFERENCE_DOCUMENTS)).drop("documents"))
     place = F.row_number().over(Window.partitionBy("lang", F.col("slot") >= 0).orderBy(F.desc("n"), "slot"))
     ranked = counted.where(F.col("slot") > _DOCUMENTS).join(sizes, "lang").withColumn("place", place)
     found: dict = {}
@@ -152,14 +151,14 @@ def references(docs: DataFrame, known: list = ()) -> list[tuple[np.ndarray, np.n
             slots.append(r.slot)
             counts.append(r.n)
     remove_dir(docs.sparkSession, path)
-    return [(classes, np.array(slots), np.array([*counts, total - sum(counts)], float))
-            for classes, slots, counts, total in found.values()]
+    return [(lang, classes, np.array(slots), np.array([*counts, total - sum(counts)], float))
+            for lang, (classes, slots, counts, total) in found.items()]
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """Distance from 0 to 1 between each row of counts and the reference; an empty row has distance 0."""
+    """Distance from 0 to 1 between each row of counts and the reference, or its own row of them; an empty row has distance 0."""
     p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    q = reference / reference.sum()
+    q = reference / np.maximum(reference.sum(axis=-1, keepdims=True), 1)
     middle = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         left = np.where(p > 0, p * np.log2(p / middle), 0).sum(axis=1)
@@ -167,22 +166,35 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(counts.sum(axis=1) > 0, np.sqrt(np.maximum(left + right, 0) / 2), 0)
 
 
-def _far(classes: np.ndarray, row: np.ndarray, slot: np.ndarray, known: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which documents are too far from the language whose words are nearest, and both distances to it."""
+def _noise(size: np.ndarray, behind: np.ndarray) -> np.ndarray:
+    return np.sqrt(1 / np.maximum(size, 1) + 1 / np.maximum(behind, 1))
+
+
+def _far(classes: np.ndarray, row: np.ndarray, slot: np.ndarray, languages: np.ndarray,
+         known: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which documents are too far from the language whose words are nearest, and both distances to it.
+
+    The other documents of a small language are a sample too, so less text behind a reference allows more distance.
+    """
     rows, letters = len(classes), classes.sum(axis=1)
     n = np.bincount(row, minlength=rows)
     characters, vocabulary = (np.full(rows, np.inf if known else 0.0) for _ in range(2))
-    for reference, slots, common in known:
+    letters_behind, words_behind = np.ones(rows), np.ones(rows)
+    for lang, reference, slots, common in known:
         place = np.full(WORD_SLOTS, len(slots))
         place[slots] = np.arange(len(slots))
         width = len(slots) + 1
         used = np.bincount(row * width + place[slot], minlength=rows * width).reshape(rows, width)
-        distance = jensen_shannon(used, common)
+        own = (languages == lang)[:, None]
+        others, other_classes = np.maximum(common - own * used, 0), np.maximum(reference - own * classes, 0)
+        distance = jensen_shannon(used, others)
         near = distance < vocabulary
         vocabulary = np.where(near, distance, vocabulary)
-        characters = np.where(near, jensen_shannon(classes, reference), characters)
-    far = (letters >= LEAST_CHARACTERS) & (characters > CHARACTER_DISTANCE + CHARACTER_NOISE / np.sqrt(np.maximum(letters, 1)))
-    far |= (n >= LEAST_WORDS) & (vocabulary > WORD_DISTANCE + WORD_NOISE / np.sqrt(np.maximum(n, 1)))
+        characters = np.where(near, jensen_shannon(classes, other_classes), characters)
+        words_behind = np.where(near, others.sum(axis=1), words_behind)
+        letters_behind = np.where(near, other_classes.sum(axis=1), letters_behind)
+    far = (letters >= LEAST_CHARACTERS) & (characters > CHARACTER_DISTANCE + CHARACTER_NOISE * _noise(letters, letters_behind))
+    far |= (n >= LEAST_WORDS) & (vocabulary > WORD_DISTANCE + WORD_NOISE * _noise(n, words_behind))
     return far, characters, vocabulary
 
 
@@ -190,7 +202,7 @@ def _judge(batches: Iterator[pa.RecordBatch], known: list) -> Iterator[pa.Record
     for block in blocks(batches):
         data, starts = flat(block.column("text"))
         counts = base_counts(data, starts)
-        far, characters, vocabulary = _far(*_histograms(data, starts), known)
+        far, characters, vocabulary = _far(*_histograms(data, starts), np.array(block.column("lang").to_pylist(), object), known)
         failed = base_failed(counts)
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id"), *(pa.array(counts[c], pa.int64()) for c in _COUNTS), pa.array(failed),
@@ -204,15 +216,15 @@ def judge_divergence(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id, text, lang``; documents without a language are one
     language of their own. ``base_failed`` holds for fewer than 50 words, or more
     than half of them in three-word windows that occur twice. Null and empty texts
-    have no words and fail. Documents whose language has too little text for a
-    reference are held to those of the others. If no language has enough, there is
+    have no words and fail. Documents whose language has fewer than REFERENCE_DOCUMENTS
+    good ones are held to the references of the others. If no language has as many, there is
     nothing to compare with and distances are 0. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
     known = references(texts, references(texts))
     counts = ", ".join(f"{c} long" for c in _COUNTS)
-    return texts.select("doc_id", "text").mapInArrow(
+    return texts.mapInArrow(
         partial(_judge, known=known),
         f"doc_id long, {counts}, base_failed boolean, kept boolean, character_distance double, word_distance double")
 
