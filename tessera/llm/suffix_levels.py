@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_arrays import blocks, flat, mix, prefix_hashes, span_hashes, substring_hashes
+from tessera.llm.text_arrays import blocks, flat, give_back, mix, prefix_hashes, substring_hashes, window_hashes
 from tessera.session import fresh_dir, remove_dir, store
 from tessera.sources.tables import read_table
 
@@ -133,6 +133,7 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
             yield batch.slice(i, 1).to_pylist()[0]
+            give_back()
 
 
 class _Chunk:
@@ -221,7 +222,7 @@ def _repeated(table: pa.Table, length: int) -> pa.Table:
     sizes, docs = np.concatenate(sizes), np.concatenate(docs)
     strings = sizes - length + 1
     at = np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(strings) - strings), strings) + np.arange(strings.sum())
-    hashes = span_hashes(np.frombuffer(b"".join(texts), np.uint8), at, at + length)
+    hashes = window_hashes(np.frombuffer(b"".join(texts), np.uint8), at, at + length)
     doc, order = np.repeat(docs, strings), np.argsort(hashes)
     heads = np.flatnonzero(np.diff(hashes[order], prepend=hashes[order][:1] ^ np.uint64(1)))
     smallest = np.repeat(np.minimum.reduceat(doc[order], heads), np.diff(np.append(heads, len(order))))

@@ -3,6 +3,7 @@ substring hashes computed by numpy for many documents at once."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,18 @@ _BASE = 0x9E3779B97F4A7C15
 _powers = {_BASE: np.ones(1, np.uint64), pow(_BASE, -1, 1 << 64): np.ones(1, np.uint64)}
 
 
+_factors = np.zeros(0, np.uint64)
+#: Only some C libraries can be asked to return freed memory.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back() -> None:
+    """Return what freed arrays took to the machine. Worker processes outlive their tasks, and so would their memory."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def _power_table(base: int, size: int) -> np.ndarray:
     if len(_powers[base]) < size:
         factors = np.full(-(-size >> 16) << 16, base, np.uint64)
@@ -64,8 +77,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = max(row + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(row, stop - row)
             row = stop
-        # Worker processes outlive their tasks, so what a batch took goes back to the machine.
-        pa.default_memory_pool().release_unused()
+        give_back()
 
 
 def spans(data: np.ndarray, starts: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +103,10 @@ def owners(starts: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Running sums from which ``substring_hashes`` gets the hash of any substring."""
+    """Running sums from which ``substring_hashes`` gets the hash of any short substring.
+
+    From some 2,000 bytes on, texts can be made whose sums agree; ``span_hashes`` is for those.
+    """
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(data)), out=sums[1:])
     return sums
@@ -103,8 +118,8 @@ def substring_hashes(sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> n
     return mix((sums[last] - sums[first]) * inverse[first])
 
 
-def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, size: int = BLOCK_BYTES) -> np.ndarray:
-    """Hashes of spans with ascending ends, in pieces of about ``size`` bytes so that tables stay small."""
+def window_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, size: int = BLOCK_BYTES) -> np.ndarray:
+    """Hashes of short strings that may overlap, with ascending ends, in pieces of about ``size`` bytes."""
     out, row = np.empty(len(first), np.uint64), 0
     while row < len(first):
         stop = max(row + 1, int(np.searchsorted(last, first[row] + size, "right")))
@@ -113,3 +128,35 @@ def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, size: int
         out[row:stop] = substring_hashes(sums, first[row:stop] - low, last[row:stop] - low)
         row = stop
     return out
+
+
+def _place_factors(begin: int, end: int) -> np.ndarray:
+    """Pseudo-random factors of the places ``begin`` to ``end`` in a span."""
+    return mix(np.arange(begin + 1, end + 1, dtype=np.uint64) * np.uint64(_BASE))
+
+
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, size: int = BLOCK_BYTES) -> np.ndarray:
+    """Hashes of ascending spans that don't overlap, of any length, with tables of about ``size`` bytes.
+
+    Every place in a span has a factor of its own, unrelated to the others, so no pattern in the text makes sums agree.
+    """
+    global _factors
+    out, row = np.empty(len(first), np.uint64), 0
+    while row < len(first):
+        low = first[row]
+        stop = int(np.searchsorted(last, low + size, "right"))
+        if stop <= row:
+            parts = [((data[at:min(at + size, last[row])].astype(np.uint64) + np.uint64(1))
+                      * _place_factors(at - low, min(at + size, last[row]) - low)).sum() for at in range(low, last[row], size)]
+            out[row] = np.array(parts, np.uint64).sum()
+            row += 1
+            continue
+        piece, begins = data[low:last[stop - 1]], first[row:stop] - low
+        widths = np.diff(begins, append=len(piece))
+        if len(_factors) < widths.max():
+            _factors = _place_factors(0, 2 * int(widths.max()))
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * _factors[np.arange(len(piece)) - np.repeat(begins, widths)], out=sums[1:])
+        out[row:stop] = sums[last[row:stop] - low] - sums[begins]
+        row = stop
+    return mix(out)
