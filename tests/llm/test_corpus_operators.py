@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 
 from tessera.llm import (digest_index, divergence, licences, minhash, packing, piece_transducer, subword_classifier,
-                         suffix_levels, url_filter, warc_archive)
+                         suffix_levels, text_arrays, url_filter, warc_archive)
 from tessera.llm.components import connected_components
 from tessera.session import fresh_dir
 
@@ -94,6 +94,35 @@ def test_few_documents_are_not_their_own_reference(spark):
     assert [r.doc_id for r in judged.where("NOT kept").collect()] == [40]
 
 
+def test_documents_of_a_small_language_stay_and_a_stray_one_goes(spark):
+    draw = random.Random(9)
+    rows = invented_language(draw, "aa", 60) + invented_language(draw, "small", 9) + invented_language(draw, "stray", 1)
+    # The stray document is made up of characters that no language here uses so often.
+    rows[-1] = (" ".join("".join(draw.choices("ABC!?%", k=6)) for _ in range(220)), "stray")
+    judged = divergence.judge_divergence(spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string"))
+    assert [r.doc_id for r in judged.where("NOT kept").collect()] == [69]
+
+
+def test_long_words_of_two_letters_have_different_hashes():
+    # Made-up text: two opposite Thue-Morse words, whose plain polynomial hashes modulo 2^64 agree.
+    word = np.array([bin(i).count("1") % 2 for i in range(4096)], np.uint8)
+    data = np.concatenate([word + 97, [32], 98 - word, [32], word + 97]).astype(np.uint8)
+    first = np.array([0, 4097, 8194])
+    for size in (1 << 20, 5000, 1000):
+        hashes = text_arrays.span_hashes(data, first, first + 4096, size)
+        assert hashes[0] == hashes[2] != hashes[1] and hashes[0] == text_arrays.span_hashes(data, first, first + 4096)[0]
+
+
+@pytest.mark.parametrize("batches", [1, 2, 5])
+def test_exact_duplicates_of_a_table_come_through_the_index(spark, docs, no_docs, texts, batches):
+    tables = len(spark.catalog.listTables())
+    got, groups = by_id(digest_index.exact_duplicates(docs, batches)), {}
+    for i, text in texts.items():
+        groups.setdefault(re.sub("[\x20\x09-\x0d]+", " ", text or ""), []).append(i)
+    assert {i: r[1:4] for i, r in got.items()} == {i: (m[0], len(m), i == m[0]) for m in groups.values() for i in m}
+    assert digest_index.exact_duplicates(no_docs, batches).count() == 0 and len(spark.catalog.listTables()) == tables
+
+
 def test_digest_index_over_batches(spark, docs, no_docs, texts):
     path = fresh_dir(spark, "index")
     index = digest_index.DigestIndex(spark, path.rpartition("/")[2].replace("-", "_"), path, buckets=4)
@@ -178,6 +207,17 @@ def test_archive_returns_exact_records(spark):
     assert header.startswith(b"WARC/1.1\r\n") and b"http://a.test/%0D%0Ax" in header and block == "<p>é</p>".encode() + b"\r\n\r\n"
 
 
+def test_repeated_page_rows_keep_their_number(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (2, "b", "x"), (2, "b", "y"), (None, None, "z"), (None, "c", "z"), (3, "d", "y")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for some in (pages, pages.limit(0)):
+        path = fresh_dir(spark, "archive")
+        warc_archive.write_archive(some, path)
+        got = [(r.page_id, r.record_type, r.refers_to) for r in warc_archive.describe(warc_archive.read_archive(spark, path)).collect()]
+        assert sorted(got, key=str) == (sorted([(1, "response", None)] * 2 + [(2, "revisit", 1), (2, "response", None), (3, "revisit", 2)]
+                                               + [(None, "response", None)] * 2, key=str) if some is pages else [])
+
+
 def test_licences_match_whatever_their_form(spark):
     notice = dict(licences.KNOWN)["ISC"]
     isc = next(text for name, text in licences.KNOWN if name == "ISC")

@@ -18,7 +18,7 @@ def test_passages_go_by_whole_characters_and_odd_characters_stay(spark):
     texts = {1: f"one {passage} �", 2: f"two � {passage[:-1]}è �", 3: None, 4: "", 5: "a � b"}
     got = {r.doc_id: r for r in pipeline.new_passages(spark, documents(spark, texts), "").collect()}
     assert {i: got[i].text for i in (1, 3, 4, 5)} == {i: texts[i] for i in (1, 3, 4, 5)}
-    assert got[2].text == "two � �".replace(" � �", " � �") or got[2].text == "two � �"[:6] + " �"
+    assert got[2].text == "two � �"
     assert got[2].n_chars == len(got[2].text) and got[2]._left == 2
 
 
