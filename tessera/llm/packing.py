@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_arrays import blocks
+from tessera.llm.text_arrays import blocks, give_back
 from tessera.session import fresh_dir, remove_dir, store
 from tessera.sources.tables import read_table
 
@@ -96,6 +96,7 @@ class WordTokenizer:
     def forget(self) -> None:
         """Give back the memory of all known words."""
         self.recent, self.older = {}, {}
+        give_back()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each UTF-8 text."""

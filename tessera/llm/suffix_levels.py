@@ -212,6 +212,7 @@ def _passages(batches: Iterator[pa.RecordBatch], ranges: int, length: int, lead:
 
 def _repeated(table: pa.Table, length: int) -> pa.Table:
     """For one key range, which strings of each chunk's passages a smaller document has."""
+    give_back()
     texts, sizes, docs, counts = [], [], [], []
     for row in table.to_pylist():
         size = np.frombuffer(row["sizes"], np.uint16).astype(np.int64)
