@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.ml.colour import assemble_features
+from tessera.ml.metrics import regression_metrics
 from tessera.ml.split import split_train_validation
 from tessera.ml.stages import sql_feature_stage
 from tessera.operators.weather import with_day_of_year, with_previous_day
@@ -57,6 +58,27 @@ def fit_seasonal_forest(daily: DataFrame, trees: int = 40, depth: int = 11, seed
     return model, fitted.transform(validation)
 
 
+def backtest_years(examples: DataFrame, trees: int = 25, depth: int = 10, seed: int = 42) -> list[tuple]:
+    """Score every year but the first with a forest that learned from the years before it alone.
+
+    ``examples`` are rows of :func:`tmax_with_yesterday` with both values. Per year, ascending:
+    the year, the numbers of rows learned from and scored, the forest's rmse and r2, and those of
+    repeating yesterday's value. A place or height that isn't known is a value of its own.
+    """
+    rows = examples.fillna(-9999.0, ["latitude", "longitude", "elevation"]).withColumn("year", F.year("date"))
+    sizes = {r.year: r["count"] for r in rows.groupBy("year").count().orderBy("year").collect()}
+    results, before = [], 0
+    for year, size in sizes.items():
+        if before:
+            model = _forest(LAGGED_FEATURES, trees, depth, seed).fit(rows.where(F.col("year") < year))
+            scored = rows.where(F.col("year") == year)
+            forest = regression_metrics(model.transform(scored)).first()
+            repeated = regression_metrics(scored, prediction="yesterday_tmax").first()
+            results.append((year, before, size, forest.rmse, forest.r2, repeated.rmse, repeated.r2))
+        before += size
+    return results
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     model.write().overwrite().save(path)
     return path

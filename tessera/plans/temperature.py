@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.ml.metrics import regression_metrics
-from tessera.ml.weather import (feature_importances, fit_lagged_forest, fit_seasonal_forest,
+from tessera.ml.weather import (backtest_years, feature_importances, fit_lagged_forest, fit_seasonal_forest,
                                 forecast_next_day, load_model, save_model, tmax_with_yesterday)
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, store
 from tessera.sources.files import scan_delimited
 from tessera.sources.schemas import DAILY_TMAX
 from tessera.sources.tables import read_table
@@ -53,6 +53,18 @@ def seasonal_forest(spark: SparkSession, tables_dir: str, model_path: str | None
     return _rmse_r2(validation)
 
 
+def weather_backtest(spark: SparkSession, tables_dir: str, trees: int = 25, depth: int = 10, seed: int = 42) -> DataFrame:
+    """How well the lagged forest would have forecast each past year, against repeating yesterday's value.
+
+    ``year, train_rows, scored_rows, rmse, r2, baseline_rmse, baseline_r2`` for every year but the first.
+    """
+    examples = tmax_with_yesterday(_daily(spark, tables_dir)).where("tmax IS NOT NULL AND yesterday_tmax IS NOT NULL")
+    # Stored in a fixed order, since a forest draws its samples by position: the same seed then gives the same scores.
+    examples = store(examples.repartition("station", "date").sortWithinPartitions(*examples.columns), fresh_dir(spark, "examples"))
+    return spark.createDataFrame(backtest_years(examples, trees, depth, seed),
+                                 "year int, train_rows long, scored_rows long, rmse double, r2 double, baseline_rmse double, baseline_r2 double")
+
+
 def weather_test(spark: SparkSession, tables_dir: str, model_path: str,
                  importances_path: str | None = None) -> DataFrame:
     """``n, rmse, r2`` of the saved model over the raw readings it can score.
