@@ -36,6 +36,17 @@ def wrap_lines(docs: DataFrame, width: int = 52, id_col: str = "doc_id",
             .where(F.col("line").isNotNull()))
 
 
+def page_texts(docs: DataFrame, width: int = 52, height: int = 10, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """The id and text of each document that has any text, and ``_pages``, the array of its pages' texts."""
+    # Each array is built once, in its own projection, and then reused.
+    staged = (docs.where(F.col(text).isNotNull() & (F.length(F.col(text)) > 0))
+              .select(id_col, text, wrap(F.col(text), width).alias("_lines")))
+    n_pages = F.ceil(F.size("_lines") / F.lit(height)).cast("int")
+    return staged.select(id_col, text, F.transform(
+        F.sequence(F.lit(0), n_pages - 1),
+        lambda p: F.array_join(F.slice(F.col("_lines"), p * height + 1, F.lit(height)), "")).alias("_pages"))
+
+
 def paginate(docs: DataFrame, width: int = 52, height: int = 10, id_col: str = "doc_id",
              text: str = "text") -> DataFrame:
     """``doc_id, page_no, start_offset, n_chars, text``: the wrapped lines grouped into
@@ -44,13 +55,7 @@ def paginate(docs: DataFrame, width: int = 52, height: int = 10, id_col: str = "
     Pages and offsets are computed within each document's row with array
     functions, so the work stays in one pass without a shuffle or window.
     """
-    # Each array is built once, in its own projection, and then reused.
-    staged = (docs.where(F.col(text).isNotNull() & (F.length(F.col(text)) > 0))
-              .select(id_col, wrap(F.col(text), width).alias("_lines")))
-    n_pages = F.ceil(F.size("_lines") / F.lit(height)).cast("int")
-    staged = staged.select(id_col, F.transform(
-        F.sequence(F.lit(0), n_pages - 1),
-        lambda p: F.array_join(F.slice(F.col("_lines"), p * height + 1, F.lit(height)), "")).alias("_pages"))
+    staged = page_texts(docs, width, height, id_col, text)
     staged = staged.select(id_col, "_pages",
                            F.transform("_pages", lambda t: F.char_length(t).cast("bigint")).alias("_lens"))
     ends = F.aggregate(

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tessera.operators.comments import relative_score, relative_score_broadcast, select_comments
 from tessera.operators.relational import group_mean
+from tessera.operators.threads import comment_threads
 from tessera.session import checkpoint, fresh_dir
 from tessera.sinks.files import read_json_arrays, write_csv, write_json_arrays, write_split_by_sign
 from tessera.sinks.versioned import current_rows, merge_delivery
@@ -111,11 +112,28 @@ def current_comments(spark: SparkSession, tables_dir: str, table_path: str | Non
     return merge_comments(read_table(spark, tables_dir, "comments"), table_path or fresh_dir(spark, "current_comments"))
 
 
+def comment_threads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``comment_id, root_id, depth, replies``: the latest version of every comment placed in its discussion."""
+    return comment_threads(latest_versions(read_table(spark, tables_dir, "comments").select("comment_id", "retrieved_on", "parent_id")))
+
+
 CURRENT_COMMENTS_SQL = """
 SELECT DISTINCT * FROM comments
 QUALIFY rank() OVER (PARTITION BY comment_id ORDER BY retrieved_on DESC NULLS LAST) = 1
 """
 
+COMMENT_THREADS_SQL = f"""
+WITH RECURSIVE c AS (SELECT comment_id, parent_id FROM ({CURRENT_COMMENTS_SQL}) v),
+t AS (
+  SELECT comment_id, comment_id AS root_id, 0 AS depth, [comment_id] AS line
+  FROM c WHERE parent_id IS NULL OR parent_id NOT IN (SELECT comment_id FROM c)
+  UNION ALL
+  SELECT c.comment_id, t.root_id, t.depth + 1, list_append(t.line, c.comment_id) FROM c JOIN t ON c.parent_id = t.comment_id
+),
+n AS (SELECT above AS comment_id, count(*) - 1 AS replies FROM (SELECT unnest(line) AS above FROM t) a GROUP BY above)
+SELECT c.comment_id, t.root_id, t.depth, n.replies FROM c LEFT JOIN t USING (comment_id) LEFT JOIN n USING (comment_id)
+"""
+
 RELATIVE_SCORE_SQL = """
 WITH m AS (SELECT subreddit, avg(score) AS mean FROM comments GROUP BY subreddit)
 SELECT CAST(c.score AS DOUBLE) / m.mean AS relative_score, c.author

@@ -1,12 +1,15 @@
-"""Text jobs: word counts over text files, positioned tokens, wrapped lines and pages."""
+"""Text jobs: word counts over text files, positioned tokens, wrapped lines, pages and phrase search."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.phrases import find_phrases, phrase_index
 from tessera.operators.text import paginate, tokenize, word_count, wrap_lines
-from tessera.session import checkpoint, fresh_dir
+from tessera.session import checkpoint, fresh_dir, store
 from tessera.sinks.files import write_text_lines
 from tessera.sources.files import scan_text_lines
 from tessera.sources.tables import read_table
@@ -36,6 +39,15 @@ def paginate_documents(spark: SparkSession, tables_dir: str, width: int = 52, he
     return paginate(read_table(spark, tables_dir, "documents").select("doc_id", "text"), width, height)
 
 
+def phrase_search(spark: SparkSession, tables_dir: str, phrases: Sequence[str] = ("of the", "in der"), index_dir: str | None = None) -> DataFrame:
+    """``phrase, doc_id, page_no, hits``: the pages of the documents on which each phrase begins.
+
+    The index stays in ``index_dir``; :func:`tessera.operators.phrases.find_phrases` answers further searches from it.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return find_phrases(store(phrase_index(docs), index_dir or fresh_dir(spark, "phrase_index")), phrases)
+
+
 # In DuckDB the separator class is spelled out: ASCII punctuation, the Unicode
 # white-space characters and U+001C..U+001F.
 _DUCK_SEPARATORS = (
@@ -74,3 +86,26 @@ SELECT doc_id, page_no,
        CAST(length(text) AS BIGINT) AS n_chars, text
 FROM p
 """
+
+# Places come from the lengths of all words and separators before, and pages from their offsets.
+PHRASE_SEARCH_SQL = f"""
+WITH c AS (
+  SELECT doc_id, unnest(regexp_extract_all(text, '[{_DUCK_SEPARATORS.replace("'", "''")}]*[^{_DUCK_SEPARATORS.replace("'", "''")}]+')) AS chunk,
+         generate_subscripts(regexp_extract_all(text, '[{_DUCK_SEPARATORS.replace("'", "''")}]*[^{_DUCK_SEPARATORS.replace("'", "''")}]+'), 1) AS pos
+  FROM documents
+),
+w AS (
+  SELECT doc_id, pos, regexp_extract(chunk, '[^{_DUCK_SEPARATORS.replace("'", "''")}]+$') AS word,
+         sum(length(chunk)) OVER (PARTITION BY doc_id ORDER BY pos) AS ends
+  FROM c
+),
+h AS (
+  SELECT a.doc_id, lower(a.word) || ' ' || lower(b.word) AS phrase, a.ends - length(a.word) AS starts
+  FROM w a JOIN w b ON a.doc_id = b.doc_id AND b.pos = a.pos + 1
+  WHERE lower(a.word) || ' ' || lower(b.word) IN ('of the', 'in der')
+)
+SELECT h.phrase, h.doc_id, p.page_no, count(*) AS hits
+FROM h JOIN ({PAGINATE_DOCUMENTS_SQL}) p
+  ON p.doc_id = h.doc_id AND h.starts >= p.start_offset AND h.starts < p.start_offset + p.n_chars
+GROUP BY ALL
+"""

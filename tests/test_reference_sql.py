@@ -20,12 +20,14 @@ CASES = [
     ("host_traffic_moments", logs.host_traffic_moments_job, logs.HOST_TRAFFIC_MOMENTS_SQL),
     ("host_visits", logs.host_visits_job, logs.HOST_VISITS_SQL),
     ("current_comments", comments.current_comments, comments.CURRENT_COMMENTS_SQL),
+    ("comment_threads", comments.comment_threads_job, comments.COMMENT_THREADS_SQL),
     ("preview_parsed_requests", logs.preview_parsed_requests, logs.PREVIEW_PARSED_REQUESTS_SQL),
     ("requests_to_byte_threshold", logs.requests_to_byte_threshold, logs.REQUESTS_TO_BYTE_THRESHOLD_SQL),
     ("decode_points", points.decode_points, points.DECODE_POINTS_SQL),
     ("tokenize_lines", text.tokenize_lines, text.TOKENIZE_LINES_SQL),
     ("wrap_document_lines", text.wrap_document_lines, text.WRAP_DOCUMENT_LINES_SQL),
     ("paginate_documents", text.paginate_documents, text.PAGINATE_DOCUMENTS_SQL),
+    ("phrase_search", text.phrase_search, text.PHRASE_SEARCH_SQL),
     ("tmax_with_yesterday", temperature.tmax_with_yesterday_job, temperature.TMAX_WITH_YESTERDAY_SQL),
     ("persistence_forecast_metrics", temperature.persistence_forecast_metrics,
      temperature.PERSISTENCE_FORECAST_METRICS_SQL),
