@@ -3,11 +3,13 @@ forests, importances, ageing and the multi-year forecast."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.ml.metrics import regression_metrics
-from tessera.ml.property import fill_gaps, fit_property_forests, forecast_years, predict_targets
+from tessera.ml.property import fill_gaps, fit_property_forests, forecast_years, predict_targets, tune_forest
 from tessera.ml.saved import saved_models
 from tessera.ml.split import train_share_column
 from tessera.operators.panel import (FIRST_YEAR, LAST_YEAR, STATIC_COLUMNS, TARGETS, advance_year, complete_rows,
@@ -56,15 +58,20 @@ def train_validation_split(spark: SparkSession, tables_dir: str, train: float =
     return ids.select("property_id", train_share_column(["property_id"], train, seed).alias("side"))
 
 
-def _forests(spark: SparkSession, tables_dir: str, seed: int = 42, models_dir: str | None = None) -> tuple[dict, DataFrame]:
-    """The saved forests of the panel's training rows, fitted if they aren't there yet, and the rows to score them on."""
+def _sides(spark: SparkSession, tables_dir: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The panel's training rows on the train side and on the validation side."""
     rows = training_rows(read_table(spark, tables_dir, "property_panel")).withColumn(
         "side", train_share_column(["property_id"], 0.8, seed))
-    train = rows.where(F.col("side") == "train")
+    return rows.where(F.col("side") == "train"), rows.where(F.col("side") == "validation")
+
+
+def _forests(spark: SparkSession, tables_dir: str, seed: int = 42, models_dir: str | None = None) -> tuple[dict, DataFrame]:
+    """The saved forests of the panel's training rows, fitted if they aren't there yet, and the rows to score them on."""
+    train, validation = _sides(spark, tables_dir, seed)
     # No complete property on the train side leaves nothing to fit.
     models = {} if train.isEmpty() else saved_models(
         train, f"property-{seed}", TARGETS, lambda _: fit_property_forests(train, seed=seed), models_dir)
-    return models, rows.where(F.col("side") == "validation")
+    return models, validation
 
 
 def property_value_forests(spark: SparkSession, tables_dir: str, seed: int = 42, models_dir: str | None = None) -> DataFrame:
@@ -83,6 +90,14 @@ def property_value_forests(spark: SparkSession, tables_dir: str, seed: int = 42,
     return per.unionByName(mean)
 
 
+def tune_property_forests(spark: SparkSession, tables_dir: str, settings: Sequence[tuple[int, int]] = ((20, 5), (20, 10), (40, 5), (40, 10)),
+                          folds: int = 3, seed: int = 42) -> DataFrame:
+    """``target, trees, depth, r2, chosen, validation_r2``: which forest size predicts each value best, and its score on held-out properties."""
+    train, validation = _sides(spark, tables_dir, seed)
+    scores = [row for target in TARGETS for row in tune_forest(train, validation, target, settings, folds, seed=seed)]
+    return spark.createDataFrame(scores, "target string, trees int, depth int, r2 double, chosen boolean, validation_r2 double")
+
+
 def property_feature_importances(spark: SparkSession, tables_dir: str, seed: int = 42, models_dir: str | None = None) -> DataFrame:
     """``target, feature, importance`` of both forests."""
     models, _ = _forests(spark, tables_dir, seed, models_dir)
