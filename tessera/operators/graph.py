@@ -149,7 +149,8 @@ def nearest_sources(spark: SparkSession, edges: DataFrame, sources: Iterable[int
     All searches advance together: a node passes on only the source it keeps,
     since a source that loses there can't win at any node behind it.
     """
-    edges = _edges_for_search(edges).distinct()
+    edges_path = fresh_dir(spark, "edges")
+    edges = store(_edges_for_search(edges).distinct(), edges_path)
     known = spark.createDataFrame([(int(s), int(s), 0) for s in set(sources)], "node bigint, source bigint, distance int")
     path = None
     for hop in range(max_hops):
@@ -163,6 +164,7 @@ def nearest_sources(spark: SparkSession, edges: DataFrame, sources: Iterable[int
         if path:
             remove_dir(spark, path)
         path = following
+    remove_dir(spark, edges_path)
     return known
 
 
