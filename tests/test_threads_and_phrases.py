@@ -68,3 +68,9 @@ def test_a_search_reads_only_its_words(spark, scratch):
     index = store(phrase_index(spark.createDataFrame([(1, "one two three")], "doc_id bigint, text string")), f"{scratch}/index")
     plan = find_phrases(index, ["Two three"])._jdf.queryExecution().executedPlan().toString()
     assert "In(word, [" in plan and "PushedFilters: []" not in plan
+
+
+def test_an_index_is_built_where_its_texts_are(spark):
+    index = phrase_index(spark.createDataFrame([(1, "one two"), (2, "two")], "doc_id bigint, text string").repartition(2))
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" in plan and "rangepartitioning" not in plan
