@@ -220,19 +220,39 @@ def _repeated(table: pa.Table, length: int) -> pa.Table:
         docs.append(np.frombuffer(_ZSTD.decompress(row["docs"], 8 * len(size), asbytes=True), np.int64))
         sizes.append(size)
         counts.append(int((size - length + 1).sum()))
-    sizes, docs = np.concatenate(sizes), np.concatenate(docs)
+    sizes, docs, data = np.concatenate(sizes), np.concatenate(docs), np.frombuffer(b"".join(texts), np.uint8)
+    del texts
     strings = sizes - length + 1
-    at = np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(strings) - strings), strings) + np.arange(strings.sum())
-    hashes = window_hashes(np.frombuffer(b"".join(texts), np.uint8), at, at + length)
-    doc, order = np.repeat(docs, strings), np.argsort(hashes)
-    heads = np.flatnonzero(np.diff(hashes[order], prepend=hashes[order][:1] ^ np.uint64(1)))
-    smallest = np.repeat(np.minimum.reduceat(doc[order], heads), np.diff(np.append(heads, len(order))))
-    repeated = np.empty(len(order), bool)
-    repeated[order] = smallest < doc[order]
+    begins, ends = np.cumsum(sizes) - sizes, np.cumsum(strings)
+    hashes, low = np.empty(strings.sum(), np.uint64), 0
+    while low < len(sizes):
+        # Only the hashes are kept for all strings; where these stand is worked out for a piece at a time.
+        high = max(low + 1, int(np.searchsorted(ends, ends[low] - strings[low] + _PIECE, "right")))
+        first, many = ends[low] - strings[low], strings[low:high]
+        at = np.repeat(begins[low:high] - (ends[low:high] - many - first), many) + np.arange(many.sum())
+        hashes[first:ends[high - 1]] = window_hashes(data, at, at + length)
+        low = high
+    repeated = np.zeros(len(hashes), bool)
+    parts = 1 + len(hashes) // _PIECE
+    part = (hashes.view(np.uint32)[1::2] % np.uint32(parts)).astype(np.uint16)
+    for number in range(parts):
+        # Equal strings have equal hashes and so fall into the same part.
+        here = np.flatnonzero(part == number)
+        if not len(here):
+            continue
+        here = here[np.argsort(hashes[here])]
+        doc, found = docs[np.searchsorted(ends, here, "right")], hashes[here]
+        heads = np.flatnonzero(np.diff(found, prepend=found[:1] ^ np.uint64(1)))
+        repeated[here] = np.repeat(np.minimum.reduceat(doc, heads), np.diff(np.append(heads, len(here)))) < doc
     return pa.Table.from_batches([_rows(range=table["range"].to_pylist(), chunk=table["chunk"].to_pylist(),
                                         flags=packed(np.split(repeated, np.cumsum(counts)[:-1])))])
 
 
+def _counted(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How many flags are set in each text."""
+    return np.array([np.count_nonzero(flags[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)], np.int64)
+
+
 def _cut(batches: Iterator[pa.RecordBatch], length: int, lead: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for row in _each(batches):
         chunk = _Chunk(row, length, lead)
@@ -247,23 +267,29 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, lead: int, whole_charac
             whole = chunk.runs[later]
             np.add.at(change, chunk.first[whole], 1)
             np.add.at(change, chunk.first[whole] + chunk.many[whole] + length - 1, -1)
-            own = chunk.runs[~later]
-            many = chunk.many[own]
-            step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-            at = (np.repeat(chunk.first[own], many) + step)[flags[np.repeat(begins[chunk.entry[~later]], many) + step]]
-            np.add.at(change, at, 1)
-            np.add.at(change, at + length, -1)
-        gone = np.cumsum(change[:-1]) > 0
+            own, entries = chunk.runs[~later], chunk.entry[~later]
+            for low in range(0, len(own), _PIECE // 16):
+                runs, many = own[low:low + _PIECE // 16], chunk.many[own[low:low + _PIECE // 16]]
+                step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                at = (np.repeat(chunk.first[runs], many) + step)[flags[np.repeat(begins[entries[low:low + _PIECE // 16]], many) + step]]
+                np.add.at(change, at, 1)
+                np.add.at(change, at + length, -1)
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
+        del change
         if whole_characters and gone.any():
-            heads = np.flatnonzero((chunk.data & 0xC0) != 0x80)
-            gone = np.repeat(np.logical_or.reduceat(gone, heads), np.diff(np.append(heads, len(gone))))
+            inner = (chunk.data & 0xC0) == 0x80
+            # A character has up to three bytes after its first: the cut spreads to all of them, and back to the first.
+            for _ in range(3):
+                gone[:-1] |= gone[1:] & inner[1:]
+            for _ in range(3):
+                gone[1:] |= gone[:-1] & inner[1:]
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
         opens[chunk.starts[:-1][np.diff(chunk.starts) > 0]] |= gone[chunk.starts[:-1][np.diff(chunk.starts) > 0]]
-        removed, spans = (np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[chunk.starts] for x in (gone, opens))
+        removed, spans = (_counted(x, chunk.starts) for x in (gone, opens))
         kept = [chunk.data[a:b][~gone[a:b]].tobytes() for a, b in zip(chunk.starts[:-1], chunk.starts[1:], strict=True)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(chunk.doc_ids), *(pa.array(np.diff(x), pa.int64()) for x in (chunk.starts, removed, spans)), pa.array(kept, pa.binary())],
+            [pa.array(chunk.doc_ids), *(pa.array(x, pa.int64()) for x in (np.diff(chunk.starts), removed, spans)), pa.array(kept, pa.binary())],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes"])
 
 

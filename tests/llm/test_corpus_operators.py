@@ -7,6 +7,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -345,3 +346,20 @@ def test_sets_differ_in_at_least_as_many_shingles_as_odd_cells():
         a, b = draw.choice(pool, size, replace=False), draw.choice(pool, other, replace=False)
         differing = sum(int(x).bit_count() for x in (odd_cells(a) ^ odd_cells(b)).view(np.uint64))
         assert differing <= len(np.setxor1d(a, b))
+
+
+def test_comparing_passages_takes_little_more_memory_than_their_hashes():
+    # Random bytes made up for the test; the second chunk has the first one's passages again, under greater ids.
+    text = np.random.default_rng(5).integers(0, 256, 1_000_000, np.uint8).tobytes()
+    compress = suffix_levels._ZSTD.compress
+    rows = [{"range": 0, "chunk": k, "text": compress(text, asbytes=True), "sizes": np.full(1000, 1000, np.uint16).tobytes(),
+             "docs": compress(np.arange(k * 1000, k * 1000 + 1000).tobytes(), asbytes=True)} for k in (0, 1)]
+    table = pa.Table.from_pylist(rows)
+    suffix_levels._repeated(table, 50)
+    tracemalloc.start()
+    answers = suffix_levels._repeated(table, 50).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    flags = [suffix_levels.unpacked([a], 951_000) for a in answers]
+    assert not flags[0].any() and flags[1].all()
+    assert peak < 40 * 2 * 951_000, peak
