@@ -20,6 +20,15 @@ from tessera.operators.panel import STATIC_COLUMNS, TARGETS, advance_year, featu
 from tessera.session import checkpoint
 
 
+def _for_forests(rows: DataFrame, side_by_side: int = 1) -> DataFrame:
+    """``rows`` in no more partitions than the cores that each of ``side_by_side`` forests can use.
+
+    At every level, each partition sends its statistics of all tree nodes, however few rows
+    it holds. With bounded partitions that volume depends on the forest, not on the input.
+    """
+    return rows.coalesce(max(1, rows.sparkSession.sparkContext.defaultParallelism // side_by_side))
+
+
 def fit_property_forests(train: DataFrame, targets: list[str] = TARGETS, lookback: int = 5,
                          trees: int = 40, depth: int = 10, seed: int = 42,
                          feature_subset: str = "0.5") -> dict[str, PipelineModel]:
@@ -30,7 +39,7 @@ def fit_property_forests(train: DataFrame, targets: list[str] = TARGETS, lookbac
     features per split often left them out on small training sets.
     """
     assembler = assemble_features(feature_columns(lookback))
-    assembled = assembler.transform(train).cache()
+    assembled = _for_forests(assembler.transform(train), len(targets)).cache()
 
     def fit(target: str):
         forest = RandomForestRegressor(featuresCol="features", labelCol=target, numTrees=trees,

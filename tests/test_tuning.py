@@ -1,6 +1,7 @@
 """Forest sizes chosen by cross-validation over properties."""
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tessera.ml.metrics import regression_metrics
@@ -42,3 +43,16 @@ def test_nothing_is_chosen_without_scores(spark):
 def test_panel_without_complete_properties(spark, data_root):
     rows = tune_property_forests(spark, f"{data_root}/odd").collect()
     assert len(rows) == 8 and not any(r.chosen or r.r2 is not None for r in rows)
+
+
+def test_forests_learn_from_no_more_partitions_than_cores(spark, monkeypatch):
+    seen, fit = [], RandomForestRegressor.fit
+
+    def counted(self, rows, params=None):
+        seen.append(rows.rdd.getNumPartitions())
+        return fit(self, rows, params)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counted)
+    rows = _rows(spark, 0, 60, lambda v: 2 * v).repartition(30)
+    fit_property_forests(rows, [TARGET], trees=2, depth=2)
+    assert len(seen) == 1 and max(seen) <= spark.sparkContext.defaultParallelism
