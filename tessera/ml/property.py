@@ -55,25 +55,27 @@ def fit_property_forests(train: DataFrame, targets: list[str] = TARGETS, lookbac
 
 
 def tune_forest(train: DataFrame, validation: DataFrame, target: str, settings: Iterable[tuple[int, int]], folds: int = 3,
-                lookback: int = 5, seed: int = 42) -> list[tuple[str, int, int, float | None, bool, float | None]]:
+                lookback: int = 5, seed: int = 42, side_by_side: int = 1) -> list[tuple[str, int, int, float | None, bool, float | None]]:
     """``target, trees, depth, r2, chosen, validation_r2`` of each setting, a pair of tree count and depth.
 
     ``r2`` is the mean over folds of the train rows, with all years of a property
     in one fold. The best setting, the smallest among equals, is fitted on all
     train rows and scored on the validation rows, which have no part in the
     choice. With a fold without rows or of equal values there is no score and no choice.
+    ``side_by_side`` is the number of targets tuned at the same time, which share the cores.
     """
     settings = sorted(set(settings))
     assembler = assemble_features(feature_columns(lookback))
     # Another seed than that of the split by property, so that folds don't follow its sides.
     fold = F.pmod(F.xxhash64(F.lit(seed + 1), "property_id"), F.lit(folds)).cast("int")
     rows = assembler.transform(train).select("features", target, fold.alias("fold")).transform(checkpoint)
+    rows = _for_forests(rows, side_by_side)
     if not settings or rows.select("fold").distinct().count() < folds:
         return [(target, trees, depth, None, False, None) for trees, depth in settings]
     forest = RandomForestRegressor(labelCol=target, seed=seed, featureSubsetStrategy="0.5")
     grid = [{forest.numTrees: trees, forest.maxDepth: depth} for trees, depth in settings]
     tuned = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=RegressionEvaluator(labelCol=target, metricName="r2"),
-                           numFolds=folds, foldCol="fold", parallelism=4).fit(rows)
+                           numFolds=folds, foldCol="fold", parallelism=max(1, 4 // side_by_side)).fit(rows)
     scores = [float(r2) if math.isfinite(r2) else None for r2 in tuned.avgMetrics]
     best = max((r2 for r2 in scores if r2 is not None), default=None)
     chosen = None if best is None else scores.index(best)

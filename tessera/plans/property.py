@@ -4,6 +4,7 @@ forests, importances, ageing and the multi-year forecast."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,7 +95,9 @@ def tune_property_forests(spark: SparkSession, tables_dir: str, settings: Sequen
                           folds: int = 3, seed: int = 42) -> DataFrame:
     """``target, trees, depth, r2, chosen, validation_r2``: which forest size predicts each value best, and its score on held-out properties."""
     train, validation = _sides(spark, tables_dir, seed)
-    scores = [row for target in TARGETS for row in tune_forest(train, validation, target, settings, folds, seed=seed)]
+    with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
+        tuned = pool.map(lambda target: tune_forest(train, validation, target, settings, folds, seed=seed, side_by_side=len(TARGETS)), TARGETS)
+    scores = [row for rows in tuned for row in rows]
     return spark.createDataFrame(scores, "target string, trees int, depth int, r2 double, chosen boolean, validation_r2 double")
 
 

@@ -55,4 +55,5 @@ def test_forests_learn_from_no_more_partitions_than_cores(spark, monkeypatch):
     monkeypatch.setattr(RandomForestRegressor, "fit", counted)
     rows = _rows(spark, 0, 60, lambda v: 2 * v).repartition(30)
     fit_property_forests(rows, [TARGET], trees=2, depth=2)
-    assert len(seen) == 1 and max(seen) <= spark.sparkContext.defaultParallelism
+    tune_forest(rows, rows, TARGET, [(2, 2)])
+    assert len(seen) == 5 and max(seen) <= spark.sparkContext.defaultParallelism
