@@ -132,9 +132,8 @@ def fill_gaps(values: DataFrame, trees: int = 20, depth: int = 10, train: float
     A feature of a value is never the value itself: only its neighbours and the other kind's value are used.
     """
     spark = values.sparkSession
-    filled = values.where(" OR ".join(f"{t} IS NULL" for t in TARGETS))
-    scores = []
-    for target in TARGETS:
+
+    def fit(target: str):
         features = [c for c in gap_feature_columns(static_cols) if c != f"SAME_YEAR_{target}"]
         rows = assemble_features(features).transform(values.where(F.col(target).isNotNull())).select(
             "features", target, train_share_column(["property_id"], train, seed).alias("side"))
@@ -142,12 +141,19 @@ def fill_gaps(values: DataFrame, trees: int = 20, depth: int = 10, train: float
         # With few properties all may be on one side; then whatever is known is learned from.
         learned = rows if learned.isEmpty() else learned
         if learned.isEmpty():
-            scores.append(spark.createDataFrame([(target, 0, None, None)], "target string, n long, rmse double, r2 double"))
-            continue
-        model = RandomForestRegressor(labelCol=target, numTrees=trees, maxDepth=depth, maxBins=128, seed=seed,
-                                      featureSubsetStrategy="0.5", predictionCol=f"pred_{target}").fit(learned)
-        scores.append(regression_metrics(model.transform(rows.where("side = 'validation'")), target, f"pred_{target}")
-                      .select(F.lit(target).alias("target"), "n", "rmse", "r2"))
-        filled = (model.transform(assemble_features(features).transform(filled)).drop("features")
-                  .withColumn(target, F.coalesce(target, f"pred_{target}")).drop(f"pred_{target}"))
+            return features, None, spark.createDataFrame([(target, 0, None, None)], "target string, n long, rmse double, r2 double")
+        model = RandomForestRegressor(labelCol=target, numTrees=trees, maxDepth=depth, maxBins=128, seed=seed, featureSubsetStrategy="0.5",
+                                      predictionCol=f"pred_{target}").fit(_for_forests(learned, len(TARGETS)))
+        return features, model, (regression_metrics(model.transform(rows.where("side = 'validation'")), target, f"pred_{target}")
+                                 .select(F.lit(target).alias("target"), "n", "rmse", "r2"))
+
+    # Neither forest needs the other's predictions, so both are fitted side by side.
+    with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
+        fitted = list(pool.map(fit, TARGETS))
+    scores = [score for _, _, score in fitted]
+    filled = values.where(" OR ".join(f"{t} IS NULL" for t in TARGETS))
+    for target, (features, model, _) in zip(TARGETS, fitted, strict=True):
+        if model:
+            filled = (model.transform(assemble_features(features).transform(filled)).drop("features")
+                      .withColumn(target, F.coalesce(target, f"pred_{target}")).drop(f"pred_{target}"))
     return filled.select("property_id", F.col("YEAR").cast("int").alias("YEAR"), *TARGETS), scores[0].unionByName(scores[1])
