@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.ranks import block_ranks
 from tessera.session import checkpoint, fresh_dir, remove_dir, store
 
 # A frontier with at most this many nodes is broadcast to the edge scan;
@@ -173,31 +174,22 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
 
     A node gets ``1 - damping`` plus the damped shares of the nodes that link to
     it; nodes without links share theirs among all. Repeated links count once.
-    Rounds end when no rank changes by more than ``tolerance`` of itself. Only
-    totals reach the Spark driver, and every round is written to shared storage.
+    Rounds end when no rank changes by more than ``tolerance`` of itself. The links
+    are dealt out once; a round moves only the shares, and only totals reach the
+    Spark driver. ``damping`` must be below 1, where the ranks have one solution.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1: {damping}")
     spark = edges.sparkSession
-    paths = [fresh_dir(spark, "links"), fresh_dir(spark, "ranks")]
-    links = store(_edges_for_search(edges).where("src IS NOT NULL").distinct(), paths[0])
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).where("node IS NOT NULL").distinct()
-    links_out = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("links"))
-    ranks = store(nodes.join(links_out, "node", "left").select("node", F.coalesce("links", F.lit(0)).alias("links"), F.lit(1.0).alias("rank")),
-                  paths[1])
-    total = ranks.count()
-    change = 1.0
-    while total and change > tolerance:
-        loose = ranks.where("links = 0").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        shares = (links.join(ranks, links["src"] == ranks["node"]).groupBy(F.col("dst").alias("node"))
-                  .agg(F.sum(F.col("rank") / F.col("links")).alias("share")))
-        rank = 1 - damping + damping * (F.coalesce("share", F.lit(0.0)) + loose / total)
-        paths.append(fresh_dir(spark, "ranks"))
-        ranks = store(ranks.withColumnRenamed("rank", "before").join(shares, "node", "left").select("node", "links", "before", rank.alias("rank")),
-                      paths[-1])
-        change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0]
-        ranks = ranks.drop("before")
-        remove_dir(spark, paths.pop(1))
-    remove_dir(spark, paths[0])
-    return ranks.select("node", "rank")
+    path = fresh_dir(spark, "links")
+    links = store(edges.select("src", "dst").where("src IS NOT NULL OR dst IS NOT NULL").distinct(), path)
+    size = links.count()
+    if size:
+        ranks = block_ranks(links, size, damping, tolerance, fresh_dir(spark, "ranks"))
+    else:
+        ranks = spark.createDataFrame([], "node bigint, rank double")
+    remove_dir(spark, path)
+    return ranks
 
 
 def landmark_distances(edges: DataFrame, landmarks: Iterable[int]) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from collections import deque
 
+import numpy as np
+
+from tessera.operators import graph as graph_operators
 from tessera.operators.graph import bfs, line_nodes, nearest_sources, page_rank, parse_adjacency, path_to, with_unreached
+from tessera.operators.ranks import send_shares
 from tessera.plans import graph
 from tessera.sources.tables import read_table
 
@@ -148,3 +152,31 @@ def test_ranks_solve_their_equation(spark):
     assert got.keys() == want.keys()
     assert all(abs(got[v] - want[v]) < 0.002 * want[v] for v in want)
     assert page_rank(edges.limit(0)).count() == 0
+
+
+def test_ranks_of_many_blocks_are_stored_once(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    pairs = {(int(a), int(b)) for a, b in zip(rng.integers(0, 300, 900), rng.integers(0, 400, 900), strict=True)} | {(500, 500), (501, 502), (502, 501)}
+    edges = spark.createDataFrame([*pairs, *pairs, (600, None), (None, 601), (3, None), (None, 3), (None, None)], "src bigint, dst bigint")
+    nodes = sorted({n for pair in pairs for n in pair} | {600, 601})
+    at = {n: i for i, n in enumerate(nodes)}
+    moves = np.zeros((len(nodes), len(nodes)))
+    for src, dst in pairs:
+        moves[at[dst], at[src]] = 1
+    links = moves.sum(0)
+    moves = np.where(links, moves / np.maximum(links, 1), 1 / len(nodes))
+    want = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves, np.full(len(nodes), 0.15))
+    made, fresh_dir = [], graph_operators.fresh_dir
+    monkeypatch.setattr(graph_operators, "fresh_dir", lambda session, name: made.append(name) or fresh_dir(session, name))
+    got = {r.node: r.rank for r in page_rank(edges).collect()}
+    assert sorted(got) == nodes and all(abs(got[n] / want[at[n]] - 1) < 0.001 for n in nodes)
+    assert made == ["links", "ranks"]
+
+
+def test_a_round_sends_four_bytes_for_each_page_linked_to():
+    # Pages 0 and 1 link to two pages of block 0, and page 0 to one of block 1.
+    at, slots = np.array([0, 1, 1, 0]), np.array([0, 0, 1, 2])
+    block = (0, ("block", np.arange(3), np.array([2, 2]), at, slots, [(0, 0, 2), (1, 2, 3)], {}))
+    sent = {to: shares for to, (_, _, shares) in send_shares([block, (0, ("ranks", np.ones(3), np.array([1.0, 0.5, 9.0])))])}
+    assert {to: shares.tolist() for to, shares in sent.items()} == {0: [0.75, 0.25], 1: [0.5]}
+    assert sum(shares.nbytes for shares in sent.values()) == 4 * 3
