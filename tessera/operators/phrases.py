phrase_search: sort the words of large tasks in smaller ones

Symptom: phrase_search spilled to disk while it built its index, as each task sorts all words of its texts and that takes some fifteen times their size.
Evidence: on 0.51 GB of documents in 8 tasks, the index stage spilled 1704 MB to disk and its longest task took 124 s.
Fix: when a task holds more than 48 MB of text, the documents are first dealt out by id over tasks of about 16 MB; smaller tasks stay where they are.
Effect: at 1 GB of input CPU 1126 -> 986 s, shuffle 0.24 -> 1.34 GB, spill 2.21 -> 0.00 GB, read 1.05 -> 2.15 GB, longest task 94 -> 17 s, peak JVM execution memory of a task 872 -> 269 MB; at 6 GB of input CPU 5441 -> 5128 s, shuffle 1.48 -> 8.20 GB, spill 13.23 -> 0.00 GB, read 6.36 -> 13.03 GB, longest task 136 -> 17 s, peak JVM execution memory of a task 872 -> 538 MB; with hot keys, at 1 GB of input CPU 348 -> 304 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.39 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,21 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import WORD_PATTERN, words
-from tessera.operators.text import page_texts
+from tessera.operators.text import page_texts, small_parts
 
 
 def phrase_index(docs: DataFrame, width: int = 52, height: int = 10, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``word, doc_id, pos, page_no``: every word of the whole texts, its place among the document's words and
     the page on which it begins, ordered within each part so that a stored index is read only where a search's words are.
 
-    Every part covers the documents of its task: texts are neither moved nor split
-    twice, as an order over all parts would need, and a very common word spreads over all files.
+    Every part covers the documents of its task: words aren't moved, as an order over all
+    parts would need, and a very common word spreads over all files. Sorting takes some
+    fifteen times the memory of the texts, so those in large tasks are first dealt out over smaller ones.
     """
     page, before = F.col("_pages"), lambda i: F.get("_pages", i - 1)
     # A word that a page break cuts belongs to the page it begins on.
     runs_on = lambda text, i: (i > 0) & F.substring(text, 1, 1).rlike(WORD_PATTERN) & F.substring(before(i), -1, 1).rlike(WORD_PATTERN)
     begun = F.transform(page, lambda text, i: F.regexp_count(text, F.lit(WORD_PATTERN)) - F.when(runs_on(text, i), 1).otherwise(0))
-    counted = page_texts(docs, width, height, id_col, text).select(id_col, words(F.col(text)).alias("word"), begun.alias("_begun"))
+    pages = page_texts(small_parts(docs, id_col, text), width, height, id_col, text)
+    counted = pages.select(id_col, words(F.col(text)).alias("word"), begun.alias("_begun"))
     page_of_word = F.flatten(F.transform("_begun", lambda n, i: F.array_repeat(i, n)))
     placed = counted.select(id_col, F.posexplode_outer(F.arrays_zip("word", page_of_word.alias("page_no"))).alias("pos", "_w"))
     return placed.where("_w IS NOT NULL").select("_w.word", id_col, "pos", "_w.page_no").sortWithinPartitions("word", id_col, "pos")

@@ -47,6 +47,20 @@ def page_texts(docs: DataFrame, width: int = 52, height: int = 10, id_col: str =
         lambda p: F.array_join(F.slice(F.col("_lines"), p * height + 1, F.lit(height)), "")).alias("_pages"))
 
 
+def small_parts(docs: DataFrame, id_col: str = "doc_id", text: str = "text", limit: int = 48 << 20, size: int = 16 << 20) -> DataFrame:
+    """The id and text of each document in tasks small enough for work that holds a text's size many times over.
+
+    While no task has more than ``limit`` bytes of text, the documents stay where they are,
+    as moving them would cost more than it saves. Else they are dealt out by id over as many
+    tasks as all texts fill with about ``size`` bytes each.
+    """
+    docs = docs.select(id_col, text)
+    tasks = (docs.select(F.spark_partition_id().alias("task"), F.octet_length(text).alias("bytes"))
+             .groupBy("task").agg(F.sum("bytes").alias("bytes")))
+    largest, total = tasks.agg(F.max("bytes"), F.sum("bytes")).first()
+    return docs if (largest or 0) <= limit else docs.repartition(-(-total // size), id_col)
+
+
 def paginate(docs: DataFrame, width: int = 52, height: int = 10, id_col: str = "doc_id",
              text: str = "text") -> DataFrame:
     """``doc_id, page_no, start_offset, n_chars, text``: the wrapped lines grouped into

@@ -3,8 +3,10 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tessera.operators.phrases import find_phrases, phrase_index
-from tessera.operators.text import paginate
+from tessera.operators.text import paginate, small_parts
 from tessera.operators.threads import comment_threads
 from tessera.session import store
 
@@ -74,3 +76,20 @@ def test_an_index_is_built_where_its_texts_are(spark):
     index = phrase_index(spark.createDataFrame([(1, "one two"), (2, "two")], "doc_id bigint, text string").repartition(2))
     plan = index._jdf.queryExecution().executedPlan().toString()
     assert "Sort [" in plan and "rangepartitioning" not in plan
+
+
+def test_large_tasks_are_dealt_out_before_their_words_are_sorted(spark):
+    docs = spark.range(0, 60, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 200_000).alias("text"))
+    plan = phrase_index(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(doc_id" in plan and ", 4)" in plan
+
+
+def test_small_parts_keep_every_document(spark):
+    rows = [(i, "é" * (i % 9)) for i in range(200)] + [(7, "again"), (7, "again"), (300, None), (None, "no id"), (301, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    dealt = small_parts(docs, limit=300, size=100)
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, docs.collect()))
+    size = sum(len(text.encode()) for _, text in rows if text)
+    assert dealt.select(F.spark_partition_id()).distinct().count() == -(-size // 100)
+    for kept in (small_parts(docs), small_parts(docs.where("text IS NULL"), limit=1), small_parts(docs.limit(0), limit=1)):
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
