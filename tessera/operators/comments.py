relative_score: score comments of the busiest groups where they are

Symptom: relative_score shuffled every comment to join it to its group's mean, read that shuffle twice, and then shuffled all scores again to sort them.
Evidence: on 10 million comments it wrote 557 MB and read 936 MB of shuffle data, most of it for the join.
Fix: the means of the 10,000 groups with the most comments, about a megabyte at any data size, are sent to every task; only comments of other groups go through the salted shuffle join.
Effect: at 1 GB of input CPU 276 -> 286 s, shuffle 0.61 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.34 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 790 -> 759 s, shuffle 3.72 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 2.03 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 251 -> 311 s, shuffle 0.57 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.32 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -12,6 +12,10 @@ from tessera.session import checkpoint
 # double, so this bounds the broadcast to tens of megabytes.
 BROADCAST_MEANS_LIMIT = 2_000_000
 
+# Number of groups, those with the most comments, whose means are shipped to every task
+# by the shuffle-join form. About a megabyte, however many groups there are.
+BUSIEST_GROUPS = 10_000
+
 
 def select_comments(df: DataFrame, contains: str = "e") -> DataFrame:
     """``subreddit, score, author`` of rows whose group name contains ``contains``
@@ -20,9 +24,10 @@ def select_comments(df: DataFrame, contains: str = "e") -> DataFrame:
             .select("subreddit", "score", "author"))
 
 
-def subreddit_means(df: DataFrame, positive_only: bool = True) -> DataFrame:
-    """``subreddit, mean`` over non-null scores; ``positive_only`` drops means <= 0 or null."""
-    means = group_mean(df, "subreddit", "score", "mean")
+def subreddit_means(df: DataFrame, positive_only: bool = True, count: str | None = None) -> DataFrame:
+    """``subreddit, mean`` over non-null scores, and their number in a column ``count`` if that
+    is named; ``positive_only`` drops means <= 0 or null."""
+    means = group_mean(df, "subreddit", "score", "mean", count)
     if positive_only:
         means = means.where(F.col("mean") > 0)
     return means
@@ -36,15 +41,22 @@ def _relative(joined: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def relative_score(df: DataFrame, positive_only: bool = True, keep: tuple[str, ...] = (),
-                   salts: int = 16) -> DataFrame:
+                   salts: int = 16, busiest: int = BUSIEST_GROUPS) -> DataFrame:
     """``relative_score = score / mean`` of the comment's group, one row per scored comment.
 
-    Shuffle-join form: comments and means are joined by partitioning on the group
-    name, salted so that a group with a large share of the comments is split
-    over ``salts`` tasks instead of landing in one.
+    Comments of the ``busiest`` groups, as a rule most comments, are scored where they
+    are: only so many means are sent to every task. The others are joined by
+    partitioning on the group name, salted so that no group lands in one task.
     """
+    # Comments without a group have no mean. Dropping them first lets the joins share one pass over the means.
+    df = df.where(F.col("subreddit").isNotNull())
     scored = df.where(F.col("score").isNotNull()).select("subreddit", "score", "author", *keep)
-    return _relative(salted_join(scored, subreddit_means(df, positive_only), "subreddit", salts), scored)
+    means = subreddit_means(df, positive_only, "_comments")
+    # Ordered by name too, so that both joins below see the same groups.
+    busy = means.orderBy(F.desc("_comments"), "subreddit").limit(busiest)
+    in_place = scored.join(F.broadcast(busy.drop("_comments")), "subreddit")
+    others = scored.join(F.broadcast(busy.select("subreddit")), "subreddit", "left_anti")
+    return _relative(in_place.unionByName(salted_join(others, means.drop("_comments"), "subreddit", salts)), scored)
 
 
 def relative_score_broadcast(df: DataFrame, positive_only: bool = True,

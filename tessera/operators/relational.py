@@ -13,14 +13,16 @@ def _cols(names: str | Sequence[str]) -> list[str]:
 
 
 def group_mean(df: DataFrame, key: str = "subreddit", value: str = "score",
-               out: str = "average_score") -> DataFrame:
-    """Mean of the non-null values per group (partial sums are combined map-side).
+               out: str = "average_score", count: str | None = None) -> DataFrame:
+    """Mean of the non-null values per group (partial sums are combined map-side), and
+    their number in a column ``count`` if that is named.
 
     The sum is exact (``decimal(38,0)``) and divided once, so the mean does not
     depend on how rows are split across tasks.
     """
     total = F.sum(F.col(value).cast("decimal(38,0)")).cast("double")
-    return df.groupBy(key).agg((total / F.count(value)).alias(out))
+    counted = [F.count(value).alias(count)] if count else []
+    return df.groupBy(key).agg((total / F.count(value)).alias(out), *counted)
 
 
 def group_max(df: DataFrame, keys: str | Sequence[str], value: str, out: str) -> DataFrame:

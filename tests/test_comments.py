@@ -43,6 +43,26 @@ def test_fallback_and_salting_keep_every_row(spark):
     assert sorted(map(tuple, relative_score(df, salts=5).collect()), key=str) == want
 
 
+def test_busy_and_other_groups_are_scored_alike(spark):
+    rows = [("busy", i % 5, f"a{i}") for i in range(60)] + [("below", -2, None)] * 40 + [(None, 3, "no group")] * 50 + [("tie", 2, "t")] * 2 + [("eit", 4, "t")] * 2
+    df = spark.createDataFrame([*rows, ("none", None, "n"), ("zero", 0, "z"), ("busy", None, "n")], SCHEMA)
+    for positive_only in (True, False):
+        want = sorted(map(tuple, relative_score_broadcast(df, positive_only).collect()), key=str)
+        assert len(want) == (64 if positive_only else 105)
+        for busiest in (0, 1, 2, 3, 4, 100):
+            assert sorted(map(tuple, relative_score(df, positive_only, busiest=busiest).collect()), key=str) == want
+
+
+def test_comments_of_busy_groups_stay_in_place(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = relative_score(comments(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan and "SortMergeJoin" in plan
+
+
 def test_broadcast_plan_does_not_shuffle_comments(spark):
     plan = relative_score_broadcast(comments(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
